@@ -292,3 +292,16 @@ def detection_candidates(spark: SparkSession, folder: str, pending_only: bool,
         imgs.where(F.col("image_path").isNotNull()).select("message_id", "image_path").distinct())
     with_bytes = vision.attach_image_bytes(images, read_table(spark, folder, "image_files"))
     return vision.standin_boxes(with_bytes, read_table(spark, folder, "detector_classes"), threshold)
+
+
+# ---------------------------------------------------------------- channel feed
+
+def landing_manifest(spark: SparkSession, folder: str, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
+    from chanlake.sources import feed
+    return feed.landing_manifest(read_table(spark, folder, "channel_feed"),
+                                 read_table(spark, folder, "tracked_channels"), run_ts)
+
+
+def recent_per_channel(spark: SparkSession, folder: str, n: int | None = None) -> DataFrame:
+    from chanlake.sources import feed
+    return feed.recent_per_channel(read_table(spark, folder, "channel_feed"), n)

@@ -78,7 +78,7 @@ def read_loads(spark: SparkSession, table: str, schema: StructType,
     ``only`` keeps one load.  A table with no loads yet reads as empty.
     """
     full = StructType(list(schema.fields) + [StructField(LOAD_COLUMN, StringType())])
-    if not loads(spark, table):
+    if not exists(spark, table):
         df = spark.createDataFrame([], full)
     else:
         df = spark.read.schema(full).parquet(table)
