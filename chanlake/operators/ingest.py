@@ -19,7 +19,7 @@ from chanlake import DEFAULT_RUN_TS
 from chanlake.functions.dates import parse_iso_instant
 from chanlake.functions.json import field, is_truthy, parse_object, type_name
 from chanlake.functions.numbers import integer_from_json, integer_from_text
-from chanlake.sources.message_lake import scan
+from chanlake.sources.message_lake import is_document_path, scan
 
 MESSAGE_KEY = ("message_id",)
 CHANNEL_MESSAGE_KEY = ("channel_username", "message_id")
@@ -117,10 +117,12 @@ def quarantine(classified: DataFrame) -> DataFrame:
             .select("path", F.col("status").alias("reason"), "content"))
 
 
-def _status_counts(statuses, counted: DataFrame) -> DataFrame:
-    spark = counted.sparkSession
+def _status_counts(statuses, labelled: DataFrame, counted: bool = False) -> DataFrame:
+    """One row per status in order, 0 when absent; ``labelled`` has a status per file,
+    or already (status, files) when ``counted``."""
+    spark = labelled.sparkSession
     names = spark.createDataFrame([(s, i) for i, s in enumerate(statuses)], "status STRING, _o INT")
-    counts = counted.groupBy("status").agg(F.count(F.lit(1)).alias("files"))
+    counts = labelled if counted else labelled.groupBy("status").agg(F.count(F.lit(1)).alias("files"))
     return (names.join(F.broadcast(counts), "status", "left")
             .select("status", F.coalesce("files", F.lit(0)).cast("bigint").alias("files"), "_o"))
 
@@ -130,18 +132,22 @@ def load_audit_messages(listing: DataFrame, classified: DataFrame, new_documents
 
     ``new_documents`` is the output of ``new_message_documents`` for the
     same load; paths are unique in a listing, so a valid document is
-    'inserted' exactly when its path is among them.
+    'inserted' exactly when its path is among them.  One grouped aggregate
+    gives both counts; ignored files are counted from their paths alone.
     """
     inserted = new_documents.select("path", F.lit(True).alias("_ins"))
     labelled = classified.join(inserted, "path", "left").select(
         F.when(F.col("status") != "valid", F.col("status"))
         .when(F.col("_ins"), F.lit("inserted")).otherwise(F.lit("duplicate")).alias("status"),
         ((F.col("status") == "valid") & F.col("defaulted").eqNullSafe(True)).alias("_fell_back"))
-    ignored = listing.select("path").join(classified.select("path"), "path", "left_anti").select(
-        F.lit("ignored").alias("status"))
-    audit = _status_counts(MESSAGE_STATUSES, labelled.select("status").unionByName(ignored))
-    fell_back = labelled.agg(F.count_if("_fell_back").alias("files")).select(
-        F.lit("timestamp_defaulted").alias("status"), F.col("files").cast("bigint"),
+    per_status = labelled.groupBy("status").agg(F.count(F.lit(1)).alias("files"),
+                                                 F.count_if("_fell_back").alias("_fell_back"))
+    ignored = listing.where(~is_document_path(F.col("path"))).agg(
+        F.lit("ignored").alias("status"), F.count(F.lit(1)).alias("files"), F.lit(0).cast("bigint").alias("_fell_back"))
+    counted = per_status.unionByName(ignored)
+    audit = _status_counts(MESSAGE_STATUSES, counted.select("status", "files"), counted=True)
+    fell_back = counted.agg(F.sum("_fell_back").cast("bigint").alias("files")).select(
+        F.lit("timestamp_defaulted").alias("status"), F.coalesce("files", F.lit(0)).alias("files"),
         F.lit(len(MESSAGE_STATUSES)).alias("_o"))
     return audit.unionByName(fell_back).orderBy("_o").drop("_o")
 

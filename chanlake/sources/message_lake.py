@@ -35,6 +35,13 @@ def read_listing(spark: SparkSession, root: str) -> DataFrame:
         F.col("value").alias("content"))
 
 
+def is_document_path(path) -> F.Column:
+    """True for a path exactly two folders deep whose file name ends in '.json'."""
+    parts = F.split(path, "/")
+    return ((F.size(parts) == 3) & (F.get(parts, 0) != "") & (F.get(parts, 1) != "")
+            & (F.get(parts, 2) != "") & F.get(parts, 2).endswith(".json"))
+
+
 def scan(listing: DataFrame) -> DataFrame:
     """Documents of the lake: files exactly two folders deep whose name ends in '.json'.
 
@@ -44,10 +51,8 @@ def scan(listing: DataFrame) -> DataFrame:
     too; deeper or shallower paths and other endings are left out.
     """
     parts = F.split(F.col("path"), "/")
-    keep = ((F.size(parts) == 3) & (F.get(parts, 0) != "") & (F.get(parts, 1) != "")
-            & (F.get(parts, 2) != "") & F.get(parts, 2).endswith(".json"))
     extra = ["modified"] if "modified" in listing.columns else []
-    return listing.where(keep).select(
+    return listing.where(is_document_path(F.col("path"))).select(
         "path",
         F.get(parts, 0).alias("lake_date"),
         F.get(parts, 1).alias("channel_username"),
