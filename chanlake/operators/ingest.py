@@ -239,3 +239,39 @@ def load_audit_images(listing: DataFrame, parsed: DataFrame, raw_messages: DataF
     ignored = listing.select("path").join(parsed.select("path"), "path", "left_anti").select(
         F.lit("ignored").alias("status"))
     return _status_counts(IMAGE_STATUSES, labelled.unionByName(ignored)).orderBy("_o").drop("_o")
+
+
+# Reference SQL (DuckDB) over the lake listings, for tests of the path rules.
+SCAN_IMAGE_LAKE_SQL = """
+SELECT 'lake/images/' || path AS image_path, p[1] AS date_folder, p[2] AS channel_username, p[3] AS file_name
+FROM (SELECT path, string_split(path, '/') AS p FROM image_files)
+WHERE len(p) = 3 AND p[1] <> '' AND p[2] <> '' AND p[3] <> '' AND (suffix(p[3], '.jpg') OR suffix(p[3], '.png'))
+"""
+
+PARSE_IMAGE_PATHS_SQL = """
+SELECT image_path, image_date, message_id, image_date IS NOT NULL AND message_id IS NOT NULL AS accepted FROM (
+    SELECT image_path,
+           CASE WHEN regexp_matches(date_folder, '^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$')
+                THEN CAST(try_strptime(date_folder, '%Y-%m-%d') AS DATE) END AS image_date,
+           CASE WHEN regexp_matches(string_split(file_name, '_')[2], '^\\s*[+-]?[0-9]+\\s*$')
+                THEN TRY_CAST(trim(string_split(file_name, '_')[2]) AS BIGINT) END AS message_id
+    FROM (""" + SCAN_IMAGE_LAKE_SQL + """))
+"""
+
+IMAGES_WITH_PARENT_SQL = """
+SELECT p.message_id, s.channel_username, p.image_path, p.image_date
+FROM (""" + PARSE_IMAGE_PATHS_SQL + """) p
+JOIN (""" + SCAN_IMAGE_LAKE_SQL + """) s USING (image_path)
+WHERE p.accepted AND p.message_id IN (SELECT message_id FROM stored_messages)
+"""
+
+ORPHAN_IMAGES_SQL = """
+SELECT image_path, message_id, image_date FROM (""" + PARSE_IMAGE_PATHS_SQL + """)
+WHERE accepted AND message_id NOT IN (SELECT message_id FROM stored_messages)
+"""
+
+SCAN_MESSAGE_LAKE_SQL = """
+SELECT path, p[1] AS lake_date, p[2] AS channel_username, p[3] AS file_name, content AS document
+FROM (SELECT path, content, string_split(path, '/') AS p FROM message_files)
+WHERE len(p) = 3 AND p[1] <> '' AND p[2] <> '' AND p[3] <> '' AND suffix(p[3], '.json')
+"""

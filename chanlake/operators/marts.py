@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from chanlake import DEFAULT_RUN_TS
 from chanlake.functions.dates import utc_date
 from chanlake.functions.keys import surrogate_key
-from chanlake.operators.staging import STRICT, stg_images, stg_messages
+from chanlake.functions.sql import with_views
+from chanlake.operators.staging import STG_IMAGES_SQL, STG_MESSAGES_SQL, STRICT, stg_images, stg_messages
 
 CALENDAR_START = date(2021, 10, 1)
 CALENDAR_END = date(2025, 12, 31)
@@ -170,3 +171,66 @@ def model(raw_messages: DataFrame, raw_images: DataFrame, detections: DataFrame,
     fct = fct_messages(stg, imgs, run_ts, start, end)
     return Marts(stg, imgs, dim_channels(stg), dim_dates(spark, start, end), fct,
                  fct_image_detections(detections, fct, run_ts))
+
+
+
+# Reference SQL (DuckDB) over the stored raw tables, for tests of the marts.
+CALENDAR_SQL = """
+SELECT CAST(d AS DATE) AS date_pk, CAST(d AS DATE) AS full_date, strftime(d, '%Y-%m') AS year_month,
+       CAST(dayofweek(d) AS INTEGER) AS day_of_week, dayofweek(d) IN (0, 6) AS is_weekend
+FROM range(DATE '2021-10-01', DATE '2026-01-01', INTERVAL 1 DAY) AS t(d)
+"""
+
+_DIM_CHANNELS_BODY = """
+SELECT md5(channel_username) AS channel_sk, channel_username
+FROM (SELECT DISTINCT channel_username FROM stg_messages WHERE channel_username IS NOT NULL)
+"""
+DIM_CHANNELS_SQL = with_views(_DIM_CHANNELS_BODY, ("stg_messages", STG_MESSAGES_SQL))
+
+IMAGE_COUNTS_SQL = with_views("""
+SELECT message_id, count(image_path) AS num_images_attached FROM stg_images GROUP BY message_id
+""", ("stg_images", STG_IMAGES_SQL))
+
+_FCT_MESSAGES_BODY = """
+SELECT s.message_id, coalesce(c.channel_sk, '-1') AS channel_fk, d.date_pk AS date_fk,
+       s.sender_id, s.message_text, s.message_views, s.attached_media_type, s.attached_media_path,
+       s.message_length, s.has_media_attachment, s.has_image_attachment,
+       s.message_timestamp AS full_message_timestamp,
+       coalesce(i.num_images_attached, 0) AS num_images_attached,
+       TIMESTAMPTZ '2026-06-01 00:00:00+00' AS dbt_loaded_at
+FROM stg_messages s
+LEFT JOIN dim_channels c ON c.channel_username = s.channel_username
+LEFT JOIN calendar d ON d.date_pk = CAST(timezone('UTC', s.message_timestamp) AS DATE)
+LEFT JOIN (SELECT message_id, count(image_path) AS num_images_attached FROM stg_images GROUP BY message_id) i
+       ON i.message_id = s.message_id
+"""
+MART_VIEWS = (("stg_messages", STG_MESSAGES_SQL), ("stg_images", STG_IMAGES_SQL), ("calendar", CALENDAR_SQL),
+              ("dim_channels", _DIM_CHANNELS_BODY), ("fct_messages", _FCT_MESSAGES_BODY))
+
+FCT_MESSAGES_SQL = with_views("SELECT * FROM fct_messages", *MART_VIEWS)
+
+LATEST_DETECTIONS_SQL = """
+SELECT message_id, image_path, detected_object_class, confidence_score, detection_timestamp
+FROM (SELECT *, row_number() OVER (PARTITION BY image_path, detected_object_class
+                                   ORDER BY detection_timestamp DESC NULLS FIRST, confidence_score DESC,
+                                            message_id) AS rn
+      FROM detection_log)
+WHERE rn = 1
+"""
+
+_FCT_IMAGE_DETECTIONS_BODY = """
+SELECT l.message_id, f.channel_fk, f.date_fk, l.image_path, l.detected_object_class, l.confidence_score,
+       l.detection_timestamp, TIMESTAMPTZ '2026-06-01 00:00:00+00' AS dbt_loaded_at
+FROM latest_detections l JOIN fct_messages f ON f.message_id = l.message_id
+"""
+DETECTION_VIEWS = MART_VIEWS + (("latest_detections", LATEST_DETECTIONS_SQL),
+                                ("fct_image_detections", _FCT_IMAGE_DETECTIONS_BODY))
+
+FCT_IMAGE_DETECTIONS_SQL = with_views("SELECT * FROM fct_image_detections", *DETECTION_VIEWS)
+
+MESSAGE_STAR_BODY = """
+SELECT f.message_id, c.channel_username, d.full_date, d.year_month, d.day_of_week, d.is_weekend,
+       f.message_views, f.has_image_attachment, f.message_length
+FROM fct_messages f JOIN dim_channels c ON f.channel_fk = c.channel_sk JOIN calendar d ON f.date_fk = d.date_pk
+"""
+MESSAGE_STAR_SQL = with_views(MESSAGE_STAR_BODY, *MART_VIEWS)

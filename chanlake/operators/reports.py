@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chanlake.functions.patterns import contains_pattern, matches
+from chanlake.functions.sql import with_views
 from chanlake.operators.joins import broadcast_if_small
+from chanlake.operators.marts import DETECTION_VIEWS, MART_VIEWS, MESSAGE_STAR_BODY
 
 TOP_PRODUCTS_DEFAULT, TOP_PRODUCTS_MAX = 10, 100
 SEARCH_DEFAULT, SEARCH_MAX, SEARCH_MIN_CHARS = 100, 500, 2
@@ -177,3 +179,85 @@ def channel_detection_coverage(fct: DataFrame, fct_detections: DataFrame,
             .select(F.col("_channel").alias("channel_username"),
                     *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
                       for c in ("photo_messages", "with_images", "with_detections")]))
+
+
+# Reference SQL (DuckDB) over the stored raw tables, for tests of the reports.
+TOP_PRODUCTS_SQL = with_views("""
+SELECT detected_object_class, count(*) AS detection_count FROM fct_image_detections
+WHERE detected_object_class IS NOT NULL GROUP BY detected_object_class
+ORDER BY detection_count DESC, detected_object_class LIMIT 10
+""", *DETECTION_VIEWS)
+
+_ACTIVITY_BODY = """
+SELECT c.channel_username, f.date_fk, count(*) AS total_messages, CAST(sum(f.message_views) AS BIGINT) AS total_views,
+       count(*) FILTER (WHERE f.has_image_attachment) AS messages_with_images,
+       avg(f.message_length) AS avg_message_length
+FROM fct_messages f JOIN dim_channels c ON f.channel_fk = c.channel_sk JOIN calendar d ON f.date_fk = d.date_pk
+{where}
+GROUP BY c.channel_username, f.date_fk
+"""
+CHANNEL_ACTIVITY_ALL_SQL = with_views(_ACTIVITY_BODY.format(where=""), *MART_VIEWS)
+# The registered activity report asks for the channel pattern 'FILOMED'.
+CHANNEL_ACTIVITY_SQL = with_views(
+    _ACTIVITY_BODY.format(where="WHERE c.channel_username ILIKE 'FILOMED' ESCAPE '\\'")
+    + "ORDER BY f.date_fk, c.channel_username", *MART_VIEWS)
+# The registered search asks for 'vitamin' (wildcards) and '50%' (literal).
+_SEARCH_BODY = """
+SELECT f.message_id, c.channel_username, f.message_text, f.message_views, f.full_message_timestamp
+FROM fct_messages f JOIN dim_channels c ON f.channel_fk = c.channel_sk
+WHERE {cond}
+ORDER BY f.full_message_timestamp DESC NULLS FIRST, f.message_id DESC LIMIT 100
+"""
+SEARCH_MESSAGES_SQL = with_views(
+    _SEARCH_BODY.format(cond="f.message_text ILIKE '%vitamin%' ESCAPE '\\'"), *MART_VIEWS)
+SEARCH_MESSAGES_LITERAL_SQL = with_views(
+    _SEARCH_BODY.format(cond="contains(lower(f.message_text), lower('50%'))"), *MART_VIEWS)
+
+DAILY_DETECTIONS_BY_CLASS_SQL = with_views("""
+SELECT date_fk, detected_object_class, count(*) AS images, count(DISTINCT message_id) AS messages
+FROM fct_image_detections WHERE date_fk IS NOT NULL AND detected_object_class IS NOT NULL
+GROUP BY date_fk, detected_object_class
+""", *DETECTION_VIEWS)
+
+CHANNEL_MONTHLY_SUMMARY_SQL = with_views("""
+SELECT channel_username, year_month, count(*) AS messages, CAST(sum(message_views) AS BIGINT) AS total_views,
+       count(*) FILTER (WHERE has_image_attachment) AS image_messages, count(DISTINCT full_date) AS active_days,
+       avg(message_views) AS avg_views
+FROM message_star GROUP BY channel_username, year_month
+""", *MART_VIEWS, ("message_star", MESSAGE_STAR_BODY))
+
+WEEKDAY_ACTIVITY_SQL = with_views("""
+SELECT channel_username, day_of_week, count(*) AS messages, avg(message_views) AS avg_views,
+       count(*) / sum(count(*)) OVER (PARTITION BY channel_username) AS share
+FROM message_star GROUP BY channel_username, day_of_week
+""", *MART_VIEWS, ("message_star", MESSAGE_STAR_BODY))
+
+TOP_PRODUCTS_BY_CHANNEL_SQL = with_views("""
+SELECT channel_username, CAST(rank AS INTEGER) AS rank, detected_object_class, detection_count FROM (
+    SELECT channel_username, detected_object_class, detection_count,
+           row_number() OVER (PARTITION BY channel_username ORDER BY detection_count DESC, detected_object_class) AS rank
+    FROM (SELECT c.channel_username, d.detected_object_class, count(*) AS detection_count
+          FROM fct_image_detections d JOIN dim_channels c ON d.channel_fk = c.channel_sk
+          WHERE d.detected_object_class IS NOT NULL GROUP BY 1, 2))
+WHERE rank <= 3
+""", *DETECTION_VIEWS)
+
+MESSAGE_DETECTION_SUMMARY_SQL = with_views("""
+SELECT message_id, min(channel_fk) AS channel_fk, list_sort(list(DISTINCT detected_object_class)) AS classes,
+       count(DISTINCT image_path) AS images, max(confidence_score) AS max_confidence
+FROM fct_image_detections WHERE detected_object_class IS NOT NULL GROUP BY message_id
+""", *DETECTION_VIEWS)
+
+CHANNEL_DETECTION_COVERAGE_SQL = with_views("""
+SELECT c.channel_username,
+       count(f.message_id) FILTER (WHERE f.has_image_attachment) AS photo_messages,
+       count(f.message_id) FILTER (WHERE f.has_image_attachment AND f.num_images_attached > 0) AS with_images,
+       count(f.message_id) FILTER (WHERE f.message_id IN (SELECT message_id FROM fct_image_detections))
+           AS with_detections
+FROM dim_channels c LEFT JOIN fct_messages f ON f.channel_fk = c.channel_sk
+GROUP BY c.channel_username
+""", *DETECTION_VIEWS)
+
+CHECK_IMAGE_CONSISTENCY_SQL = with_views("""
+SELECT message_id FROM fct_messages WHERE has_image_attachment AND num_images_attached = 0
+""", *MART_VIEWS)

@@ -69,3 +69,32 @@ def stg_images(raw_images: DataFrame) -> DataFrame:
     """The four raw image columns, without rows lacking an image path."""
     return (raw_images.where(F.col("image_path").isNotNull())
             .select("message_id", "image_path", "channel_username", "image_date"))
+
+
+# Reference SQL (DuckDB) over the stored raw tables, for tests of the models.
+STG_MESSAGES_SQL = """
+SELECT message_id, message_timestamp, channel_username, sender_id, message_text,
+       CASE WHEN v IS NULL OR json_type(v) = 'NULL' THEN 0
+            WHEN json_type(v) IN ('BIGINT', 'UBIGINT') THEN CAST(v AS INTEGER)
+            WHEN json_type(v) = 'VARCHAR' AND regexp_matches(json_extract_string(v, '$'), '^\\s*[+-]?[0-9]+\\s*$')
+                 THEN CAST(trim(json_extract_string(v, '$')) AS INTEGER)
+            ELSE error('malformed views value') END AS message_views,
+       media_type AS attached_media_type, media_path AS attached_media_path,
+       CAST(length(message_text) AS INTEGER) AS message_length,
+       media_type IS NOT NULL AS has_media_attachment,
+       coalesce(media_type = 'photo', false) AS has_image_attachment
+FROM (
+    SELECT message_id, message_timestamp, channel_username,
+           json_extract_string(raw_json, '$.sender_id') AS sender_id,
+           coalesce(json_extract_string(raw_json, '$.message'), json_extract_string(raw_json, '$.text')) AS message_text,
+           json_extract(raw_json, '$.views') AS v,
+           json_extract_string(raw_json, '$.media_type') AS media_type,
+           coalesce(json_extract_string(raw_json, '$.media_path'),
+                    json_extract_string(raw_json, '$.file_path')) AS media_path
+    FROM stored_messages)
+WHERE coalesce(regexp_matches(message_text, '[^ ]'), false) OR media_type IS NOT NULL
+"""
+
+STG_IMAGES_SQL = """
+SELECT message_id, image_path, channel_username, image_date FROM stored_images WHERE image_path IS NOT NULL
+"""

@@ -232,3 +232,18 @@ def detection_audit(pending: DataFrame, image_files: DataFrame, classes: DataFra
     return joined.select("message_id", "image_path", status.alias("status"),
                          F.when(status == "detected", F.col("_boxes")).otherwise(F.lit(0))
                          .cast("int").alias("boxes"))
+
+
+# Reference SQL (DuckDB) over the stored tables, for tests of the work list.
+PENDING_IMAGES_SQL = """
+SELECT DISTINCT message_id, image_path FROM stored_images s
+WHERE image_path IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM detection_log d WHERE d.image_path = s.image_path)
+ORDER BY message_id
+"""
+
+MISSING_IMAGE_FILES_SQL = """
+SELECT message_id, image_path FROM (""" + PENDING_IMAGES_SQL.replace("ORDER BY message_id", "") + """) p
+WHERE NOT EXISTS (SELECT 1 FROM image_files f
+                  WHERE f.path = regexp_replace(regexp_replace(p.image_path, '^lake/images/', ''), '^/+', ''))
+"""

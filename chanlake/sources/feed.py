@@ -162,3 +162,10 @@ def read_image_lake(spark, root: str) -> DataFrame:
     """A listing (path, modified, content) over an image lake written by ``write_image_lake``."""
     df = spark.read.schema("path STRING, content BINARY, date_folder STRING, channel STRING").parquet(root)
     return df.select("path", F.col("_metadata.file_modification_time").alias("modified"), "content")
+
+
+# Reference SQL (DuckDB) over the feed, for tests: every distinct post, no cap.
+RECENT_PER_CHANNEL_SQL = """
+SELECT coalesce(username, CAST(channel_id AS VARCHAR)) AS channel, id, max(date) AS date
+FROM channel_feed GROUP BY 1, 2
+"""
