@@ -19,9 +19,36 @@ ISO_INSTANT = (
 )
 
 
-def _group(text: Column, i: int) -> Column:
-    g = F.regexp_extract(text, ISO_INSTANT, i)
-    return F.when(g != "", g)
+# The instant's parts, '|'-separated: year, month, day, hour, minute, second,
+# fraction, offset (empty when absent).
+_PARTS = "$1$4|$2$5|$3$6|$7$11|$8$12|$9$13|$10$14|$15"
+
+
+def iso_parts(text: Column) -> Column:
+    """The parts of an ISO 8601 date or date-time string, or null when it is not one.
+
+    An array of year, month, day, hour, minute, second, fraction and offset,
+    empty where absent, from one regex rewrite.  Compute it in its own
+    projection and pass it to ``instant_from_parts``.
+    """
+    return F.when(text.rlike(ISO_INSTANT), F.split(F.regexp_replace(text, ISO_INSTANT, _PARTS), "[|]", -1))
+
+
+def instant_from_parts(parts: Column) -> Column:
+    """The instant named by ``iso_parts``; a missing offset means UTC, invalid fields give null."""
+    def part(i: int, default: str) -> Column:
+        p = F.get(parts, i)
+        return F.when(p != "", p).otherwise(F.lit(default))
+
+    offset = F.regexp_replace(F.get(parts, 7), ":", "")
+    offset = (F.when(offset.isin("", "Z"), F.lit("+00:00"))
+              .otherwise(F.concat(F.substring(offset, 1, 3), F.lit(":"),
+                                  F.when(F.length(offset) == 5, F.substring(offset, 4, 2))
+                                  .otherwise(F.lit("00")))))
+    fraction = F.rpad(F.substring(F.get(parts, 6), 1, 6), 6, "0")
+    canonical = F.format_string("%s-%s-%sT%s:%s:%s.%s%s", F.get(parts, 0), F.get(parts, 1), F.get(parts, 2),
+                                part(3, "00"), part(4, "00"), part(5, "00"), fraction, offset)
+    return canonical.try_cast("timestamp")
 
 
 def parse_iso_instant(text: Column) -> Column:
@@ -30,20 +57,7 @@ def parse_iso_instant(text: Column) -> Column:
     A missing offset means UTC.  Week dates, ordinal dates and anything else
     give null, and so do out-of-range fields such as February 30.
     """
-    year = F.coalesce(_group(text, 1), _group(text, 4))
-    month = F.coalesce(_group(text, 2), _group(text, 5))
-    day = F.coalesce(_group(text, 3), _group(text, 6))
-    hour = F.coalesce(_group(text, 7), _group(text, 11), F.lit("00"))
-    minute = F.coalesce(_group(text, 8), _group(text, 12), F.lit("00"))
-    second = F.coalesce(_group(text, 9), _group(text, 13), F.lit("00"))
-    fraction = F.rpad(F.substring(F.coalesce(_group(text, 10), _group(text, 14), F.lit("")), 1, 6), 6, "0")
-    offset = F.regexp_replace(F.coalesce(_group(text, 15), F.lit("Z")), ":", "")
-    offset = F.when(offset == "Z", F.lit("+00:00")).otherwise(
-        F.concat(F.substring(offset, 1, 3), F.lit(":"),
-                 F.when(F.length(offset) == 5, F.substring(offset, 4, 2)).otherwise(F.lit("00"))))
-    canonical = F.format_string("%s-%s-%sT%s:%s:%s.%s%s", year, month, day, hour, minute, second,
-                                fraction, offset)
-    return F.when(text.rlike(ISO_INSTANT), canonical.try_cast("timestamp"))
+    return instant_from_parts(iso_parts(text))
 
 
 def utc_date(ts: Column) -> Column:

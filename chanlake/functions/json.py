@@ -23,9 +23,12 @@ def _col(c) -> Column:
 
 
 def parse_object(text) -> Column:
-    """The document as a variant when it is a JSON object, else null."""
-    v = F.try_parse_json(_col(text))
-    return F.when(F.schema_of_variant(v).startswith("OBJECT"), v)
+    """The document as a variant when it is a JSON object, else null.
+
+    Text that parses and whose first non-blank character is '{' is an object.
+    """
+    t = _col(text)
+    return F.when(t.rlike(r"^[ \t\n\r]*[{]"), F.try_parse_json(t))
 
 
 def field(doc, key: str) -> Column:
@@ -68,10 +71,13 @@ def json_value_text(value) -> Column:
             .otherwise(F.to_json(v)))
 
 
-def is_truthy(value) -> Column:
-    """Python truthiness of a JSON value: missing, null, false, 0, '', [] and {} are falsy."""
+def is_truthy(value, t: Column | None = None) -> Column:
+    """Python truthiness of a JSON value: missing, null, false, 0, '', [] and {} are falsy.
+
+    ``t`` is the value's ``type_name`` when already computed.
+    """
     v = _col(value)
-    t = type_name(v)
+    t = type_name(v) if t is None else t
     return (F.when(v.isNull() | (t == "VOID"), F.lit(False))
             .when(t == "BOOLEAN", v.try_cast("boolean"))
             .when(t == "STRING", F.length(v.try_cast("string")) > 0)
@@ -80,7 +86,7 @@ def is_truthy(value) -> Column:
             .otherwise(F.coalesce(v.try_cast("double") != 0, F.lit(True))))
 
 
-def is_json_integer(value) -> Column:
+def is_json_integer(value, t: Column | None = None) -> Column:
     """True for a JSON number written without fraction or exponent."""
-    t = type_name(_col(value))
+    t = type_name(_col(value)) if t is None else t
     return t.isin("TINYINT", "SMALLINT", "INT", "BIGINT") | t.rlike(r"^DECIMAL\(\d+,0\)$")

@@ -17,8 +17,11 @@ def integer_from_text(text: Column, type_: str = "bigint") -> Column:
     return F.when(digits != "", digits.try_cast(type_))
 
 
-def integer_from_json(value: Column, type_: str = "bigint") -> Column:
-    """A JSON integer, or a JSON string holding one; null otherwise or on overflow."""
-    return (F.when(is_json_integer(value), value.try_cast(type_))
-            .when(type_name(value) == "STRING",
-                  integer_from_text(value.try_cast("string"), type_)))
+def integer_from_json(value: Column, type_: str = "bigint", t: Column | None = None) -> Column:
+    """A JSON integer, or a JSON string holding one; null otherwise or on overflow.
+
+    ``t`` is the value's ``type_name`` when already computed.
+    """
+    t = type_name(value) if t is None else t
+    return (F.when(is_json_integer(value, t), value.try_cast(type_))
+            .when(t == "STRING", integer_from_text(value.try_cast("string"), type_)))

@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chanlake import DEFAULT_RUN_TS
-from chanlake.functions.dates import parse_iso_instant
+from chanlake.functions.dates import instant_from_parts, iso_parts, parse_iso_instant
 from chanlake.functions.json import field, is_truthy, parse_object, type_name
 from chanlake.functions.numbers import integer_from_json, integer_from_text
+from chanlake.operators.rows import keep_where
 from chanlake.sources.message_lake import is_document_path, scan
 
 MESSAGE_KEY = ("message_id",)
@@ -45,6 +46,33 @@ def resolve_timestamp(doc, run_ts: datetime = DEFAULT_RUN_TS) -> tuple[F.Column,
     return F.coalesce(parsed, F.lit(run_ts)), parsed.isNull()
 
 
+def _resolved(scanned: DataFrame, run_ts: datetime, keep: list[str]) -> DataFrame:
+    """``keep`` plus _is_object, message_id, message_timestamp, defaulted and raw_json.
+
+    Each JSON field is read once, in its own projection, so the generated
+    code stays small and no field is looked up twice.
+    """
+    docs = scanned.select(*keep, parse_object(F.col("document")).alias("_doc"))
+    fields = docs.select(*keep, "_doc", field("_doc", "id").alias("_id"),
+                         field("_doc", "message_id").alias("_mid"), field("_doc", "date").alias("_date"))
+    typed = fields.select(*keep, "_doc", "_id", "_mid", "_date",
+                          type_name("_id").alias("_id_t"), type_name("_mid").alias("_mid_t"),
+                          F.when(type_name("_date") == "STRING", F.col("_date").try_cast("string"))
+                          .alias("_date_text"))
+    picked = typed.select(
+        *keep, "_doc", iso_parts(F.col("_date_text")).alias("_date_parts"),
+        F.when(is_truthy(F.col("_id"), F.col("_id_t")), F.col("_id"))
+        .when(is_truthy(F.col("_mid"), F.col("_mid_t")), F.col("_mid")).alias("_cand"),
+        F.when(is_truthy(F.col("_id"), F.col("_id_t")), F.col("_id_t"))
+        .when(is_truthy(F.col("_mid"), F.col("_mid_t")), F.col("_mid_t")).alias("_cand_t"))
+    parsed = instant_from_parts(F.col("_date_parts"))
+    return picked.select(
+        *keep, F.col("_doc").isNotNull().alias("_is_object"),
+        integer_from_json(F.col("_cand"), "bigint", F.col("_cand_t")).alias("message_id"),
+        F.coalesce(parsed, F.lit(run_ts)).alias("message_timestamp"), parsed.isNull().alias("defaulted"),
+        F.to_json(F.col("_doc")).alias("raw_json"))
+
+
 def classify_documents(listing: DataFrame, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
     """Every scanned document with its load status and resolved fields.
 
@@ -54,17 +82,9 @@ def classify_documents(listing: DataFrame, run_ts: datetime = DEFAULT_RUN_TS) ->
     raw_json (compact JSON equal in value to the document).
     """
     scanned = scan(listing)
-    doc = parse_object(F.col("document"))
-    ts, defaulted = resolve_timestamp(F.col("_doc"), run_ts)
     extra = ["modified"] if "modified" in scanned.columns else []
-    with_doc = scanned.select("*", doc.alias("_doc"))
-    resolved = with_doc.select(
-        "path", "lake_date", "channel_username", "file_name",
-        F.col("document").alias("content"), *extra,
-        F.col("_doc").isNotNull().alias("_is_object"),
-        resolve_message_id(F.col("_doc")).alias("message_id"),
-        ts.alias("message_timestamp"), defaulted.alias("defaulted"),
-        F.to_json(F.col("_doc")).alias("raw_json"))
+    keep = ["path", "lake_date", "channel_username", "file_name", "document", *extra]
+    resolved = _resolved(scanned, run_ts, keep).withColumnRenamed("document", "content")
     status = (F.when(~F.col("_is_object"), F.lit("corrupt"))
               .when(F.col("message_id").isNull(), F.lit("no_id"))
               .otherwise(F.lit("valid")))
@@ -73,18 +93,15 @@ def classify_documents(listing: DataFrame, run_ts: datetime = DEFAULT_RUN_TS) ->
 
 def resolve_message_ids(listing: DataFrame) -> DataFrame:
     """path and message_id of every scanned document that is a JSON object."""
-    docs = scan(listing).select("path", parse_object(F.col("document")).alias("_doc"))
-    return docs.where(F.col("_doc").isNotNull()).select(
-        "path", resolve_message_id(F.col("_doc")).alias("message_id"))
+    resolved = _resolved(scan(listing), DEFAULT_RUN_TS, ["path"])
+    return keep_where(resolved, F.col("_is_object")).select("path", "message_id")
 
 
 def resolve_timestamps(listing: DataFrame, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
     """path, message_timestamp, defaulted for every document with a resolved id."""
-    docs = scan(listing).select("path", parse_object(F.col("document")).alias("_doc"))
-    ts, defaulted = resolve_timestamp(F.col("_doc"), run_ts)
-    return (docs.where(F.col("_doc").isNotNull())
-            .where(resolve_message_id(F.col("_doc")).isNotNull())
-            .select("path", ts.alias("message_timestamp"), defaulted.alias("defaulted")))
+    resolved = _resolved(scan(listing), run_ts, ["path"])
+    return (keep_where(resolved, F.col("_is_object") & F.col("message_id").isNotNull())
+            .select("path", "message_timestamp", "defaulted"))
 
 
 def winning_documents(classified: DataFrame, key=MESSAGE_KEY, order=("path",)) -> DataFrame:
@@ -92,7 +109,7 @@ def winning_documents(classified: DataFrame, key=MESSAGE_KEY, order=("path",)) -
     payload = [c for c in ("path", "channel_username", "message_id", "message_timestamp",
                            "raw_json", "defaulted") if c not in order]
     best = F.min(F.struct(*order, *payload)).alias("_w")
-    valid = classified.where(F.col("status") == "valid")
+    valid = keep_where(classified, F.col("status") == "valid")
     won = valid.groupBy(*key).agg(best)
     return won.select(*[F.col(f"_w.{c}").alias(c) for c in (*order, *payload)])
 
@@ -113,7 +130,7 @@ def new_messages(classified: DataFrame, target: DataFrame, key=MESSAGE_KEY,
 
 def quarantine(classified: DataFrame) -> DataFrame:
     """Rejected documents: path, reason ('corrupt' or 'no_id'), original content."""
-    return (classified.where(F.col("status").isin("corrupt", "no_id"))
+    return (keep_where(classified, F.col("status").isin("corrupt", "no_id"))
             .select("path", F.col("status").alias("reason"), "content"))
 
 
@@ -154,9 +171,8 @@ def load_audit_messages(listing: DataFrame, classified: DataFrame, new_documents
 
 def message_id_collisions(listing: DataFrame) -> DataFrame:
     """Message ids found in documents of more than one channel folder."""
-    ids = (scan(listing).select("channel_username",
-                                resolve_message_id(parse_object(F.col("document"))).alias("message_id"))
-           .where(F.col("message_id").isNotNull()))
+    resolved = _resolved(scan(listing), DEFAULT_RUN_TS, ["channel_username"])
+    ids = keep_where(resolved.select("channel_username", "message_id"), F.col("message_id").isNotNull())
     return (ids.groupBy("message_id")
             .agg(F.countDistinct("channel_username").alias("channels"),
                  F.count(F.lit(1)).alias("documents"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from chanlake.functions.json import field, field_text, is_json_integer, type_name
 from chanlake.functions.numbers import integer_from_json, integer_from_text
+from chanlake.operators.rows import keep_where
 
 STRICT = "strict"
 LENIENT = "lenient"
@@ -54,8 +55,8 @@ def stg_messages(raw_messages: DataFrame, key_aliases: bool = True, views: str =
         field("_doc", "views").alias("_views"),
         field_text("_doc", "media_type").alias("attached_media_type"),
         media_path.alias("attached_media_path"))
-    kept = fields.where(F.coalesce(F.col("message_text").rlike("[^ ]"), F.lit(False))
-                        | F.col("attached_media_type").isNotNull())
+    kept = keep_where(fields, F.coalesce(F.col("message_text").rlike("[^ ]"), F.lit(False))
+                      | F.col("attached_media_type").isNotNull())
     return kept.select(
         "message_id", "message_timestamp", "channel_username", "sender_id", "message_text",
         _views(F.col("_views"), views).alias("message_views"),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from chanlake import DEFAULT_RUN_TS, storage
 from chanlake.functions.dates import utc_date
 from chanlake.operators import ingest
+from chanlake.operators.rows import keep_where
 
 
 def _snapshot_sink(table: str):
@@ -38,7 +39,7 @@ def channel_activity_stream(listing: DataFrame, table: str, checkpoint: str,
     Copies of a message (re-landed, backed up) count once; late files count
     at any age.  Returns the latest complete result when run to the end.
     """
-    docs = ingest.classify_documents(listing, run_ts).where(F.col("status") == "valid")
+    docs = keep_where(ingest.classify_documents(listing, run_ts), F.col("status") == "valid")
     keys = docs.select("channel_username", utc_date(F.col("message_timestamp")).alias("day"), "message_id")
     counts = (keys.dropDuplicates(["channel_username", "day", "message_id"])
               .groupBy("channel_username", "day").agg(F.count(F.lit(1)).alias("messages")))
