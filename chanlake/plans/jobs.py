@@ -255,8 +255,9 @@ def run_quality_suite(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- vision
 
 def pending_images(spark: SparkSession, folder: str) -> DataFrame:
+    """The detection work list, ordered by message id."""
     _, imgs, dets = raw_tables(spark, folder)
-    return vision.pending_images(imgs, dets)
+    return vision.pending_images(imgs, dets).orderBy("message_id", "image_path")
 
 
 def attach_image_bytes(spark: SparkSession, folder: str) -> DataFrame:

@@ -167,9 +167,18 @@ def publish_marts(wh: Warehouse, built: marts.Marts, snapshot_id: str,
 
 def build_all(wh: Warehouse, run_ts: datetime = DEFAULT_RUN_TS, views: str = staging.STRICT,
               snapshot_id: str | None = None) -> dict[str, DataFrame]:
-    """Rebuild staging and marts from the warehouse's raw tables."""
-    built = marts.model(wh.read("raw_messages"), wh.read("raw_images"), wh.read("detections"),
-                        run_ts, views=views)
+    """Rebuild staging and marts from the warehouse's raw tables.
+
+    Staging is checkpointed once, so the JSON documents are parsed once per
+    build; the dimension, the fact and the counts all read the checkpoint.
+    A malformed view count under strict staging fails here, before any mart
+    is written.
+    """
+    stg = _checkpointed(staging.stg_messages(wh.read("raw_messages"), views=views))
+    imgs = staging.stg_images(wh.read("raw_images"))
+    fct = marts.fct_messages(stg, imgs, run_ts)
+    built = marts.Marts(stg, imgs, marts.dim_channels(stg), marts.dim_dates(wh.spark), fct,
+                        marts.fct_image_detections(wh.read("detections"), fct, run_ts))
     return publish_marts(wh, built, snapshot_id or new_run_id("marts"), run_ts)
 
 

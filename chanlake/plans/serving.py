@@ -17,8 +17,8 @@ answer:
   partial per-partition limit before the shuffle.
 
 Expanding answers back to requests is an equi-join on the signature; a hot
-signature is split by adaptive execution's skew-join handling, which
-``chanlake.session.prepare`` enables.
+signature is split by adaptive execution's skew-join handling (on by
+default, and in ``chanlake.session.build_session``).
 """
 
 from __future__ import annotations
@@ -172,4 +172,9 @@ def answer_report_requests(spark: SparkSession, folder: str, run_ts: datetime =
     from chanlake.session import checkpoint_root
     checkpoint_root(spark)
     built = jobs.build(spark, folder, run_ts)
+    # Three endpoints read the marts: materialise them once.
+    fct = built.fct_messages.checkpoint(eager=True)
+    built = marts_ops.Marts(built.stg_messages, built.stg_images, built.dim_channels.checkpoint(eager=True),
+                            built.dim_dates, fct,
+                            built.fct_image_detections.checkpoint(eager=True))
     return answer(read_table(spark, folder, "report_requests"), built)
