@@ -169,3 +169,15 @@ RECENT_PER_CHANNEL_SQL = """
 SELECT coalesce(username, CAST(channel_id AS VARCHAR)) AS channel, id, max(date) AS date
 FROM channel_feed GROUP BY 1, 2
 """
+
+
+def read_image_files(spark, root: str) -> DataFrame:
+    """A listing (path, modified, content) of a one-file-per-photo image lake.
+
+    Uses the ``binaryFile`` source; ``content`` is read only when a query
+    selects it, so scans and loads that need paths alone never touch bytes.
+    """
+    df = spark.read.format("binaryFile").load(f"{root.rstrip('/')}/*/*/*")
+    prefix = F.regexp_replace(F.lit(root.rstrip("/")), "^file:", "")
+    rel = F.regexp_replace(F.regexp_replace(F.col("path"), "^file:", ""), F.concat(F.lit("^"), prefix, F.lit("/")), "")
+    return df.select(rel.alias("path"), F.col("modificationTime").alias("modified"), "content")

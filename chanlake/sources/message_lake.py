@@ -27,7 +27,13 @@ def _root_tail(root: str) -> str:
 
 
 def read_listing(spark: SparkSession, root: str) -> DataFrame:
-    """List the lake's ``*/*/*.json`` files with their whole text as content."""
+    """List the lake's ``*/*/*.json`` files with their whole text as content.
+
+    Spark's file sources skip names starting with '_' or '.', so run
+    manifests (``_scrape_metadata.json``) are not listed.  They carry no
+    message id and would be rejected anyway; only the audit's ``no_id``
+    count differs from a listing table that includes them.
+    """
     df = spark.read.text(f"{root.rstrip('/')}/*/*/*.json", wholetext=True)
     return df.select(
         _decoded_relative(F.col("_metadata.file_path"), root).alias("path"),
