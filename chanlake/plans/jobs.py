@@ -306,3 +306,15 @@ def landing_manifest(spark: SparkSession, folder: str, run_ts: datetime = DEFAUL
 def recent_per_channel(spark: SparkSession, folder: str, n: int | None = None) -> DataFrame:
     from chanlake.sources import feed
     return feed.recent_per_channel(read_table(spark, folder, "channel_feed"), n)
+
+
+# ---------------------------------------------------------------- lake health
+
+def late_arrivals(spark: SparkSession, folder: str, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
+    from chanlake.operators import lake_health
+    return lake_health.late_arrivals(_files(spark, folder), run_ts)
+
+
+def duplicate_landings(spark: SparkSession, folder: str, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
+    from chanlake.operators import lake_health
+    return lake_health.duplicate_landings(_files(spark, folder), run_ts)
