@@ -87,22 +87,39 @@ def _hex_value(h, start, length) -> F.Column:
     return F.conv(F.substr(h, start, F.lit(length)), 16, 10).cast("int")
 
 
-def standin_scored(images: DataFrame) -> DataFrame:
-    """Per readable image, one row per stand-in box: class_id and score (before thresholding).
+def standin_summary(images: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """One row per image: message_id, image_path, readable, and its kept stand-in boxes.
 
     With h the hex MD5 of the bytes: the box count is h[0] mod 4; box i has
-    class h[1+3i] and score h[2+3i]h[3+3i] / 255.
+    class h[1+3i] and score h[2+3i]h[3+3i] / 255; boxes scoring below
+    ``threshold`` are dropped.  ``boxes`` is an array of (class_id,
+    confidence_score), empty for unreadable images.  The bytes are read once;
+    everything downstream works from this small summary.
     """
     h = F.md5(F.col("content"))
-    readable = images.where(is_readable("content")).select(
-        "message_id", "image_path", h.alias("_h"))
-    boxes = readable.select("*", F.explode(F.sequence(F.lit(0), F.lit(MAX_BOXES - 1))).alias("_i"))
-    boxes = boxes.where(F.col("_i") < _hex_value(F.col("_h"), F.lit(1), 1) % 4)
-    start = F.col("_i") * 3 + 2
-    return boxes.select("message_id", "image_path",
-                        _hex_value(F.col("_h"), start, 1).alias("class_id"),
+    readable = is_readable("content")
+
+    def box(i):
+        start = i * 3 + 2
+        return F.struct(_hex_value(F.col("_h"), start, 1).alias("class_id"),
                         (_hex_value(F.col("_h"), start + 1, 2) / 255.0).alias("confidence_score"))
 
+    hashed = images.select("message_id", "image_path", readable.alias("readable"),
+                           F.when(readable, h).alias("_h"))
+    candidates = F.transform(F.sequence(F.lit(0), F.lit(MAX_BOXES - 1)),
+                             lambda i: F.when(i < _hex_value(F.col("_h"), F.lit(1), 1) % 4, box(i)))
+    kept = F.filter(candidates, lambda b: b.isNotNull() & (b["confidence_score"] >= threshold))
+    return hashed.select("message_id", "image_path", "readable",
+                         F.when(F.col("readable"), kept).otherwise(F.array()).alias("boxes"))
+
+
+def boxes_of(summary: DataFrame, classes: DataFrame) -> DataFrame:
+    """One row per kept box of a summary, with its class name."""
+    rows = summary.select("message_id", "image_path", F.explode("boxes").alias("_b")).select(
+        "message_id", "image_path", F.col("_b.class_id").alias("class_id"),
+        F.col("_b.confidence_score").alias("confidence_score"))
+    return name_classes(rows, classes)
+
 
 def name_classes(scored: DataFrame, classes: DataFrame) -> DataFrame:
     """Map class ids to names; the class list is a detector's fixed vocabulary."""
@@ -114,8 +131,7 @@ def name_classes(scored: DataFrame, classes: DataFrame) -> DataFrame:
 def standin_boxes(images: DataFrame, classes: DataFrame,
                   threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Stand-in detections of ``images`` (message_id, image_path, content) at ``threshold``."""
-    kept = standin_scored(images).where(F.col("confidence_score") >= threshold)
-    return name_classes(kept, classes)
+    return boxes_of(standin_summary(images, threshold), classes)
 
 
 # ---------------------------------------------------------------- pluggable detector
@@ -215,35 +231,25 @@ def detection_batch(boxes: DataFrame, detections: DataFrame,
                         F.lit(run_ts).cast("timestamp").alias("detection_timestamp"))
 
 
-def detection_audit(pending: DataFrame, image_files: DataFrame, classes: DataFrame,
-                    threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+def audit_from_summary(pending: DataFrame, summary: DataFrame) -> DataFrame:
     """Per pending image: status (missing, failed, empty, detected) and kept box count."""
-    with_files = attach_image_bytes(pending, image_files)
-    readable = with_files.select("message_id", "image_path",
-                                 is_readable("content").alias("_readable"))
-    kept = (standin_boxes(with_files, classes, threshold)
-            .groupBy("message_id", "image_path").agg(F.count(F.lit(1)).alias("_boxes")))
-    joined = (pending.join(readable, ["message_id", "image_path"], "left")
-              .join(kept, ["message_id", "image_path"], "left"))
-    status = (F.when(F.col("_readable").isNull(), F.lit("missing"))
-              .when(~F.col("_readable"), F.lit("failed"))
-              .when(F.coalesce("_boxes", F.lit(0)) == 0, F.lit("empty"))
+    outcome = summary.select("message_id", "image_path", "readable",
+                             F.size("boxes").alias("_boxes"))
+    joined = pending.join(outcome, ["message_id", "image_path"], "left")
+    status = (F.when(F.col("readable").isNull(), F.lit("missing"))
+              .when(~F.col("readable"), F.lit("failed"))
+              .when(F.col("_boxes") == 0, F.lit("empty"))
               .otherwise(F.lit("detected")))
     return joined.select("message_id", "image_path", status.alias("status"),
                          F.when(status == "detected", F.col("_boxes")).otherwise(F.lit(0))
                          .cast("int").alias("boxes"))
 
 
-# Reference SQL (DuckDB) over the stored tables, for tests of the work list.
-PENDING_IMAGES_SQL = """
-SELECT DISTINCT message_id, image_path FROM stored_images s
-WHERE image_path IS NOT NULL
-  AND NOT EXISTS (SELECT 1 FROM detection_log d WHERE d.image_path = s.image_path)
-ORDER BY message_id
-"""
+def detection_audit(pending: DataFrame, image_files: DataFrame, classes: DataFrame,
+                    threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """Per pending image: status (missing, failed, empty, detected) and kept box count.
 
-MISSING_IMAGE_FILES_SQL = """
-SELECT message_id, image_path FROM (""" + PENDING_IMAGES_SQL.replace("ORDER BY message_id", "") + """) p
-WHERE NOT EXISTS (SELECT 1 FROM image_files f
-                  WHERE f.path = regexp_replace(regexp_replace(p.image_path, '^lake/images/', ''), '^/+', ''))
-"""
+    ``classes`` is accepted for symmetry with the detector; every stand-in
+    class id is in the detector's vocabulary.
+    """
+    return audit_from_summary(pending, standin_summary(attach_image_bytes(pending, image_files), threshold))

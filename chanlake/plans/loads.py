@@ -127,9 +127,10 @@ def detect_pending(wh: Warehouse, image_files: DataFrame, classes: DataFrame,
     load_id = load_id or load_id_for(run_ts)
     dets = wh.read("detections", exclude=load_id)
     pending = _checkpointed(vision.pending_images(wh.read("raw_images"), dets))
-    boxes = vision.standin_boxes(vision.attach_image_bytes(pending, image_files), classes, threshold)
-    batch = _checkpointed(vision.detection_batch(boxes, dets, run_ts))
-    audit = _checkpointed(vision.detection_audit(pending, image_files, classes, threshold))
+    # One pass over the photo bytes; the batch and the audit both read the summary.
+    summary = _checkpointed(vision.standin_summary(vision.attach_image_bytes(pending, image_files), threshold))
+    batch = _checkpointed(vision.detection_batch(vision.boxes_of(summary, classes), dets, run_ts))
+    audit = _checkpointed(vision.audit_from_summary(pending, summary))
     wh.append("detection_audit", audit, load_id)
     wh.append("detections", batch, load_id)
     return LoadResult(wh.read("detections", only=load_id), audit)

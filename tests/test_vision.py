@@ -53,3 +53,25 @@ def test_detection_batch_keeps_best_box_and_skips_known(spark):
     log = spark.createDataFrame([(1, "p", "pen", 0.9, None)], schemas.DETECTIONS)
     rows = vision.detection_batch(boxes, log).collect()
     assert [(r.detected_object_class, r.confidence_score) for r in rows] == [("cup", 0.6)]
+
+
+def test_detection_audit_matches_python(spark, sf001):
+    from chanlake.plans import jobs
+    logged = {r["image_path"] for r in pq.read_table(f"{sf001}/detection_log.parquet").to_pylist()}
+    files = {r["path"]: r["content"] for r in pq.read_table(f"{sf001}/image_files.parquet").to_pylist()}
+    want = {}
+    for r in pq.read_table(f"{sf001}/stored_images.parquet").to_pylist():
+        if r["image_path"] is None or r["image_path"] in logged:
+            continue
+        lake = r["image_path"][len("lake/images/"):].lstrip("/") if r["image_path"].startswith(
+            "lake/images/") else r["image_path"].lstrip("/")
+        content = files.get(lake)
+        if content is None:
+            status, n = "missing", 0
+        else:
+            boxes = _python_boxes(content)
+            status, n = ("failed", 0) if boxes is None else (("detected", len(boxes)) if boxes else ("empty", 0))
+        want[(r["message_id"], r["image_path"])] = (status, n)
+    got = {(r.message_id, r.image_path): (r.status, r.boxes) for r in jobs.detection_audit(spark, sf001).collect()}
+    assert got == want
+    assert {s for s, _ in want.values()} >= {"detected", "empty"}
