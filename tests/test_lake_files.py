@@ -56,3 +56,18 @@ def test_image_lake_files_read_as_the_listing(spark):
     assert scanned == want
     sizes = {r.path: r.n for r in listing.select("path", F.length("content").alias("n")).collect()}
     assert sizes == {p: len(c) for p, c in golden.IMAGE_FILES}
+
+
+def test_stream_over_lake_files_loads_like_the_batch(spark):
+    import tempfile as tf
+
+    from chanlake.plans.loads import Warehouse
+    from chanlake.streaming import loads as stream_loads
+    from chanlake.streaming.sources import message_lake_stream
+
+    root = tf.mkdtemp(prefix="chanlake-stream-lake-")
+    _write_lake(root, golden.MESSAGE_FILES)
+    wh = Warehouse(spark, tf.mkdtemp(prefix="chanlake-stream-wh-"))
+    got = stream_loads.ingest_message_stream(message_lake_stream(spark, root, 4), wh, f"{root}-ckpt")
+    ids = sorted(r.message_id for r in got.collect())
+    assert ids == [1, 2, 3, 4, 5, 6, 7]
