@@ -16,9 +16,10 @@ answer:
   a ``row_number() <= 500`` window keeps each query's newest hits with a
   partial per-partition limit before the shuffle.
 
-Expanding answers back to requests is an equi-join on the signature; a hot
-signature is split by adaptive execution's skew-join handling (on by
-default, and in ``chanlake.session.build_session``).
+Expanding answers back to requests is an equi-join on the signature, salted
+per signature: a signature asked N times is split over ceil(N / 50,000)
+salts (at most 1,024), its requests spread over them and its answer rows
+copied to each, so one hot channel's requests never expand in one task.
 """
 
 from __future__ import annotations
@@ -46,6 +47,18 @@ RESULT_COLUMNS = [
 
 # Distinct search queries matched in one broadcast; more are matched in chunks.
 MAX_QUERIES_PER_PASS = 20_000
+# Requests of one signature expanded by one task, and the most salts per signature.
+REQUESTS_PER_SALT, MAX_SALTS = 50_000, 1024
+
+
+def expand(asks: DataFrame, answers: DataFrame) -> DataFrame:
+    """Join requests (request_id, key, ...) to answer rows (key, ...), salting hot keys."""
+    sizes = asks.groupBy("key").agg(F.count(F.lit(1)).alias("_n")).select(
+        "key", F.least(F.lit(MAX_SALTS), F.ceil(F.col("_n") / REQUESTS_PER_SALT)).cast("int").alias("_salts"))
+    sizes = broadcast_if_small(sizes)
+    left = asks.join(sizes, "key").withColumn("_salt", F.pmod(F.xxhash64("request_id"), F.col("_salts")))
+    right = answers.join(sizes, "key").withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
+    return left.drop("_salts").join(right.drop("_salts"), ["key", "_salt"], "inner").drop("_salt")
 
 
 def validate(requests: DataFrame) -> DataFrame:
@@ -104,7 +117,7 @@ def _activity_answers(checked: DataFrame, fct: DataFrame, channels: DataFrame, d
     within = F.row_number().over(Window.partitionBy("key", "date_fk").orderBy("channel_username"))
     ranked = (rows.withColumn("_within", within).join(before, ["key", "date_fk"], "inner")
               .withColumn("rank", F.col("_before") + F.col("_within")))
-    found = asks.select("request_id", "key").join(ranked, "key", "inner")
+    found = expand(asks.select("request_id", "key"), ranked)
     out = _result(found.withColumn("status", F.lit("ok")),
                   channel_username=F.col("channel_username"), date_fk=F.col("date_fk"),
                   total_messages=F.col("total_messages"), total_views=F.col("total_views"),
@@ -146,7 +159,7 @@ def _search_answers(checked: DataFrame, fct: DataFrame, channels: DataFrame) ->
             hits = hits.unionByName(p)
     w = Window.partitionBy("key").orderBy(F.desc_nulls_first("full_message_timestamp"), F.desc("message_id"))
     top = hits.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= reports.SEARCH_MAX)
-    found = (asks.select("request_id", "key", "row_limit").join(top, "key", "inner")
+    found = (expand(asks.select("request_id", "key", "row_limit"), top)
              .where(F.col("rank") <= F.col("row_limit")))
     out = _result(found.withColumn("status", F.lit("ok")), message_id=F.col("message_id"),
                   channel_username=F.col("_channel"), message_text=F.col("message_text"),

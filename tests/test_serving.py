@@ -57,3 +57,12 @@ def test_every_request_matches_its_report(answered):
         assert [tuple(g[f] for f in fields[req.endpoint]) for g in got] == want, req
         checked += 1
     assert checked > 10
+
+
+def test_salted_expansion_is_exact(spark, monkeypatch):
+    monkeypatch.setattr(serving, "REQUESTS_PER_SALT", 3)
+    asks = spark.createDataFrame([(i, "hot") for i in range(40)] + [(100, "cold")], "request_id BIGINT, key STRING")
+    answers = spark.createDataFrame([("hot", r) for r in range(5)] + [("cold", 0)], "key STRING, rank INT")
+    got = sorted((r.request_id, r.rank) for r in serving.expand(asks, answers).collect())
+    want = sorted([(i, r) for i in range(40) for r in range(5)] + [(100, 0)])
+    assert got == want
