@@ -64,6 +64,18 @@ def check_relationship(child: DataFrame, column: str, parent: DataFrame, field:
             .join(keys, F.col(column) == F.col("_parent_key"), "left_anti"))
 
 
+def orphan_keys(child: DataFrame, column: str, parent: DataFrame, field: str) -> DataFrame:
+    """Distinct non-null child keys with no parent, with ``child_rows`` per key.
+
+    Child rows are counted per key first (combined map-side), so a key
+    carried by a third of the child's rows costs one row in the anti join.
+    """
+    keys = (child.where(F.col(column).isNotNull()).groupBy(column)
+            .agg(F.count(F.lit(1)).alias("child_rows")))
+    parents = parent.select(F.col(field).alias("_parent_key")).distinct()
+    return keys.join(parents, F.col(column) == F.col("_parent_key"), "left_anti")
+
+
 def check_expression(df: DataFrame, expression: str) -> DataFrame:
     """Rows where the predicate is false; null passes."""
     return df.where(~F.coalesce(F.expr(expression), F.lit(True)))
@@ -112,8 +124,8 @@ def relationship_violations(tables: dict[str, DataFrame]) -> DataFrame:
     """model, column_name, value, child_rows per distinct orphan key."""
     parts = []
     for child, column, parent, field in RELATIONSHIP_RULES:
-        orphans = check_relationship(tables[child].select(column), column, tables[parent], field)
-        parts.append(orphans.groupBy(column).agg(F.count(F.lit(1)).alias("child_rows")).select(
+        orphans = orphan_keys(tables[child].select(column), column, tables[parent], field)
+        parts.append(orphans.select(
             F.lit(child).alias("model"), F.lit(column).alias("column_name"),
             _as_text(column).alias("value"), "child_rows"))
     return _union(parts)
@@ -133,8 +145,8 @@ def run_suite(tables: dict[str, DataFrame]) -> DataFrame:
         "failures") for m, c in UNIQUE_RULES]
     not_null = not_null_counts(tables).select(F.lit("not_null").alias("test"), "model", "column_name",
                                               F.col("null_rows").alias("failures"))
-    relationships = [check_relationship(tables[ch].select(c), c, tables[p], f)
-                     .agg(F.count(F.lit(1)).alias("failures"))
+    relationships = [orphan_keys(tables[ch].select(c), c, tables[p], f)
+                     .agg(F.coalesce(F.sum("child_rows"), F.lit(0)).alias("failures"))
                      .select(F.lit("relationships").alias("test"), F.lit(ch).alias("model"),
                              F.lit(c).alias("column_name"), "failures")
                      for ch, c, p, f in RELATIONSHIP_RULES]

@@ -51,28 +51,31 @@ def top_products(fct_detections: DataFrame, limit: int | None = TOP_PRODUCTS_DEF
             .orderBy(F.desc("detection_count"), F.asc("detected_object_class")).limit(n))
 
 
-def _activity(facts: DataFrame) -> DataFrame:
-    return facts.groupBy("channel_username", "date_fk").agg(
-        F.count(F.lit(1)).alias("total_messages"),
-        F.sum("message_views").cast("bigint").alias("total_views"),
-        F.count_if("has_image_attachment").cast("bigint").alias("messages_with_images"),
-        F.avg("message_length").alias("avg_message_length"))
-
-
 def channel_names(channels: DataFrame) -> DataFrame:
     """The channel dimension keyed for joining on ``channel_fk``, broadcast when small."""
     return broadcast_if_small(channels.select(F.col("channel_sk").alias("channel_fk"),
                                               F.col("channel_username").alias("_channel")))
 
 
-def _facts_with_channel(fct: DataFrame, channels: DataFrame, dates: DataFrame) -> DataFrame:
+def _activity(fct: DataFrame, channels: DataFrame, dates: DataFrame) -> DataFrame:
+    """Daily activity per channel, aggregated before the dimensions are joined.
+
+    Facts are combined map-side into one row per (channel key, day); only
+    those rows meet the dimensions, so a channel with a tenth of all
+    messages is one row per day in the joins.
+    """
+    per_day = fct.groupBy("channel_fk", "date_fk").agg(
+        F.count(F.lit(1)).alias("total_messages"),
+        F.sum("message_views").cast("bigint").alias("total_views"),
+        F.count_if("has_image_attachment").cast("bigint").alias("messages_with_images"),
+        F.sum("message_length").alias("_length_sum"), F.count("message_length").alias("_length_n"))
     cal = F.broadcast(dates.select(F.col("date_pk").alias("date_fk")))
-    return (fct.select("channel_fk", "date_fk", "message_views", "has_image_attachment",
-                       "message_length")
-            .join(channel_names(channels), "channel_fk", "inner")
-            .join(cal, "date_fk", "inner")
-            .select(F.col("_channel").alias("channel_username"), "date_fk", "message_views",
-                    "has_image_attachment", "message_length"))
+    names = channels.select(F.col("channel_sk").alias("channel_fk"), F.col("channel_username").alias("_channel"))
+    joined = per_day.join(names, "channel_fk", "inner").join(cal, "date_fk", "inner")
+    return joined.select(
+        F.col("_channel").alias("channel_username"), "date_fk", "total_messages", "total_views",
+        "messages_with_images",
+        F.when(F.col("_length_n") > 0, F.col("_length_sum") / F.col("_length_n")).alias("avg_message_length"))
 
 
 def channel_activity(fct: DataFrame, channels: DataFrame, dates: DataFrame,
@@ -81,13 +84,14 @@ def channel_activity(fct: DataFrame, channels: DataFrame, dates: DataFrame,
     if channel_name is None:
         raise ValueError("channel_name is required")
     matching = channels.where(matches(F.col("channel_username"), channel_name))
-    return (_activity(_facts_with_channel(fct, matching, dates))
-            .orderBy("date_fk", "channel_username"))
+    keys = broadcast_if_small(matching.select(F.col("channel_sk").alias("channel_fk")))
+    facts = fct.join(keys, "channel_fk", "left_semi")
+    return _activity(facts, matching, dates).orderBy("date_fk", "channel_username")
 
 
 def channel_activity_all(fct: DataFrame, channels: DataFrame, dates: DataFrame) -> DataFrame:
     """Daily activity of every channel at once."""
-    return _activity(_facts_with_channel(fct, channels, dates))
+    return _activity(fct, channels, dates)
 
 
 def search_messages(fct: DataFrame, channels: DataFrame, query: str,
@@ -113,11 +117,12 @@ def top_products_by_channel(fct_detections: DataFrame, channels: DataFrame, k: i
     """Per channel, the k classes detected in most of its images."""
     if not isinstance(k, int) or k < 1:
         raise ValueError("k must be a positive integer")
-    counts = (fct_detections.where(F.col("detected_object_class").isNotNull())
-              .select("channel_fk", "detected_object_class")
-              .join(channel_names(channels), "channel_fk", "inner")
-              .groupBy(F.col("_channel").alias("channel_username"), "detected_object_class")
-              .agg(F.count(F.lit(1)).alias("detection_count")))
+    per_key = (fct_detections.where(F.col("detected_object_class").isNotNull())
+               .groupBy("channel_fk", "detected_object_class")
+               .agg(F.count(F.lit(1)).alias("detection_count")))
+    names = channels.select(F.col("channel_sk").alias("channel_fk"), F.col("channel_username").alias("_channel"))
+    counts = per_key.join(names, "channel_fk", "inner").select(
+        F.col("_channel").alias("channel_username"), "detected_object_class", "detection_count")
     w = Window.partitionBy("channel_username").orderBy(F.desc("detection_count"),
                                                        F.asc("detected_object_class"))
     return (counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
