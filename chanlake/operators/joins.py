@@ -16,5 +16,9 @@ def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Dat
     checkpoint) or a side that is cheap to count; a larger side falls back
     to a shuffled join chosen by the optimizer.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if is_small(df, max_rows) else df
+
+
+def is_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows (a job that stops counting early)."""
+    return df.limit(max_rows + 1).count() <= max_rows

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from chanlake.functions.patterns import contains_pattern, matches
 from chanlake.functions.sql import with_views
-from chanlake.operators.joins import broadcast_if_small
+from chanlake.operators.joins import broadcast_if_small, is_small
 from chanlake.operators.marts import DETECTION_VIEWS, MART_VIEWS, MESSAGE_STAR_BODY
 
 TOP_PRODUCTS_DEFAULT, TOP_PRODUCTS_MAX = 10, 100
@@ -84,9 +84,19 @@ def channel_activity(fct: DataFrame, channels: DataFrame, dates: DataFrame,
     if channel_name is None:
         raise ValueError("channel_name is required")
     matching = channels.where(matches(F.col("channel_username"), channel_name))
-    keys = broadcast_if_small(matching.select(F.col("channel_sk").alias("channel_fk")))
-    facts = fct.join(keys, "channel_fk", "left_semi")
-    return _activity(facts, matching, dates).orderBy("date_fk", "channel_username")
+    names = matching.select(F.col("channel_sk").alias("channel_fk"), F.col("channel_username").alias("_channel"))
+    if not is_small(names):
+        facts = fct.join(names.select("channel_fk"), "channel_fk", "left_semi")
+        return _activity(facts, matching, dates).orderBy("date_fk", "channel_username")
+    # Few matching channels: broadcast them, filter the facts, then aggregate.
+    cal = F.broadcast(dates.select(F.col("date_pk").alias("date_fk")))
+    facts = fct.join(F.broadcast(names), "channel_fk", "inner").join(cal, "date_fk", "inner")
+    per_day = facts.groupBy(F.col("_channel").alias("channel_username"), "date_fk").agg(
+        F.count(F.lit(1)).alias("total_messages"),
+        F.sum("message_views").cast("bigint").alias("total_views"),
+        F.count_if("has_image_attachment").cast("bigint").alias("messages_with_images"),
+        F.avg("message_length").alias("avg_message_length"))
+    return per_day.orderBy("date_fk", "channel_username")
 
 
 def channel_activity_all(fct: DataFrame, channels: DataFrame, dates: DataFrame) -> DataFrame:
