@@ -55,3 +55,19 @@ def duplicate_landings(listing: DataFrame, run_ts: datetime = DEFAULT_RUN_TS) ->
         F.count(F.lit(1)).alias("copies"), F.array_sort(F.collect_list("path")).alias("paths"),
         F.min("_views").alias("min_views"), F.max("_views").alias("max_views"))
     return grouped.where(F.col("copies") > 1)
+
+
+def detector_drift(detections: DataFrame) -> DataFrame:
+    """Per detected class and month of detection: rows, their share of the month's
+    rows, and the mean confidence, to notice a detector change between runs.
+
+    Rows without a class or a detection time are left out.
+    """
+    rows = detections.where(F.col("detected_object_class").isNotNull() & F.col("detection_timestamp").isNotNull())
+    month = F.date_format(utc_date(F.col("detection_timestamp")), "yyyy-MM")
+    per_class = rows.groupBy(month.alias("month"), "detected_object_class").agg(
+        F.count(F.lit(1)).alias("detections"), F.avg("confidence_score").alias("mean_confidence"))
+    from pyspark.sql import Window
+    return per_class.select("month", "detected_object_class", "detections",
+                            (F.col("detections") / F.sum("detections").over(Window.partitionBy("month")))
+                            .alias("share"), "mean_confidence")

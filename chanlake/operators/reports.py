@@ -276,3 +276,25 @@ GROUP BY c.channel_username
 CHECK_IMAGE_CONSISTENCY_SQL = with_views("""
 SELECT message_id FROM fct_messages WHERE has_image_attachment AND num_images_attached = 0
 """, *MART_VIEWS)
+
+
+def channel_posting_gaps(star: DataFrame) -> DataFrame:
+    """Per channel: active days and the longest run of days without posts between two
+    active days (0 when the active days are consecutive), with the days that bound it.
+
+    The window runs over distinct active days, so a channel's work is bounded
+    by its days, however many messages it posts; ties go to the earliest gap.
+    """
+    days = star.select("channel_username", "full_date").distinct()
+    w = Window.partitionBy("channel_username").orderBy("full_date")
+    gaps = days.select("channel_username", "full_date",
+                       F.lag("full_date").over(w).alias("_prev"))
+    gaps = gaps.withColumn("_gap", F.coalesce(F.datediff("full_date", "_prev") - 1, F.lit(-1)))
+    best = gaps.groupBy("channel_username").agg(
+        F.count(F.lit(1)).alias("active_days"),
+        F.max(F.struct(F.col("_gap"), (-F.unix_date("_prev")).alias("_o"), "_prev", "full_date")).alias("_b"))
+    return best.select(
+        "channel_username", "active_days",
+        F.greatest(F.col("_b._gap"), F.lit(0)).cast("int").alias("longest_gap_days"),
+        F.when(F.col("_b._gap") > 0, F.col("_b._prev")).alias("gap_after"),
+        F.when(F.col("_b._gap") > 0, F.col("_b.full_date")).alias("gap_before"))

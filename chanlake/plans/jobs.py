@@ -318,3 +318,12 @@ def late_arrivals(spark: SparkSession, folder: str, run_ts: datetime = DEFAULT_R
 def duplicate_landings(spark: SparkSession, folder: str, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
     from chanlake.operators import lake_health
     return lake_health.duplicate_landings(_files(spark, folder), run_ts)
+
+
+def detector_drift(spark: SparkSession, folder: str) -> DataFrame:
+    from chanlake.operators import lake_health
+    return lake_health.detector_drift(raw_tables(spark, folder)[2])
+
+
+def channel_posting_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.channel_posting_gaps(message_star(spark, folder))

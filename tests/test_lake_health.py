@@ -49,3 +49,40 @@ def test_duplicate_landings(spark, sf001):
            for r in jobs.duplicate_landings(spark, sf001).collect()}
     assert got == want
     assert len(want) > 0
+
+
+def test_detector_drift(spark, sf001):
+    rows = [r for r in pq.read_table(f"{sf001}/detection_log.parquet").to_pylist()
+            if r["detected_object_class"] is not None and r["detection_timestamp"] is not None]
+    per, month_total = {}, {}
+    for r in rows:
+        m = r["detection_timestamp"].astimezone(timezone.utc).strftime("%Y-%m")
+        k = (m, r["detected_object_class"])
+        n, s = per.get(k, (0, 0.0))
+        per[k] = (n + 1, s + r["confidence_score"])
+        month_total[m] = month_total.get(m, 0) + 1
+    got = {(r.month, r.detected_object_class): (r.detections, r.share, r.mean_confidence)
+           for r in jobs.detector_drift(spark, sf001).collect()}
+    assert got.keys() == per.keys()
+    for k, (n, s) in per.items():
+        assert got[k][0] == n
+        assert abs(got[k][1] - n / month_total[k[0]]) < 1e-9
+        assert abs(got[k][2] - s / n) < 1e-9
+
+
+def test_channel_posting_gaps(spark, sf001):
+    days = {}
+    for r in jobs.message_star(spark, sf001).select("channel_username", "full_date").collect():
+        days.setdefault(r[0], set()).add(r[1])
+    want = {}
+    for ch, ds in days.items():
+        ds = sorted(ds)
+        best = (0, None, None)
+        for a, b in zip(ds, ds[1:]):
+            g = (b - a).days - 1
+            if g > best[0]:
+                best = (g, a, b)
+        want[ch] = (len(ds), *best)
+    got = {r.channel_username: (r.active_days, r.longest_gap_days, r.gap_after, r.gap_before)
+           for r in jobs.channel_posting_gaps(spark, sf001).collect()}
+    assert got == want

@@ -66,3 +66,13 @@ def test_salted_expansion_is_exact(spark, monkeypatch):
     got = sorted((r.request_id, r.rank) for r in serving.expand(asks, answers).collect())
     want = sorted([(i, r) for i in range(40) for r in range(5)] + [(100, 0)])
     assert got == want
+
+
+def test_chunked_query_matching_gives_the_same_answers(spark, data_root, monkeypatch):
+    folder = f"{data_root}/odd"
+    built = jobs.build(spark, folder)
+    requests = read_table(spark, folder, "report_requests").where("endpoint = 'search'")
+    whole = sorted(tuple(r) for r in serving.answer(requests, built).collect())
+    monkeypatch.setattr(serving, "MAX_QUERIES_PER_PASS", 7)
+    chunked = sorted(tuple(r) for r in serving.answer(requests, built).collect())
+    assert chunked == whole and len(whole) > 50
