@@ -393,7 +393,9 @@ def land_feed(spark: SparkSession, feed: DataFrame, tracked: DataFrame, lake_roo
               image_root: str, manifest_root: str, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
     """Land tracked posts as JSON Lines, their photos as Parquet, and one manifest per channel.
 
-    Only the date-and-channel partitions landed are replaced.
+    Each landing is a new version of the date-and-channel partitions it
+    holds; readers of the lakes see those partitions replaced and the others
+    unchanged.  A rerun of one run's manifests is written once.
     """
     versions = feed_source.latest_versions(feed_source.tracked_feed(feed, tracked))
     docs = _checkpointed(feed_source.landed_documents(versions))
@@ -401,8 +403,8 @@ def land_feed(spark: SparkSession, feed: DataFrame, tracked: DataFrame, lake_roo
         docs.select(F.col("path").alias("source_path"), "lake_date", "channel", "document"), lake_root)
     feed_source.write_image_lake(docs.where(F.col("content").isNotNull()), image_root)
     manifest = feed_source.landing_manifest(feed, tracked, run_ts)
-    (manifest.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("channel").json(f"{manifest_root}/scrape={run_ts.strftime('%Y%m%dT%H%M%S')}"))
+    storage.write_once(manifest, f"{manifest_root}/scrape={run_ts.strftime('%Y%m%dT%H%M%S')}",
+                       fmt="json", partition_by=("channel",))
     return docs.select("path", "channel", "message_id", "document")
 
 

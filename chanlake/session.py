@@ -23,7 +23,6 @@ RECOMMENDED_CONF = {
     # Photo bytes travel to the detector in Arrow batches; keep them small.
     "spark.sql.execution.arrow.maxRecordsPerBatch": "256",
     "spark.sql.variant.allowDuplicateKeys": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
 
@@ -66,7 +65,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def new_run_id(label: str = "run") -> str:
     """A sortable, unique id for one job run."""
-    stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S")
+    stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     return f"{label}-{stamp}-{uuid.uuid4().hex[:8]}"
 
 

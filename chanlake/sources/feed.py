@@ -145,30 +145,32 @@ def recent_per_channel(feed: DataFrame, n: int | None = None) -> DataFrame:
     return posts.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n).drop("_rn")
 
 
-def write_image_lake(photos: DataFrame, root: str) -> None:
-    """Write photo bytes as Parquet partitioned by date folder and channel.
+def write_image_lake(photos: DataFrame, root: str, landing_id: str | None = None) -> str:
+    """Write photo bytes as Parquet partitioned by date folder and channel, as one landing.
 
     Rows carry the image lake path (``<date>/<channel>/<file>``) and the
-    bytes; only the partitions present are replaced.
+    bytes.  As for the message lake, each call is a new ``landing=<id>``
+    folder and readers take each partition from its newest landing.
     """
-    (photos.select(F.col("image_lake_path").alias("path"), "content",
-                   F.col("lake_date").alias("date_folder"), "channel")
-     .repartition("date_folder", "channel")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("date_folder", "channel").parquet(root))
+    from chanlake import storage
+    from chanlake.session import new_run_id
+    landing_id = landing_id or new_run_id("landing")
+    rows = (photos.select(F.col("image_lake_path").alias("path"), "content",
+                          F.col("lake_date").alias("date_folder"), "channel")
+            .repartition("date_folder", "channel"))
+    storage.write_once(rows, f"{root.rstrip('/')}/{storage.LANDING_COLUMN}={landing_id}",
+                       partition_by=("date_folder", "channel"))
+    return landing_id
 
 
 def read_image_lake(spark, root: str) -> DataFrame:
     """A listing (path, modified, content) over an image lake written by ``write_image_lake``."""
-    df = spark.read.schema("path STRING, content BINARY, date_folder STRING, channel STRING").parquet(root)
-    return df.select("path", F.col("_metadata.file_modification_time").alias("modified"), "content")
-
-
-# Reference SQL (DuckDB) over the feed, for tests: every distinct post, no cap.
-RECENT_PER_CHANNEL_SQL = """
-SELECT coalesce(username, CAST(channel_id AS VARCHAR)) AS channel, id, max(date) AS date
-FROM channel_feed GROUP BY 1, 2
-"""
+    from chanlake import storage
+    df = (spark.read.schema("path STRING, content BINARY, landing STRING, date_folder STRING, channel STRING")
+          .option("basePath", root).parquet(root)
+          .select("*", F.col("_metadata.file_modification_time").alias("modified")))
+    current = storage.newest_landing(df, ("date_folder", "channel"))
+    return current.select("path", "modified", "content")
 
 
 def read_image_files(spark, root: str) -> DataFrame:

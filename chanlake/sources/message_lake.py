@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chanlake import storage
 from chanlake.functions.json import parse_object
 
 
@@ -76,23 +77,28 @@ def converted_records(scanned: DataFrame) -> DataFrame:
             .where(F.col("document").isNotNull()))
 
 
-def convert_layout(records: DataFrame, root: str) -> None:
-    """Write records as JSON Lines partitioned by lake_date and channel.
+def convert_layout(records: DataFrame, root: str, landing_id: str | None = None) -> str:
+    """Write records as JSON Lines partitioned by lake_date and channel, as one landing.
 
-    Only the partitions present in ``records`` are replaced (dynamic
-    partition overwrite); other partitions of the lake stay as they are.
+    Each call writes a new ``landing=<id>`` folder under ``root`` (one file
+    per date and channel); readers take each date-and-channel partition from
+    the newest landing that holds it, so the partitions present in
+    ``records`` replace earlier versions while other partitions stay as
+    they are, and nothing is deleted.  Returns the landing id.
     """
-    (records.repartition("lake_date", "channel")
-     .write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy("lake_date", "channel")
-     .json(root))
+    from chanlake.session import new_run_id
+    landing_id = landing_id or new_run_id("landing")
+    storage.write_once(records.repartition("lake_date", "channel"),
+                       f"{root.rstrip('/')}/{storage.LANDING_COLUMN}={landing_id}",
+                       fmt="json", partition_by=("lake_date", "channel"))
+    return landing_id
 
 
 def read_converted(spark: SparkSession, root: str) -> DataFrame:
     """A file listing over the converted layout, equal to the original lake's."""
-    df = (spark.read.schema("source_path STRING, document STRING, lake_date STRING, channel STRING")
-          .option("basePath", root).json(root))
-    return df.select(F.col("source_path").alias("path"),
-                     F.col("_metadata.file_modification_time").alias("modified"),
-                     F.col("document").alias("content"))
+    df = (spark.read.schema("source_path STRING, document STRING, landing STRING, lake_date STRING, "
+                            "channel STRING")
+          .option("basePath", root).json(root)
+          .select("*", F.col("_metadata.file_modification_time").alias("modified")))
+    current = storage.newest_landing(df, ("lake_date", "channel"))
+    return current.select(F.col("source_path").alias("path"), "modified", F.col("document").alias("content"))

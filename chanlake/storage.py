@@ -46,22 +46,48 @@ def is_committed(spark: SparkSession, table: str, load_id: str) -> bool:
     return exists(spark, f"{load_path(table, load_id)}/_SUCCESS")
 
 
-def append_load(df: DataFrame, table: str, load_id: str, skip_empty: bool = True) -> bool:
-    """Write ``df`` as load ``load_id`` of an append-only table, once.
+def visible_files(spark: SparkSession, path: str) -> list[str]:
+    """Names of the data files directly in ``path`` (not starting with '_' or '.')."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    return [s.getPath().getName() for s in fs.listStatus(p)
+            if s.isFile() and not s.getPath().getName().startswith(("_", "."))]
 
-    Returns False when the load was already committed (nothing is written)
-    or when ``skip_empty`` and the batch has no rows.  ``df`` should be
-    materialised (checkpointed or freshly read): it may be evaluated twice.
+
+def write_once(df: DataFrame, path: str, skip_empty: bool = False, fmt: str = "parquet",
+               partition_by: tuple[str, ...] = ()) -> bool:
+    """Write ``df`` to ``path`` unless a committed write is already there.
+
+    Nothing is ever deleted: a folder holding only an unfinished attempt's
+    hidden work files is appended to; one holding data files without a
+    commit marker (a commit cut short) is an error for the operator to
+    resolve.  Returns whether anything was written.
     """
     spark = df.sparkSession
-    if is_committed(spark, table, load_id):
+    if exists(spark, f"{path}/_SUCCESS"):
         return False
+    if visible_files(spark, path):
+        raise RuntimeError(f"{path} holds data files without a commit marker; resolve before rerunning")
     if skip_empty and df.isEmpty():
         return False
-    df.write.mode("overwrite").parquet(load_path(table, load_id))
+    writer = df.write.mode("append").format(fmt)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.save(path)
     return True
 
 
+def append_load(df: DataFrame, table: str, load_id: str, skip_empty: bool = True) -> bool:
+    """Write ``df`` as load ``load_id`` of an append-only table, once.
+
+    Returns False when the load was already committed (nothing is written)
+    or when ``skip_empty`` and the batch has no rows.  ``df`` should be
+    materialised (checkpointed or freshly read): it may be evaluated twice.
+    """
+    return write_once(df, load_path(table, load_id), skip_empty)
+
+
 def loads(spark: SparkSession, table: str) -> list[str]:
     """Committed load ids of an append-only table, in name order."""
     prefix = f"{LOAD_COLUMN}="
@@ -90,6 +116,21 @@ def read_loads(spark: SparkSession, table: str, schema: StructType,
     return df.select(*cols)
 
 
+LANDING_COLUMN = "landing"
+
+
+def newest_landing(df: DataFrame, partition: tuple[str, ...]) -> DataFrame:
+    """Rows of the newest landing holding each partition of a versioned lake.
+
+    A lake written as ``landing=<id>/<partition columns>/...`` keeps every
+    landing; a partition landed again is replaced for readers by the newer
+    landing, and nothing is deleted.  Landing ids sort in time order.
+    """
+    from chanlake.operators.joins import broadcast_if_small
+    latest = df.groupBy(*partition).agg(F.max(LANDING_COLUMN).alias(LANDING_COLUMN))
+    return df.join(broadcast_if_small(latest), [*partition, LANDING_COLUMN], "left_semi")
+
+
 def write_snapshot(df: DataFrame, table: str, snapshot_id: str) -> str:
     """Write a full new version of a rebuilt table; returns its folder."""
     path = f"{table}/{SNAPSHOT_PREFIX}{snapshot_id}"

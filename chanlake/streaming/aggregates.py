@@ -15,10 +15,7 @@ from chanlake.operators.rows import keep_where
 
 def _snapshot_sink(table: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        snapshot = f"{batch_id:010d}"
-        if storage.exists(batch.sparkSession, f"{table}/{storage.SNAPSHOT_PREFIX}{snapshot}/_SUCCESS"):
-            return
-        batch.write.mode("overwrite").parquet(f"{table}/{storage.SNAPSHOT_PREFIX}{snapshot}")
+        storage.write_once(batch, f"{table}/{storage.SNAPSHOT_PREFIX}{batch_id:010d}")
     return handle
 
 

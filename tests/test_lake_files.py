@@ -42,8 +42,13 @@ def test_converted_layout_gives_the_same_loaded_rows(spark):
         return sorted((r.message_id, r.channel_username, r.message_timestamp, r.raw_json) for r in rows)
 
     assert loaded(reread) == loaded(listing)
-    parts = sorted(os.listdir(f"{root}/lake"))
-    assert parts == ["lake_date=2024-03-01", "lake_date=2024-03-02"]
+    # Landing one partition again replaces it for readers and keeps the others.
+    changed = records.where("channel = 'chan_a'").withColumn("document", F.lit('{"id": 1, "message": "again"}'))
+    message_lake.convert_layout(changed, f"{root}/lake")
+    docs = {r.path: r.content for r in message_lake.read_converted(spark, f"{root}/lake").collect()}
+    assert docs["2024-03-01/chan_a/1.json"] == '{"id": 1, "message": "again"}'
+    assert "2024-03-02/chan_b/5.json" in docs and len(docs) == records.count()
+    assert len(os.listdir(f"{root}/lake")) == 2
 
 
 def test_image_lake_files_read_as_the_listing(spark):
@@ -71,3 +76,14 @@ def test_stream_over_lake_files_loads_like_the_batch(spark):
     got = stream_loads.ingest_message_stream(message_lake_stream(spark, root, 4), wh, f"{root}-ckpt")
     ids = sorted(r.message_id for r in got.collect())
     assert ids == [1, 2, 3, 4, 5, 6, 7]
+
+
+def test_image_lake_landings_replace_partitions(spark):
+    root = tempfile.mkdtemp(prefix="chanlake-image-lake-")
+    rows = [("2024-03-01/chan_a/message_1_11.jpg", b"first", "2024-03-01", "chan_a"),
+            ("2024-03-02/chan_b/message_5_12.jpg", b"other", "2024-03-02", "chan_b")]
+    df = spark.createDataFrame(rows, "image_lake_path STRING, content BINARY, lake_date STRING, channel STRING")
+    feed.write_image_lake(df, root)
+    feed.write_image_lake(df.where("channel = 'chan_a'").withColumn("content", F.lit(b"second")), root)
+    got = {r.path: bytes(r.content) for r in feed.read_image_lake(spark, root).collect()}
+    assert got == {"2024-03-01/chan_a/message_1_11.jpg": b"second", "2024-03-02/chan_b/message_5_12.jpg": b"other"}
