@@ -58,9 +58,10 @@ class Warehouse:
     def append(self, name: str, df: DataFrame, load_id: str) -> bool:
         return storage.append_load(df, self.path(name), load_id)
 
-    def seed(self, folder: str) -> "Warehouse":
-        """Initialise the raw tables from the stored tables of ``folder`` (once)."""
-        for table, source in SEED_FROM.items():
+    def seed(self, folder: str, tables=tuple(SEED_FROM)) -> "Warehouse":
+        """Initialise raw tables (all by default) from the stored tables of ``folder`` (once)."""
+        for table in tables:
+            source = SEED_FROM[table]
             storage.append_load(read_table(self.spark, folder, source), self.path(table), "seed",
                                 skip_empty=False)
         return self
@@ -69,9 +70,9 @@ class Warehouse:
         return storage.read_snapshot(self.spark, self.path(name))
 
 
-def open_warehouse(spark: SparkSession, folder: str, label: str) -> Warehouse:
-    """A new warehouse under the checkpoint root, seeded from ``folder``."""
-    return Warehouse(spark, new_work_dir(spark, label)).seed(folder)
+def open_warehouse(spark: SparkSession, folder: str, label: str, tables=tuple(SEED_FROM)) -> Warehouse:
+    """A new warehouse under the checkpoint root, its raw ``tables`` seeded from ``folder``."""
+    return Warehouse(spark, new_work_dir(spark, label)).seed(folder, tables)
 
 
 def _checkpointed(df: DataFrame) -> DataFrame:
@@ -191,27 +192,27 @@ def table_sizes(spark: SparkSession, tables: dict[str, DataFrame], label: str =
 
 def ingest_raw_messages(spark: SparkSession, folder: str, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
     """Load the message lake into a warehouse seeded with the stored raw messages; the appended rows."""
-    wh = open_warehouse(spark, folder, "ingest-messages")
+    wh = open_warehouse(spark, folder, "ingest-messages", ("raw_messages",))
     return load_messages(wh, read_table(spark, folder, "message_files"), run_ts).appended
 
 
 def ingest_raw_messages_channel_key(spark: SparkSession, folder: str,
                                     run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
     """As ``ingest_raw_messages`` keyed on (channel, message id)."""
-    wh = open_warehouse(spark, folder, "ingest-channel-key")
+    wh = open_warehouse(spark, folder, "ingest-channel-key", ("raw_messages",))
     return load_messages(wh, read_table(spark, folder, "message_files"), run_ts,
                          key=ingest.CHANNEL_MESSAGE_KEY).appended
 
 
 def ingest_raw_images(spark: SparkSession, folder: str, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
     """Register the image lake's new files against the stored raw tables; the appended rows."""
-    wh = open_warehouse(spark, folder, "ingest-images")
+    wh = open_warehouse(spark, folder, "ingest-images", ("raw_messages", "raw_images"))
     return load_images(wh, read_table(spark, folder, "image_files"), load_id_for(run_ts)).appended
 
 
 def load_detection_batch(spark: SparkSession, folder: str, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
     """Stand-in detections of every stored image with a file, appended insert-if-absent."""
-    wh = open_warehouse(spark, folder, "detection-batch")
+    wh = open_warehouse(spark, folder, "detection-batch", ("raw_images", "detections"))
     load_id = load_id_for(run_ts)
     dets = wh.read("detections", exclude=load_id)
     images = wh.read("raw_images").where(F.col("image_path").isNotNull()).select(
@@ -226,7 +227,7 @@ def load_detection_batch(spark: SparkSession, folder: str, run_ts: datetime = DE
 def detect_pending_images(spark: SparkSession, folder: str, run_ts: datetime = DEFAULT_RUN_TS,
                           threshold: float = vision.DEFAULT_THRESHOLD) -> DataFrame:
     """Detect objects on pending stored images and append them to the detection log."""
-    wh = open_warehouse(spark, folder, "detect-pending")
+    wh = open_warehouse(spark, folder, "detect-pending", ("raw_images", "detections"))
     return detect_pending(wh, read_table(spark, folder, "image_files"),
                           read_table(spark, folder, "detector_classes"), run_ts, threshold).appended
 
@@ -307,7 +308,7 @@ def backfill(wh: Warehouse, listing: DataFrame, run_ts: datetime = DEFAULT_RUN_T
 
 def backfill_by_day(spark: SparkSession, folder: str, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
     """Backfill the stored raw messages from the lake folder by folder; all appended rows."""
-    wh = open_warehouse(spark, folder, "backfill")
+    wh = open_warehouse(spark, folder, "backfill", ("raw_messages",))
     return backfill(wh, read_table(spark, folder, "message_files"), run_ts)
 
 

@@ -112,3 +112,22 @@ def test_pending_images(spark, loaded):
     before = vision.pending_images(imgs, golden.empty(spark, schemas.DETECTIONS)).collect()
     assert sorted(r.image_path for r in before) == sorted([golden.A, golden.B, golden.C])
     assert vision.pending_images(imgs, golden.detections(spark)).count() == 0
+
+
+def test_strict_views_fail_lenient_views_default(spark):
+    import pytest as _pytest
+    from chanlake.operators.staging import LENIENT, stg_messages as stage
+    from datetime import datetime, timezone
+    when = datetime(2024, 3, 1, tzinfo=timezone.utc)
+    # Made-up raw rows: a malformed view count, an out-of-range one and a padded integer string.
+    raw = spark.createDataFrame([
+        (1, "chan_a", when, '{"id": 1, "message": "a", "views": "1.2K"}'),
+        (2, "chan_a", when, '{"id": 2, "message": "b", "views": 99999999999}'),
+        (3, "chan_a", when, '{"id": 3, "message": "c", "views": " 42 "}'),
+        (4, "chan_a", when, '{"id": 4, "message": "d", "views": null}'),
+    ], schemas.RAW_MESSAGES)
+    with _pytest.raises(Exception, match="malformed views"):
+        stage(raw).collect()
+    lenient = {r.message_id: r.message_views for r in stage(raw, views=LENIENT).collect()}
+    assert lenient == {1: 0, 2: 0, 3: 42, 4: 0}
+    assert stage(raw.where("message_id IN (3, 4)")).count() == 2
