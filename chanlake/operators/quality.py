@@ -94,11 +94,22 @@ def tables_of(marts: Marts, raw_messages: DataFrame, raw_images: DataFrame) -> d
 
 
 def unique_violations(tables: dict[str, DataFrame]) -> DataFrame:
-    """model, column_name, value (as text), occurrences for every duplicated value."""
-    parts = [check_unique(tables[m], c).select(
-        F.lit(m).alias("model"), F.lit(c).alias("column_name"), _as_text(c).alias("value"),
-        "occurrences") for m, c in UNIQUE_RULES]
-    return _union(parts)
+    """model, column_name, value (as text), occurrences for every duplicated value.
+
+    The key values of all rules are stacked into (model, column, value) rows
+    and counted with one shuffle; text is a faithful key for the id, name
+    and date columns checked.
+    """
+    parts = []
+    for model in dict.fromkeys(m for m, _ in UNIQUE_RULES):
+        cols = [c for m, c in UNIQUE_RULES if m == model]
+        stacked = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), _as_text(c).alias("value"))
+                                      for c in cols]))
+        parts.append(tables[model].select(stacked.alias("_k")).select(
+            F.lit(model).alias("model"), "_k.column_name", "_k.value"))
+    keys = _union(parts).where(F.col("value").isNotNull())
+    counts = keys.groupBy("model", "column_name", "value").agg(F.count(F.lit(1)).alias("occurrences"))
+    return counts.where(F.col("occurrences") > 1)
 
 
 def not_null_violations(tables: dict[str, DataFrame]) -> DataFrame:
@@ -140,9 +151,13 @@ def expression_violations(fct: DataFrame) -> DataFrame:
 
 def run_suite(tables: dict[str, DataFrame]) -> DataFrame:
     """test, model, column_name, failures for all 29 declared checks."""
-    unique = [check_unique(tables[m], c).agg(F.count(F.lit(1)).alias("failures")).select(
-        F.lit("unique").alias("test"), F.lit(m).alias("model"), F.lit(c).alias("column_name"),
-        "failures") for m, c in UNIQUE_RULES]
+    rules = tables["raw_messages"].sparkSession.createDataFrame(
+        [(m, c) for m, c in UNIQUE_RULES], "model STRING, column_name STRING")
+    duplicated = unique_violations(tables).groupBy("model", "column_name").agg(
+        F.count(F.lit(1)).alias("failures"))
+    unique = [rules.join(F.broadcast(duplicated), ["model", "column_name"], "left").select(
+        F.lit("unique").alias("test"), "model", "column_name",
+        F.coalesce("failures", F.lit(0)).alias("failures"))]
     not_null = not_null_counts(tables).select(F.lit("not_null").alias("test"), "model", "column_name",
                                               F.col("null_rows").alias("failures"))
     relationships = [orphan_keys(tables[ch].select(c), c, tables[p], f)
