@@ -19,3 +19,13 @@ def document_keys(raw_messages: DataFrame) -> DataFrame:
         F.explode(F.try_parse_json("raw_json").try_cast("map<string,variant>")).alias("json_key", "_v"))
     return entries.select("message_id", "json_key", json_type("_v").alias("json_type"),
                           json_value_text("_v").alias("json_value"))
+
+
+# Reference SQL (DuckDB) over the stored raw messages, for tests of the profile.
+DOCUMENT_KEYS_SQL = """
+SELECT m.message_id, e.key AS json_key,
+       CASE json_type(e.value) WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null'
+            WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' ELSE 'number' END AS json_type,
+       json_extract_string(e.value, '$') AS json_value
+FROM stored_messages m, json_each(m.raw_json) e
+"""

@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chanlake.operators.marts import Marts
+from chanlake.functions.sql import with_views
+from chanlake.operators.marts import DETECTION_VIEWS, MART_VIEWS, Marts
 
 # The declared rules: (model, column) pairs.
 UNIQUE_RULES = [
@@ -185,3 +186,35 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+
+# Reference SQL (DuckDB) over the stored raw tables, for tests of the checks.
+CHECK_EXPRESSIONS_SQL = with_views("""
+SELECT message_id, 'message_views >= 0' AS rule FROM fct_messages WHERE message_views < 0
+UNION ALL
+SELECT message_id, 'num_images_attached >= 0' AS rule FROM fct_messages WHERE num_images_attached < 0
+""", *MART_VIEWS)
+
+CHECK_UNIQUE_KEYS_SQL = with_views("""
+SELECT model, column_name, value, count(*) AS occurrences FROM (
+    SELECT 'raw_messages' AS model, 'message_id' AS column_name, CAST(message_id AS VARCHAR) AS value FROM stored_messages
+    UNION ALL SELECT 'raw_images', 'image_path', image_path FROM stored_images
+    UNION ALL SELECT 'dim_channels', 'channel_sk', channel_sk FROM dim_channels
+    UNION ALL SELECT 'dim_channels', 'channel_username', channel_username FROM dim_channels
+    UNION ALL SELECT 'fct_messages', 'message_id', CAST(message_id AS VARCHAR) FROM fct_messages)
+WHERE value IS NOT NULL GROUP BY ALL HAVING count(*) > 1
+""", *MART_VIEWS)
+
+CHECK_RELATIONSHIPS_SQL = with_views("""
+SELECT 'fct_messages' AS model, 'channel_fk' AS column_name, channel_fk AS value, count(*) AS child_rows
+FROM fct_messages WHERE channel_fk IS NOT NULL AND channel_fk NOT IN (SELECT channel_sk FROM dim_channels)
+GROUP BY channel_fk
+UNION ALL
+SELECT 'fct_messages', 'date_fk', CAST(date_fk AS VARCHAR), count(*)
+FROM fct_messages WHERE date_fk IS NOT NULL AND date_fk NOT IN (SELECT date_pk FROM calendar) GROUP BY date_fk
+UNION ALL
+SELECT 'fct_image_detections', 'message_id', CAST(message_id AS VARCHAR), count(*)
+FROM fct_image_detections WHERE message_id IS NOT NULL AND message_id NOT IN (SELECT message_id FROM fct_messages)
+GROUP BY message_id
+""", *DETECTION_VIEWS)

@@ -6,7 +6,7 @@ from datetime import date, datetime, timezone
 import duckdb
 import pytest
 
-from chanlake.operators import ingest, marts, reports, staging, vision
+from chanlake.operators import documents, ingest, marts, quality, reports, staging, vision
 from chanlake.plans import jobs
 from chanlake.sources import feed
 
@@ -43,6 +43,10 @@ CASES = {
     "orphan_images": (ingest.ORPHAN_IMAGES_SQL, jobs.orphan_images, False),
     "scan_message_lake": (ingest.SCAN_MESSAGE_LAKE_SQL, jobs.scan_message_lake, False),
     "recent_per_channel": (feed.RECENT_PER_CHANNEL_SQL, jobs.recent_per_channel, False),
+    "document_keys": (documents.DOCUMENT_KEYS_SQL, jobs.document_keys, False),
+    "check_expressions": (quality.CHECK_EXPRESSIONS_SQL, jobs.check_expressions, False),
+    "check_unique_keys": (quality.CHECK_UNIQUE_KEYS_SQL, jobs.check_unique_keys, False),
+    "check_relationships": (quality.CHECK_RELATIONSHIPS_SQL, jobs.check_relationships, False),
 }
 
 
