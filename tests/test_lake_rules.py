@@ -12,22 +12,27 @@ from chanlake.sources.tables import read_table
 from tests import reference_rules as ref
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def folder(request, data_root):
+    return f"{data_root}/{request.param}"
+
+
 @pytest.fixture(scope="module")
-def files(sf001):
-    return pq.read_table(f"{sf001}/message_files.parquet").to_pylist()
+def files(folder):
+    return pq.read_table(f"{folder}/message_files.parquet").to_pylist()
 
 
 def _utc(ts):
     return ts.replace(tzinfo=timezone.utc) if ts.tzinfo is None else ts.astimezone(timezone.utc)
 
 
-def test_scan_matches_path_rule(spark, sf001, files):
-    got = {r.path for r in scan(read_table(spark, sf001, "message_files")).collect()}
+def test_scan_matches_path_rule(spark, folder, files):
+    got = {r.path for r in scan(read_table(spark, folder, "message_files")).collect()}
     assert got == {f["path"] for f in files if ref.scanned(f["path"])}
 
 
-def test_message_ids_match_python_truthiness(spark, sf001, files):
-    got = {r.path: r.message_id for r in ingest.resolve_message_ids(read_table(spark, sf001, "message_files")).collect()}
+def test_message_ids_match_python_truthiness(spark, folder, files):
+    got = {r.path: r.message_id for r in ingest.resolve_message_ids(read_table(spark, folder, "message_files")).collect()}
     want = {}
     for f in files:
         if ref.scanned(f["path"]):
@@ -37,8 +42,8 @@ def test_message_ids_match_python_truthiness(spark, sf001, files):
     assert got == want
 
 
-def test_timestamps_match_python_iso_parsing(spark, sf001, files):
-    rows = ingest.resolve_timestamps(read_table(spark, sf001, "message_files")).collect()
+def test_timestamps_match_python_iso_parsing(spark, folder, files):
+    rows = ingest.resolve_timestamps(read_table(spark, folder, "message_files")).collect()
     got = {r.path: (_utc(r.message_timestamp), r.defaulted) for r in rows}
     want = {}
     for f in files:
@@ -49,8 +54,8 @@ def test_timestamps_match_python_iso_parsing(spark, sf001, files):
     assert got == want
 
 
-def test_new_messages_are_smallest_path_per_unseen_id(spark, sf001, files):
-    stored = {r["message_id"] for r in pq.read_table(f"{sf001}/stored_messages.parquet").to_pylist()}
+def test_new_messages_are_smallest_path_per_unseen_id(spark, folder, files):
+    stored = {r["message_id"] for r in pq.read_table(f"{folder}/stored_messages.parquet").to_pylist()}
     best = {}
     for f in sorted(files, key=lambda f: f["path"].encode()):
         if not ref.scanned(f["path"]):
@@ -60,16 +65,16 @@ def test_new_messages_are_smallest_path_per_unseen_id(spark, sf001, files):
         if mid is not None and mid not in best:
             best[mid] = (f["path"].split("/")[1], doc)
     want = {mid: v for mid, v in best.items() if mid not in stored}
-    classified = ingest.classify_documents(read_table(spark, sf001, "message_files"))
-    rows = ingest.new_messages(classified, read_table(spark, sf001, "stored_messages")).collect()
+    classified = ingest.classify_documents(read_table(spark, folder, "message_files"))
+    rows = ingest.new_messages(classified, read_table(spark, folder, "stored_messages")).collect()
     got = {r.message_id: (r.channel_username, ref.parse_object(r.raw_json)) for r in rows}
     assert got.keys() == want.keys()
     assert got == want
 
 
-def test_quarantine_reasons(spark, sf001, files):
+def test_quarantine_reasons(spark, folder, files):
     got = {r.path: r.reason for r in ingest.quarantine(
-        ingest.classify_documents(read_table(spark, sf001, "message_files"))).collect()}
+        ingest.classify_documents(read_table(spark, folder, "message_files"))).collect()}
     want = {}
     for f in files:
         if ref.scanned(f["path"]):
@@ -79,3 +84,30 @@ def test_quarantine_reasons(spark, sf001, files):
             elif ref.resolve_id(doc) is None:
                 want[f["path"]] = "no_id"
     assert got == want
+
+
+def test_load_audit_counts(spark, folder, files):
+    from chanlake.plans import jobs
+    stored = {r["message_id"] for r in pq.read_table(f"{folder}/stored_messages.parquet").to_pylist()}
+    counts = dict.fromkeys(["ignored", "corrupt", "no_id", "duplicate", "inserted", "timestamp_defaulted"], 0)
+    seen = set()
+    for f in sorted(files, key=lambda f: f["path"].encode()):
+        if not ref.scanned(f["path"]):
+            counts["ignored"] += 1
+            continue
+        doc = ref.parse_object(f["content"])
+        if doc is None:
+            counts["corrupt"] += 1
+            continue
+        mid = ref.resolve_id(doc)
+        if mid is None:
+            counts["no_id"] += 1
+            continue
+        counts["timestamp_defaulted"] += ref.resolve_ts(doc, DEFAULT_RUN_TS)[1]
+        if mid in stored or mid in seen:
+            counts["duplicate"] += 1
+        else:
+            counts["inserted"] += 1
+        seen.add(mid)
+    got = {r.status: r.files for r in jobs.load_audit_messages(spark, folder).collect()}
+    assert got == counts
