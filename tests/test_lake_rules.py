@@ -111,3 +111,41 @@ def test_load_audit_counts(spark, folder, files):
         seen.add(mid)
     got = {r.status: r.files for r in jobs.load_audit_messages(spark, folder).collect()}
     assert got == counts
+
+
+def _image_date(folder_name):
+    import re
+    from datetime import date
+    m = re.fullmatch(r"([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})", folder_name)
+    if not m:
+        return None
+    try:
+        return date(int(m[1]), int(m[2]), int(m[3]))
+    except ValueError:
+        return None
+
+
+def test_image_audit_counts(spark, folder):
+    from chanlake.plans import jobs
+    stored_ids = {r["message_id"] for r in pq.read_table(f"{folder}/stored_messages.parquet").to_pylist()}
+    stored_paths = {r["image_path"] for r in pq.read_table(f"{folder}/stored_images.parquet").to_pylist()}
+    counts = dict.fromkeys(["ignored", "bad_folder", "bad_name", "orphan", "duplicate", "inserted"], 0)
+    for f in pq.read_table(f"{folder}/image_files.parquet", columns=["path"]).to_pylist():
+        parts = f["path"].split("/")
+        if not (len(parts) == 3 and all(parts) and (parts[2].endswith(".jpg") or parts[2].endswith(".png"))):
+            counts["ignored"] += 1
+            continue
+        name = parts[2].split("_")
+        mid = ref.as_int64(name[1]) if len(name) > 1 else None
+        if _image_date(parts[0]) is None:
+            counts["bad_folder"] += 1
+        elif mid is None:
+            counts["bad_name"] += 1
+        elif mid not in stored_ids:
+            counts["orphan"] += 1
+        elif "lake/images/" + f["path"] in stored_paths:
+            counts["duplicate"] += 1
+        else:
+            counts["inserted"] += 1
+    got = {r.status: r.files for r in jobs.load_audit_images(spark, folder).collect()}
+    assert got == counts
