@@ -87,3 +87,12 @@ def test_image_lake_landings_replace_partitions(spark):
     feed.write_image_lake(df.where("channel = 'chan_a'").withColumn("content", F.lit(b"second")), root)
     got = {r.path: bytes(r.content) for r in feed.read_image_lake(spark, root).collect()}
     assert got == {"2024-03-01/chan_a/message_1_11.jpg": b"second", "2024-03-02/chan_b/message_5_12.jpg": b"other"}
+
+
+def test_lake_paths_with_spaces_and_plus_signs(spark):
+    root = tempfile.mkdtemp(prefix="chanlake lake+odd-")
+    files = [("2024-03-01/chan a+b/1.json", '{"id": 1, "message": "x"}'),
+             ("2024-03-01/chan%20c/2.json", '{"id": 2, "message": "y"}')]
+    _write_lake(root, files)
+    got = sorted(r.path for r in message_lake.read_listing(spark, root).collect())
+    assert got == sorted(p for p, _ in files)
