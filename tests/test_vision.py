@@ -75,3 +75,25 @@ def test_detection_audit_matches_python(spark, sf001):
     got = {(r.message_id, r.image_path): (r.status, r.boxes) for r in jobs.detection_audit(spark, sf001).collect()}
     assert got == want
     assert {s for s, _ in want.values()} >= {"detected", "empty"}
+
+
+class _PickyDetector:
+    """A made-up detector for the test: fails a whole batch if any image is not a JPEG."""
+
+    def __init__(self, conf):
+        self.conf = conf
+
+    def detect(self, batch):
+        if any(not b.startswith(vision.JPEG_MAGIC) for b in batch):
+            raise ValueError("bad image in batch")
+        return [[(3, 0.9), (12, 0.005)] for _ in batch]
+
+
+def test_caller_detector_failing_a_batch_falls_back_per_image(spark):
+    rows = [(1, "good.jpg", vision.JPEG_MAGIC + b"made-up bytes"), (2, "bad.jpg", b"made-up broken bytes")]
+    df = spark.createDataFrame(rows, "message_id BIGINT, image_path STRING, content BINARY").coalesce(1)
+    status = {r.image_path: r.status for r in vision.detect_with_status(df, _PickyDetector).collect()}
+    assert status == {"good.jpg": "detected", "bad.jpg": "failed"}
+    classes = spark.createDataFrame([(3, "cream_tube"), (12, "person")], "class_id INT, class_name STRING")
+    boxes = [(r.image_path, r.detected_object_class) for r in vision.detect_objects(df, classes, _PickyDetector).collect()]
+    assert boxes == [("good.jpg", "cream_tube")]
