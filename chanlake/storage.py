@@ -88,13 +88,6 @@ def append_load(df: DataFrame, table: str, load_id: str, skip_empty: bool = True
     return write_once(df, load_path(table, load_id), skip_empty)
 
 
-def loads(spark: SparkSession, table: str) -> list[str]:
-    """Committed load ids of an append-only table, in name order."""
-    prefix = f"{LOAD_COLUMN}="
-    return [n[len(prefix):] for n in child_names(spark, table)
-            if n.startswith(prefix) and exists(spark, f"{table}/{n}/_SUCCESS")]
-
-
 def read_loads(spark: SparkSession, table: str, schema: StructType,
                exclude: str | None = None, only: str | None = None,
                with_load_id: bool = False) -> DataFrame:
