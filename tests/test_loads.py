@@ -41,3 +41,37 @@ def test_daily_refresh_rerun_changes_no_count(spark, sf0001):
     again = {r.table_name: r.row_count for r in refresh(wh, *args).collect()}
     assert first == again
     assert first["raw_messages"] > read_table(spark, sf0001, "stored_messages").count()
+
+
+def test_incremental_fact_equals_full_rebuild(spark, sf0001):
+    from datetime import datetime, timezone
+
+    from chanlake import storage, schemas
+    from chanlake.operators import marts, staging
+    from chanlake.plans.loads import current_facts, merge_fct_messages
+
+    prev = datetime(2026, 5, 31, tzinfo=timezone.utc)
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="chanlake-incremental-")).seed(sf0001)
+    base = marts.model(wh.read("raw_messages"), wh.read("raw_images"), wh.read("detections"), prev,
+                       views=staging.LENIENT).fct_messages
+    storage.append_load(base, wh.path("fct_messages_versions"), "base", skip_empty=False)
+    before = {r.message_id: r for r in base.collect()}
+    msgs = load_messages(wh, read_table(spark, sf0001, "message_files"), DEFAULT_RUN_TS, "run")
+    imgs = load_images(wh, read_table(spark, sf0001, "image_files"), "run")
+    merged = {r.message_id: r for r in merge_fct_messages(wh, msgs.appended, imgs.appended, DEFAULT_RUN_TS, "run")
+              .collect()}
+    full = {r.message_id: r for r in marts.model(wh.read("raw_messages"), wh.read("raw_images"),
+                                                  wh.read("detections"), DEFAULT_RUN_TS,
+                                                  views=staging.LENIENT).fct_messages.collect()}
+    assert merged.keys() == full.keys()
+    cols = [c for c in schemas.columns(schemas.FCT_MESSAGES) if c != "dbt_loaded_at"]
+    changed = 0
+    for mid, row in full.items():
+        assert [merged[mid][c] for c in cols] == [row[c] for c in cols]
+        same = mid in before and all(before[mid][c] == row[c] for c in cols)
+        want_ts = prev if same else DEFAULT_RUN_TS
+        assert merged[mid].dbt_loaded_at.replace(tzinfo=timezone.utc) == want_ts
+        changed += not same
+    assert changed > 0
+    assert current_facts(storage.read_loads(spark, wh.path("fct_messages_versions"), schemas.FCT_MESSAGES,
+                                            with_load_id=True)).count() == len(full)
