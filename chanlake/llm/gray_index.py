@@ -41,18 +41,22 @@ class GrayIndex:
             self.levels.append((value & own, own))
             above = mask
 
-    def components(self, distance: int) -> np.ndarray:
-        """A label per code (in Gray order): codes linked by chains of near codes share the smallest position."""
+    def components(self, distance: int, equal_bits: int = 0) -> np.ndarray:
+        """A label per code (in Gray order): codes linked by chains of near codes share the smallest position.
+
+        With ``equal_bits``, only codes that agree in so many leading bits need be linked.
+        """
         labels = np.arange(len(self.codes))
         for lag in range(1, min(FANOUT, len(labels))):  # neighbours first: later passes skip what is joined
             near = np.flatnonzero(np.bitwise_count(self.codes[lag:] ^ self.codes[:-lag]) <= distance)
             labels = join(labels, near, near + lag)
         step = max(1, PAIRS_AT_ONCE // (FANOUT * 64))
         for first in range(0, len(labels), step):
-            labels = self._search(labels, np.arange(first, min(first + step, len(labels))), distance)
+            labels = self._search(labels, np.arange(first, min(first + step, len(labels))), distance, equal_bits)
         return labels
 
-    def _search(self, labels: np.ndarray, queries: np.ndarray, distance: int) -> np.ndarray:
+    def _search(self, labels: np.ndarray, queries: np.ndarray, distance: int,
+                equal_bits: int) -> np.ndarray:
         tops = len(self.levels[0][0])
         spans = self._label_spans(labels)
         frontier = [(0, np.repeat(queries, tops), np.tile(np.arange(tops), len(queries)), None)]
@@ -64,11 +68,13 @@ class GrayIndex:
                              for part in (slice(half), slice(half, None))]
                 continue
             value, mask = self.levels[level]
-            differ = np.bitwise_count((self.codes[query] ^ value[node]) & mask[node])
+            differ = (self.codes[query] ^ value[node]) & mask[node]
+            leading = differ < np.uint64(1 << (64 - equal_bits)) if equal_bits else True
+            differ = np.bitwise_count(differ)
             spent = differ if spent is None else spent + differ
             low, high = spans[level]
             own = labels[query]
-            keep = (spent <= distance) & ~((low[node] == own) & (high[node] == own))
+            keep = leading & (spent <= distance) & ~((low[node] == own) & (high[node] == own))
             query, node, spent = query[keep], node[keep], spent[keep]
             if level == len(self.levels) - 1:
                 labels = join(labels, query, node)

@@ -7,10 +7,10 @@ role, text).  The digests make runs comparable without moving the texts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chanlake.llm import decontamination, language, packing, simhash, substring_dedup, tokens
+from chanlake.llm import chat, decontamination, language, licenses, packing, search, secrets, simhash, substring_dedup, tokens
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -62,3 +62,48 @@ def packing_report(spark: SparkSession, folder: str, tokenizer: str | None = Non
     packed = packing.pack_documents(read_table(spark, folder, "documents"), path, end_id)
     return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id",
                          "offset")
+
+
+def secrets_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in each document: known formats by kind, and strings that look random."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    found = secrets.find_secrets(docs, secrets.train(secrets.training_samples(docs)))
+
+    def times(kind: str) -> Column:
+        return F.size(F.filter("known_secrets", lambda span: span["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    return found.select("doc_id", times("assign"), times("access"), times("hex"),
+                        F.sha2(secrets.span_list("known_secrets"), 256).alias("base_sha256"),
+                        secrets.span_list("secrets").alias("spans"))
+
+
+def license_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence notices of each document: places of fixed phrases, and labels by all rules."""
+    found = licenses.find_licenses(read_table(spark, folder, "documents").select("doc_id", "text"))
+    base = F.array_sort(F.array_distinct("phrases.label"))
+    trust = F.when(F.size("phrases") > 0, 0.9).otherwise(0.0)
+    return found.select(
+        "doc_id", "n_words", F.size("phrases").cast("bigint").alias("n_base"),
+        F.array_min("phrases.word").cast("bigint").alias("first_word"),
+        F.array_max("phrases.word").cast("bigint").alias("last_word"), F.array_join(base, ",").alias("base_labels"),
+        F.array_join(F.array_sort(F.array_union(base, F.col("notices.label"))), ",").alias("labels"),
+        F.greatest(trust, F.coalesce(F.array_max("notices.trust"), F.lit(0.0))).alias("score"))
+
+
+def chat_digests(conversations: DataFrame) -> DataFrame:
+    """Format conversations, read them back from the formatted text, and digest turns and learned text."""
+    chats = chat.format_chats(conversations.withColumn("parts", chat.text_parts(F.col("text"))))
+    turns = chat.read_turns(F.col("formatted"))
+    learned = chat.learned_text(F.col("formatted"), F.col("loss_spans"))
+    said = F.array_join(F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n"))), "")
+    return (chats.select("conv_id", "formatted", turns.alias("turns"), learned.alias("learned"))
+            .select("conv_id", F.size("turns").cast("bigint").alias("n_turns"), F.sha2(said, 256).alias("turns_sha256"),
+                    F.length("learned").cast("bigint").alias("loss_chars"), F.sha2("learned", 256).alias("loss_sha256"),
+                    F.length("formatted").cast("bigint").alias("formatted_chars")))
+
+
+def benchmark_search(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The documents most like each benchmark item whose id is divisible by 20, by BM25 over all documents."""
+    asked = read_table(spark, folder, "benchmark").where(F.col("item_id") % 20 == 0)
+    hits = search.search(read_table(spark, folder, "documents"), asked, k, query_id="item_id")
+    return hits.withColumn("item_id", F.col("item_id").cast("bigint"))

@@ -93,7 +93,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, text: str = "te
     """All documents as pieces of training sequences of at most ``capacity`` tokens.
 
     A document is its ids by ``tokenizer`` (the path of a file of the
-    tokenizers library that splits at white space and drops it), without added
+    tokenizers library that ignores case, splits at white space and drops it), without added
     tokens, then ``end_id``.  Returns one row per piece: ``doc_id``, ``start``
     (tokens of the document before it), ``length``, ``ids`` (little-endian
     32-bit integers), ``doc_tokens``, ``sequence_id`` and ``offset`` in the
@@ -108,7 +108,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, text: str = "te
                     group_bytes)
 
     def encode(texts: list[bytes]) -> list[bytes]:
-        cache, end, encoded = piece_cache(tokenizer, packed_ids), packed_ids([end_id]), []
+        cache, end, encoded = piece_cache(tokenizer, packed_ids, fold=True), packed_ids([end_id]), []
         for first in range(0, len(texts), TEXTS_AT_ONCE):
             words = [text.split() for text in texts[first:first + TEXTS_AT_ONCE]]
             ids = cache.learn(words)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from chanlake.llm.components import smallest_members
 from chanlake.llm.gray_index import GrayIndex
 from chanlake.llm.texts import add_columns
+from chanlake.session import checkpoint_root
 
 SEED = 42
 # Byte b spread over eight bytes, one for each of its bits, so that one addition counts eight bits.
@@ -51,8 +52,8 @@ def majority_bits(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return prints
 
 
-def fingerprints(docs: DataFrame, text: str = "text", words: int = 3) -> DataFrame:
-    """``docs`` with ``fingerprint``, the 64-bit SimHash of each whole text as a bigint.
+def fingerprints(docs: DataFrame, text: str = "text", words: int = 3, name: str = "fingerprint") -> DataFrame:
+    """``docs`` with the 64-bit SimHash of each whole text as a bigint column ``name``.
 
     Words are split at ASCII white space and lower-cased (A-Z); shingles that
     repeat count each time.  A null text or one without words has fingerprint 0.
@@ -64,7 +65,7 @@ def fingerprints(docs: DataFrame, text: str = "text", words: int = 3) -> DataFra
             return (majority_bits(np.concatenate(hashes), counts).view(np.int64),)
         return compute
 
-    return add_columns(docs, text, "fingerprint bigint", work)
+    return add_columns(docs, text, f"{name} bigint", work)
 
 
 def near_links(prints: DataFrame, distance: int = 3) -> DataFrame:
@@ -100,7 +101,7 @@ def near_links(prints: DataFrame, distance: int = 3) -> DataFrame:
             if len(codes) < 2:
                 continue
             index = GrayIndex(codes)
-            labels = index.components(distance)
+            labels = index.components(distance, edges[number + 1] - edges[number])
             linked = np.flatnonzero(labels != np.arange(len(labels)))
             codes = index.codes
             if turn:
@@ -124,10 +125,32 @@ def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     prints = fingerprints(docs, text, words).drop("component_id")
     if text != doc_id:
         prints = prints.drop(text)
+    checkpoint_root(docs.sparkSession)
+    prints = prints.checkpoint()
+    groups = group_fingerprints(prints.select("fingerprint", doc_id), doc_id, distance)
+    return prints.join(groups.drop("root"), "fingerprint", "left")
+
+
+def group_fingerprints(prints: DataFrame, doc_id: str, distance: int) -> DataFrame:
+    """Each distinct fingerprint with its ``component_id`` and ``root``, a fingerprint that names the component."""
     distinct = prints.groupBy("fingerprint").agg(F.min(doc_id).alias("_smallest"))
     roots = smallest_members(near_links(distinct.select("fingerprint"), distance))
     owners = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-    owners = owners.withColumn("_root", F.coalesce("root", "fingerprint")).drop("root")
-    firsts = owners.groupBy("_root").agg(F.min("_smallest").alias("component_id"))
-    owners = owners.join(firsts, "_root").select("fingerprint", "component_id")
-    return prints.join(owners, "fingerprint", "left")
+    owners = owners.withColumn("root", F.coalesce("root", "fingerprint"))
+    firsts = owners.groupBy("root").agg(F.min("_smallest").alias("component_id"))
+    return owners.join(firsts, "root").select("fingerprint", "root", "component_id")
+
+
+def keep_one(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", words: int = 3,
+             distance: int = 3) -> DataFrame:
+    """The document with the smallest id of each group of near-duplicates, with all its columns.
+
+    Of repeated rows one stays; of a group without ids any one document.
+    """
+    checkpoint_root(docs.sparkSession)
+    prints = fingerprints(docs.select(F.col(doc_id).alias("_id"), F.col(text).alias("_text")), "_text", words)
+    prints = prints.drop("_text").checkpoint()
+    groups = group_fingerprints(prints, "_id", distance).select(
+        F.col("fingerprint").alias("_print"), F.col("root").alias("_root"), F.col("component_id").alias("_first"))
+    marked = fingerprints(docs, text, words, "_print").join(groups, "_print")
+    return marked.where(F.col(doc_id).eqNullSafe(F.col("_first"))).dropDuplicates(["_root"]).select(*docs.columns)

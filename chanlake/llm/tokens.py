@@ -12,7 +12,7 @@ from __future__ import annotations
 import os
 import re
 import struct
-from collections.abc import Callable, Hashable, Iterable
+from collections.abc import Callable, Iterable
 from functools import cache
 
 from pyspark.sql import DataFrame
@@ -23,7 +23,10 @@ from chanlake.llm.texts import add_columns
 # White space as the tokenizers see it (Unicode's White_Space property).
 _SPACE = "\t-\r \u0085\u00a0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _PIECES = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
-CACHED_PIECES = 500_000
+# Punctuation after a letter always starts a pre-token of its own (an apostrophe may not).
+_ENDING = re.compile(r"(.*[A-Za-z])([.,;:!?*%$&#)\"]+)", re.DOTALL)
+Value = int | bytes
+CACHED_PIECES = 1_000_000
 TEXTS_AT_ONCE = 256
 
 
@@ -41,27 +44,44 @@ def load_tokenizer(path: str) -> Tokenizer:
 
 
 class PieceCache:
-    """What the tokenizer gives for pieces of text that it never joins, each encoded once while it is kept."""
+    """What the tokenizer gives for pieces of text that it never joins, each encoded once while it is kept.
 
-    def __init__(self, tokenizer: Tokenizer, value: Callable[[list[int]], Hashable]):
-        self.tokenizer, self.value = tokenizer, value
-        self.known: dict[bytes | str, Hashable] = {}
+    ``value`` turns the ids of a piece into something that can be added up.
+    With ``fold``, the tokenizer ignores case.
+    """
+
+    def __init__(self, tokenizer: Tokenizer, value: Callable[[list[int]], Value], fold: bool = False):
+        self.tokenizer, self.value, self.fold = tokenizer, value, fold
+        self.known: dict[bytes | str, Value] = {}
+        self.parts: dict[str, Value] = {}
 
-    def learn(self, texts: Iterable[list]) -> Callable[[bytes | str], Hashable]:
+    def learn(self, texts: Iterable[list]) -> Callable[[bytes | str], Value]:
         """Encode the pieces of some texts that are not known yet; returns the lookup."""
         if len(self.known) > CACHED_PIECES:
-            self.known = {}
+            self.known, self.parts = {}, {}
         new = list(set().union(*texts).difference(self.known))
-        strings = [piece if isinstance(piece, str) else piece.decode() for piece in new]
-        encoded = self.tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-        self.known.update(zip(new, (self.value(item.ids) for item in encoded)))
+        split = [self._split(piece if isinstance(piece, str) else piece.decode()) for piece in new]
+        missing = list({part for parts in split for part in parts}.difference(self.parts))
+        encoded = self.tokenizer.encode_batch_fast(missing, add_special_tokens=False)
+        self.parts.update(zip(missing, (self.value(item.ids) for item in encoded)))
+        values = self.parts
+        self.known.update((piece, values[parts[0]] if len(parts) == 1 else values[parts[0]] + values[parts[1]])
+                          for piece, parts in zip(new, split))
         return self.known.__getitem__
 
+    def _split(self, piece: str) -> tuple[str, ...]:
+        """A piece without the punctuation that ends it, and that; one holding a special token stays whole."""
+        if "<|" in piece:
+            return (piece,)
+        found = _ENDING.fullmatch(piece)
+        parts = found.groups() if found else (piece,)
+        return tuple(part.lower() if part.isascii() else part for part in parts) if self.fold else parts
+
 
 @cache
-def piece_cache(path: str, value: Callable[[list[int]], Hashable]) -> PieceCache:
+def piece_cache(path: str, value: Callable[[list[int]], Value], fold: bool = False) -> PieceCache:
     """The cache for one tokenizer file, kept by a worker process from task to task."""
-    return PieceCache(load_tokenizer(path), value)
+    return PieceCache(load_tokenizer(path), value, fold)
 
 
 def packed_ids(ids: list[int]) -> bytes:
