@@ -25,10 +25,13 @@ def _col(c) -> Column:
 def parse_object(text) -> Column:
     """The document as a variant when it is a JSON object, else null.
 
-    Text that parses and whose first non-blank character is '{' is an object.
+    The text must be one object and nothing else: it is parsed as the only
+    element of an array, so anything that follows the object makes it invalid.
     """
     t = _col(text)
-    return F.when(t.rlike(r"^[ \t\n\r]*[{]"), F.try_parse_json(t))
+    only = F.try_parse_json(F.concat(F.lit("["), t, F.lit("]")))
+    return F.when(t.rlike(r"^[ \t\n\r]*[{]") & F.try_variant_get(only, "$[1]", "variant").isNull(),
+                  F.try_variant_get(only, "$[0]", "variant"))
 
 
 def field(doc, key: str) -> Column:

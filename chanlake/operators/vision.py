@@ -113,6 +113,26 @@ def standin_summary(images: DataFrame, threshold: float = DEFAULT_THRESHOLD) ->
                          F.when(F.col("readable"), kept).otherwise(F.array()).alias("boxes"))
 
 
+def summarise_files(images: DataFrame, image_files: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """``standin_summary`` of the ``images`` (message_id, image_path) whose file is in the lake.
+
+    Files are summarised where they are read; only the summaries are joined
+    with the images, so no photo bytes are shuffled.
+    """
+    files = standin_summary(image_files.select(F.lit(None).cast("bigint").alias("message_id"),
+                                               F.col("path").alias("image_path"), "content"), threshold)
+    files = files.select(F.col("image_path").alias("_lake_path"), "readable", "boxes")
+    wanted = images.select("message_id", "image_path", lake_path("image_path").alias("_lake_path"))
+    return wanted.join(files, "_lake_path").select("message_id", "image_path", "readable", "boxes")
+
+
+def summary_of(results: DataFrame) -> DataFrame:
+    """The output of ``detect_with_status`` as one row per image, like ``standin_summary``."""
+    box = F.when(F.col("status") == "detected", F.struct("class_id", "confidence_score"))
+    return results.groupBy("message_id", "image_path").agg(
+        (~F.bool_or(F.col("status") == "failed")).alias("readable"), F.collect_list(box).alias("boxes"))
+
+
 def boxes_of(summary: DataFrame, classes: DataFrame) -> DataFrame:
     """One row per kept box of a summary, with its class name."""
     rows = summary.select("message_id", "image_path", F.explode("boxes").alias("_b")).select(

@@ -6,8 +6,8 @@ marts are rebuilt as new snapshots.  Each load materialises its inputs once
 with ``checkpoint()`` (a reliable checkpoint in the shared checkpoint
 folder), so its audit, quarantine and appended rows all describe the same
 computation, and a lost executor recomputes from the checkpoint, not from
-the lake.  A load writes its partition once: rerunning a committed load
-appends nothing.
+the lake.  What is new is decided by key against the committed rows, never
+by load id: rerunning a load appends only what the table still lacks.
 
 The ``(spark, folder)`` jobs at the end open a new warehouse under the
 session's checkpoint root, initialised from the input tables in
@@ -17,7 +17,7 @@ session's checkpoint root, initialised from the input tables in
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +33,7 @@ RAW_TABLES = {"raw_messages": schemas.RAW_MESSAGES, "raw_images": schemas.RAW_IM
               "detections": schemas.DETECTIONS}
 SEED_FROM = {"raw_messages": "stored_messages", "raw_images": "stored_images",
              "detections": "detection_log"}
+CALENDAR = (marts.CALENDAR_START, marts.CALENDAR_END)
 MART_TABLES = ("dim_channels", "dim_dates", "fct_messages", "fct_image_detections")
 
 
@@ -51,19 +52,20 @@ class Warehouse:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def read(self, name: str, schema=None, exclude: str | None = None, only: str | None = None) -> DataFrame:
-        schema = schema or RAW_TABLES[name]
-        return storage.read_loads(self.spark, self.path(name), schema, exclude=exclude, only=only)
+    def read(self, name: str, schema=None, only: list[str] | None = None) -> DataFrame:
+        return storage.read_loads(self.spark, self.path(name), schema or RAW_TABLES[name], only=only)
 
-    def append(self, name: str, df: DataFrame, load_id: str) -> bool:
-        return storage.append_load(df, self.path(name), load_id)
+    def append(self, name: str, df: DataFrame, load_id: str, schema=None) -> DataFrame:
+        """Append ``df`` (materialised) and return exactly the rows written."""
+        attempt = storage.append_load(df, self.path(name), load_id)
+        return self.read(name, schema or df.schema, only=[attempt] if attempt else [])
 
     def seed(self, folder: str, tables=tuple(SEED_FROM)) -> "Warehouse":
         """Initialise raw tables (all by default) from the stored tables of ``folder`` (once)."""
         for table in tables:
-            source = SEED_FROM[table]
-            storage.append_load(read_table(self.spark, folder, source), self.path(table), "seed",
-                                skip_empty=False)
+            if not storage.committed(self.spark, self.path(table)):
+                storage.append_load(read_table(self.spark, folder, SEED_FROM[table]), self.path(table), "seed",
+                                    skip_empty=False)
         return self
 
     def mart(self, name: str) -> DataFrame:
@@ -92,49 +94,49 @@ def load_messages(wh: Warehouse, listing: DataFrame, run_ts: datetime = DEFAULT_
                   load_id: str | None = None, key=ingest.MESSAGE_KEY, order=("path",)) -> LoadResult:
     """Insert-if-absent of lake documents into ``raw_messages``, with quarantine and audit."""
     load_id = load_id or load_id_for(run_ts)
-    target = wh.read("raw_messages", exclude=load_id)
+    target = wh.read("raw_messages")
     classified = _checkpointed(ingest.classify_documents(listing, run_ts))
     new_docs = _checkpointed(ingest.new_message_documents(classified, target, key, order))
     audit = _checkpointed(ingest.load_audit_messages(listing, classified, new_docs))
     rejected = ingest.quarantine(classified)
     wh.append("message_load_audit", audit, load_id)
-    wh.append("quarantine", rejected, load_id)
-    wh.append("raw_messages", new_docs.select(*schemas.columns(schemas.RAW_MESSAGES)), load_id)
-    return LoadResult(wh.read("raw_messages", only=load_id), audit,
-                      wh.read("quarantine", schemas.QUARANTINE, only=load_id))
+    quarantined = wh.append("quarantine", rejected, load_id, schemas.QUARANTINE)
+    appended = wh.append("raw_messages", new_docs.select(*schemas.columns(schemas.RAW_MESSAGES)), load_id)
+    return LoadResult(appended, audit, quarantined)
 
 
 def load_images(wh: Warehouse, listing: DataFrame, load_id: str) -> LoadResult:
     """Register new image files (with a raw parent message) in ``raw_images``, with audit."""
-    target = wh.read("raw_images", exclude=load_id)
+    target = wh.read("raw_images")
     raw = wh.read("raw_messages")
     parsed = _checkpointed(ingest.parse_image_paths(ingest.scan_image_lake(listing, keep_path=True)))
     new = _checkpointed(ingest.new_images(parsed, raw, target))
     audit = _checkpointed(ingest.load_audit_images(listing, parsed, raw, target))
     wh.append("image_load_audit", audit, load_id)
-    wh.append("raw_images", new, load_id)
-    return LoadResult(wh.read("raw_images", only=load_id), audit)
+    return LoadResult(wh.append("raw_images", new, load_id), audit)
 
 
 def detect_pending(wh: Warehouse, image_files: DataFrame, classes: DataFrame,
                    run_ts: datetime = DEFAULT_RUN_TS, threshold: float = vision.DEFAULT_THRESHOLD,
-                   load_id: str | None = None) -> LoadResult:
-    """Run the stand-in detector over pending images and append new detections.
+                   load_id: str | None = None,
+                   detector: vision.DetectorFactory | None = None) -> LoadResult:
+    """Run a detector (the stand-in by default) over pending images and append new detections.
 
     Each pending image gets a status in ``detection_audit``; images without
     boxes, unreadable ones and missing files write nothing to the log and
     stay pending.  An empty batch appends nothing.
     """
     load_id = load_id or load_id_for(run_ts)
-    dets = wh.read("detections", exclude=load_id)
+    dets = wh.read("detections")
     pending = _checkpointed(vision.pending_images(wh.read("raw_images"), dets))
     # One pass over the photo bytes; the batch and the audit both read the summary.
-    summary = _checkpointed(vision.standin_summary(vision.attach_image_bytes(pending, image_files), threshold))
+    summary = _checkpointed(
+        vision.summarise_files(pending, image_files, threshold) if detector is None else
+        vision.summary_of(vision.detect_with_status(vision.attach_image_bytes(pending, image_files), detector, threshold)))
     batch = _checkpointed(vision.detection_batch(vision.boxes_of(summary, classes), dets, run_ts))
     audit = _checkpointed(vision.audit_from_summary(pending, summary))
     wh.append("detection_audit", audit, load_id)
-    wh.append("detections", batch, load_id)
-    return LoadResult(wh.read("detections", only=load_id), audit)
+    return LoadResult(wh.append("detections", batch, load_id), audit)
 
 
 # ---------------------------------------------------------------- marts
@@ -151,12 +153,11 @@ def publish_marts(wh: Warehouse, built: marts.Marts, snapshot_id: str,
     spark = wh.spark
     out = {}
     for name in ("dim_channels", "dim_dates", "fct_messages"):
-        storage.write_snapshot(getattr(built, name), wh.path(name), snapshot_id)
-        out[name] = wh.mart(name)
+        out[name] = spark.read.parquet(storage.write_snapshot(getattr(built, name), wh.path(name), snapshot_id))
     detections = wh.read("detections")
     fct_det = marts.fct_image_detections(detections, out["fct_messages"], run_ts)
-    storage.write_snapshot(fct_det, wh.path("fct_image_detections"), snapshot_id)
-    out["fct_image_detections"] = wh.mart("fct_image_detections")
+    out["fct_image_detections"] = spark.read.parquet(
+        storage.write_snapshot(fct_det, wh.path("fct_image_detections"), snapshot_id))
     built.stg_messages.createOrReplaceTempView("stg_messages")
     built.stg_images.createOrReplaceTempView("stg_images")
     for name in MART_TABLES:
@@ -167,9 +168,12 @@ def publish_marts(wh: Warehouse, built: marts.Marts, snapshot_id: str,
 
 
 def build_all(wh: Warehouse, run_ts: datetime = DEFAULT_RUN_TS, views: str = staging.STRICT,
-              snapshot_id: str | None = None) -> dict[str, DataFrame]:
+              snapshot_id: str | None = None, calendar: tuple[date, date] = CALENDAR) -> dict[str, DataFrame]:
     """Rebuild staging and marts from the warehouse's raw tables.
 
+    ``calendar`` is the first and last day of the date dimension; posts outside
+    it have no date key.
+
     Staging is checkpointed once, so the JSON documents are parsed once per
     build; the dimension, the fact and the counts all read the checkpoint.
     A malformed view count under strict staging fails here, before any mart
@@ -177,8 +181,8 @@ def build_all(wh: Warehouse, run_ts: datetime = DEFAULT_RUN_TS, views: str = sta
     """
     stg = _checkpointed(staging.stg_messages(wh.read("raw_messages"), views=views))
     imgs = staging.stg_images(wh.read("raw_images"))
-    fct = marts.fct_messages(stg, imgs, run_ts)
-    built = marts.Marts(stg, imgs, marts.dim_channels(stg), marts.dim_dates(wh.spark), fct,
+    fct = marts.fct_messages(stg, imgs, run_ts, *calendar)
+    built = marts.Marts(stg, imgs, marts.dim_channels(stg), marts.dim_dates(wh.spark, *calendar), fct,
                         marts.fct_image_detections(wh.read("detections"), fct, run_ts))
     return publish_marts(wh, built, snapshot_id or new_run_id("marts"), run_ts)
 
@@ -213,15 +217,13 @@ def ingest_raw_images(spark: SparkSession, folder: str, run_ts: datetime = DEFAU
 def load_detection_batch(spark: SparkSession, folder: str, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
     """Stand-in detections of every stored image with a file, appended insert-if-absent."""
     wh = open_warehouse(spark, folder, "detection-batch", ("raw_images", "detections"))
-    load_id = load_id_for(run_ts)
-    dets = wh.read("detections", exclude=load_id)
+    dets = wh.read("detections")
     images = wh.read("raw_images").where(F.col("image_path").isNotNull()).select(
         "message_id", "image_path").distinct()
-    with_bytes = vision.attach_image_bytes(images, read_table(spark, folder, "image_files"))
-    boxes = vision.standin_boxes(with_bytes, read_table(spark, folder, "detector_classes"))
+    summary = vision.summarise_files(images, read_table(spark, folder, "image_files"))
+    boxes = vision.boxes_of(summary, read_table(spark, folder, "detector_classes"))
     batch = _checkpointed(vision.detection_batch(boxes, dets, run_ts))
-    wh.append("detections", batch, load_id)
-    return wh.read("detections", only=load_id)
+    return wh.append("detections", batch, load_id_for(run_ts))
 
 
 def detect_pending_images(spark: SparkSession, folder: str, run_ts: datetime = DEFAULT_RUN_TS,
@@ -248,13 +250,14 @@ def daily_refresh(spark: SparkSession, folder: str, run_ts: datetime = DEFAULT_R
 
 
 def refresh(wh: Warehouse, message_files: DataFrame, image_files: DataFrame, classes: DataFrame,
-            run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
-    """One idempotent daily pass over a warehouse; reruns with the same run_ts append nothing."""
+            run_ts: datetime = DEFAULT_RUN_TS, detector: vision.DetectorFactory | None = None,
+            calendar: tuple[date, date] = CALENDAR) -> DataFrame:
+    """One daily pass over a warehouse; running it again appends only what has arrived since."""
     load_id = load_id_for(run_ts)
     load_messages(wh, message_files, run_ts, load_id)
     load_images(wh, image_files, load_id)
-    detect_pending(wh, image_files, classes, run_ts, load_id=load_id)
-    out = build_all(wh, run_ts, views=staging.LENIENT, snapshot_id=f"{load_id}-{new_run_id('marts')}")
+    detect_pending(wh, image_files, classes, run_ts, load_id=load_id, detector=detector)
+    out = build_all(wh, run_ts, views=staging.LENIENT, snapshot_id=load_id, calendar=calendar)
     sizes = {"raw_messages": wh.read("raw_messages"), "raw_images": wh.read("raw_images"),
              "detection_log": wh.read("detections")}
     sizes.update({n: out[n] for n in ("stg_messages", "stg_images", *MART_TABLES)})
@@ -268,42 +271,28 @@ BACKFILL_PREFIX = "backfill-"
 
 def backfill(wh: Warehouse, listing: DataFrame, run_ts: datetime = DEFAULT_RUN_TS,
              loads: int = 8, max_loads: int | None = None) -> DataFrame:
-    """Backfill ``raw_messages`` one first-level folder at a time, oldest first.
-
-    Folders are taken in ascending binary order; each is an incremental load
-    into the table as the loads before it left it, and its rows are written
-    as its own ``load_id=backfill-<folder>`` partition.  Consecutive folders
-    are grouped into ``loads`` Spark jobs (their partitions commit
-    together), which keeps the chain short on a lake with thousands of
-    days.  The listing is classified once and checkpointed.  Completed
-    folders are recorded in ``backfill_progress``; a new call resumes with
-    the first folder not recorded.  ``max_loads`` stops after that many
-    jobs.  Returns every row appended by the backfill so far.
+    """Backfill ``raw_messages`` one first-level folder after another, oldest first.
+
+    Folders are taken in ascending binary order and grouped into ``loads``
+    consecutive loads, each incremental to the table as the loads before it
+    left it; within a load the earlier folder wins an id.  The listing is
+    classified once and checkpointed.  Every call looks at every folder and
+    adds what the table lacks, so a backfill that was stopped anywhere resumes
+    exactly, and files that arrived late in a finished folder are loaded.
+    ``max_loads`` stops after that many loads.  Returns every row appended by
+    backfills so far.
     """
     spark = wh.spark
     classified = _checkpointed(ingest.classify_documents(listing, run_ts))
     folders = sorted(r[0] for r in classified.select("lake_date").distinct().collect())
-    progress_path = wh.path("backfill_progress")
-    progress_schema = schemas._struct("folder STRING")
-    done = {r[0] for r in storage.read_loads(spark, progress_path, progress_schema).collect()}
-    todo = [f for f in folders if f not in done]
-    size = max(1, -(-len(todo) // max(1, loads)))
-    chunks = [todo[i:i + size] for i in range(0, len(todo), size)]
-    for n, chunk in enumerate(chunks):
-        if max_loads is not None and n >= max_loads:
-            break
-        load_ids = [BACKFILL_PREFIX + f for f in chunk]
-        target = (storage.read_loads(spark, wh.path("raw_messages"), schemas.RAW_MESSAGES, with_load_id=True)
-                  .where(~F.col("load_id").isin(load_ids)))
-        part = classified.where(F.col("lake_date").isin(chunk))
-        new = ingest.new_message_documents(part, target, order=("lake_date", "path"))
-        rows = new.select(*schemas.columns(schemas.RAW_MESSAGES),
-                          F.concat(F.lit(BACKFILL_PREFIX), "lake_date").alias("load_id"))
-        rows.write.mode("append").partitionBy("load_id").parquet(wh.path("raw_messages"))
-        marker = spark.createDataFrame([(f,) for f in chunk], "folder STRING")
-        storage.append_load(marker, progress_path, f"{chunk[0]}-{len(chunk):06d}", skip_empty=False)
-    appended = storage.read_loads(spark, wh.path("raw_messages"), schemas.RAW_MESSAGES, with_load_id=True)
-    return appended.where(F.col("load_id").startswith(BACKFILL_PREFIX)).drop("load_id")
+    size = max(1, -(-len(folders) // max(1, loads)))
+    for start in range(0, len(folders), size)[:max_loads]:
+        chunk = folders[start:start + size]
+        part = classified.where(F.col("lake_date").between(chunk[0], chunk[-1]))
+        new = _checkpointed(ingest.new_message_documents(part, wh.read("raw_messages"), order=("lake_date", "path")))
+        wh.append("raw_messages", new.select(*schemas.columns(schemas.RAW_MESSAGES)), f"{BACKFILL_PREFIX}{start:06d}")
+    attempts = [load for load in storage.committed(spark, wh.path("raw_messages")) if load.startswith(BACKFILL_PREFIX)]
+    return wh.read("raw_messages", only=attempts)
 
 
 def backfill_by_day(spark: SparkSession, folder: str, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
@@ -353,7 +342,7 @@ def merge_fct_messages(wh: Warehouse, new_messages: DataFrame, new_images: DataF
     raw_imgs = wh.read("raw_images").join(touched, "message_id", "left_semi")
     stg = staging.stg_messages(raw_msgs, views=views)
     recomputed = marts.fct_messages(stg, staging.stg_images(raw_imgs), run_ts)
-    versions = storage.read_loads(spark, path, schemas.FCT_MESSAGES, exclude=load_id, with_load_id=True)
+    versions = storage.read_loads(spark, path, schemas.FCT_MESSAGES, with_load_id=True)
     stored = current_facts(versions).join(touched, "message_id", "left_semi")
     changed = _checkpointed(changed_facts(recomputed, stored, run_ts))
     storage.append_load(changed, path, load_id)

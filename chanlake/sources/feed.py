@@ -169,7 +169,7 @@ def read_image_lake(spark, root: str) -> DataFrame:
     df = (spark.read.schema("path STRING, content BINARY, landing STRING, date_folder STRING, channel STRING")
           .option("basePath", root).parquet(root)
           .select("*", F.col("_metadata.file_modification_time").alias("modified")))
-    current = storage.newest_landing(df, ("date_folder", "channel"))
+    current = storage.newest_landing(df, root, ("date_folder", "channel"))
     return current.select("path", "modified", "content")
 
 

@@ -100,5 +100,5 @@ def read_converted(spark: SparkSession, root: str) -> DataFrame:
                             "channel STRING")
           .option("basePath", root).json(root)
           .select("*", F.col("_metadata.file_modification_time").alias("modified")))
-    current = storage.newest_landing(df, ("lake_date", "channel"))
+    current = storage.newest_landing(df, root, ("lake_date", "channel"))
     return current.select(F.col("source_path").alias("path"), "modified", F.col("document").alias("content"))

@@ -1,15 +1,19 @@
 """Table folders on the cluster file system.
 
-Append-only tables are Parquet folders partitioned by ``load_id``: each load
-writes its own partition exactly once, so a replayed load (a restarted job
-or a re-delivered micro-batch) finds its partition committed and adds
-nothing.  Fully rebuilt tables are written as a new ``snapshot=<id>`` folder
-per build and read back from the newest snapshot, so a rebuild never
-deletes the table it replaces while readers use it.
+Append-only tables are Parquet folders with one ``load_id=<load>.<attempt>``
+folder per write; readers take committed folders only, so an attempt that was
+cut short is never seen and never in the way.  What a load adds is decided by
+key against the committed rows, so a repeated or replayed load adds what is
+missing and nothing else.  Fully rebuilt tables are written as numbered
+``snapshot=`` folders and read back from the highest committed number, so a
+rebuild never deletes the table it replaces while readers use it.
 """
 
 from __future__ import annotations
 
+import re
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -38,95 +42,81 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
                   if s.isDirectory() and not s.getPath().getName().startswith(("_", ".")))
 
 
-def load_path(table: str, load_id: str) -> str:
-    return f"{table}/{LOAD_COLUMN}={load_id}"
-
-
-def is_committed(spark: SparkSession, table: str, load_id: str) -> bool:
-    return exists(spark, f"{load_path(table, load_id)}/_SUCCESS")
+def committed(spark: SparkSession, table: str, column: str = LOAD_COLUMN) -> list[str]:
+    """Values of the partition folders ``column=<value>`` of a table whose write was committed."""
+    fs, pattern = _fs(spark, f"{table}/{column}=*/_SUCCESS")
+    return sorted(found.getPath().getParent().getName().partition("=")[2] for found in fs.globStatus(pattern) or [])
 
 
-def visible_files(spark: SparkSession, path: str) -> list[str]:
-    """Names of the data files directly in ``path`` (not starting with '_' or '.')."""
-    fs, p = _fs(spark, path)
-    if not fs.exists(p):
-        return []
-    return [s.getPath().getName() for s in fs.listStatus(p)
-            if s.isFile() and not s.getPath().getName().startswith(("_", "."))]
-
-
-def write_once(df: DataFrame, path: str, skip_empty: bool = False, fmt: str = "parquet",
-               partition_by: tuple[str, ...] = ()) -> bool:
+def write_once(df: DataFrame, path: str, skip_empty: bool = False,
+               partition_by: tuple[str, ...] = (), fmt: str = "parquet") -> bool:
     """Write ``df`` to ``path`` unless a committed write is already there.
 
-    Nothing is ever deleted: a folder holding only an unfinished attempt's
-    hidden work files is appended to; one holding data files without a
-    commit marker (a commit cut short) is an error for the operator to
-    resolve.  Returns whether anything was written.
+    Nothing is ever deleted: when an earlier attempt left data files without a
+    commit marker, the new attempt goes to a folder beside it whose name sorts
+    right after.  Returns whether anything was written.
     """
     spark = df.sparkSession
-    if exists(spark, f"{path}/_SUCCESS"):
+    parent, _, name = path.rpartition("/")
+    attempts = [found for found in child_names(spark, parent) if found == name or found.startswith(f"{name}.")]
+    if any(exists(spark, f"{parent}/{found}/_SUCCESS") for found in attempts):
         return False
-    if visible_files(spark, path):
-        raise RuntimeError(f"{path} holds data files without a commit marker; resolve before rerunning")
     if skip_empty and df.isEmpty():
         return False
-    writer = df.write.mode("append").format(fmt)
+    writer = df.write.mode("errorifexists").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.save(path)
+    writer.save(f"{path}.{len(attempts):04d}" if attempts else path)
     return True
 
 
-def append_load(df: DataFrame, table: str, load_id: str, skip_empty: bool = True) -> bool:
-    """Write ``df`` as load ``load_id`` of an append-only table, once.
+def append_load(df: DataFrame, table: str, load_id: str, skip_empty: bool = True) -> str | None:
+    """Add ``df`` to an append-only table as a new attempt of ``load_id``.
 
-    Returns False when the load was already committed (nothing is written)
-    or when ``skip_empty`` and the batch has no rows.  ``df`` should be
-    materialised (checkpointed or freshly read): it may be evaluated twice.
+    Returns the id of the attempt, or None when ``skip_empty`` and there are no
+    rows.  ``df`` should be materialised (checkpointed or freshly read): it may
+    be evaluated twice.
     """
-    return write_once(df, load_path(table, load_id), skip_empty)
+    if skip_empty and df.isEmpty():
+        return None
+    attempt = f"{load_id}.{uuid.uuid4().hex[:12]}"
+    df.write.mode("errorifexists").parquet(f"{table}/{LOAD_COLUMN}={attempt}")
+    return attempt
 
 
-def read_loads(spark: SparkSession, table: str, schema: StructType,
-               exclude: str | None = None, only: str | None = None,
+def read_loads(spark: SparkSession, table: str, schema: StructType, only: list[str] | None = None,
                with_load_id: bool = False) -> DataFrame:
-    """Rows of an append-only table with its declared columns.
+    """Committed rows of an append-only table with its declared columns.
 
-    ``exclude`` leaves one load out (a replayed load recomputing itself);
-    ``only`` keeps one load.  A table with no loads yet reads as empty.
+    ``only`` keeps the attempts it lists.  A table without any reads as empty.
     """
     full = StructType(list(schema.fields) + [StructField(LOAD_COLUMN, StringType())])
-    if not exists(spark, table):
-        df = spark.createDataFrame([], full)
-    else:
-        df = spark.read.schema(full).parquet(table)
-    if exclude is not None:
-        df = df.where(F.col(LOAD_COLUMN) != exclude)
-    if only is not None:
-        df = df.where(F.col(LOAD_COLUMN) == only)
-    cols = [f.name for f in schema.fields] + ([LOAD_COLUMN] if with_load_id else [])
-    return df.select(*cols)
+    loads = committed(spark, table) if only is None else only
+    df = (spark.read.schema(full).option("basePath", table).parquet(*(f"{table}/{LOAD_COLUMN}={load}" for load in loads))
+          if loads else spark.createDataFrame([], full))
+    return df.select(*(f.name for f in schema.fields), *([LOAD_COLUMN] if with_load_id else []))
 
 
 LANDING_COLUMN = "landing"
 
 
-def newest_landing(df: DataFrame, partition: tuple[str, ...]) -> DataFrame:
-    """Rows of the newest landing holding each partition of a versioned lake.
+def newest_landing(df: DataFrame, root: str, partition: tuple[str, ...]) -> DataFrame:
+    """Rows of the newest committed landing holding each partition of a versioned lake.
 
     A lake written as ``landing=<id>/<partition columns>/...`` keeps every
     landing; a partition landed again is replaced for readers by the newer
     landing, and nothing is deleted.  Landing ids sort in time order.
     """
-    from chanlake.operators.joins import broadcast_if_small
+    df = df.where(F.col(LANDING_COLUMN).isin(committed(df.sparkSession, root, LANDING_COLUMN)))
     latest = df.groupBy(*partition).agg(F.max(LANDING_COLUMN).alias(LANDING_COLUMN))
-    return df.join(broadcast_if_small(latest), [*partition, LANDING_COLUMN], "left_semi")
+    return df.join(latest, [*partition, LANDING_COLUMN], "left_semi")
 
 
-def write_snapshot(df: DataFrame, table: str, snapshot_id: str) -> str:
-    """Write a full new version of a rebuilt table; returns its folder."""
-    path = f"{table}/{SNAPSHOT_PREFIX}{snapshot_id}"
+def write_snapshot(df: DataFrame, table: str, label: str) -> str:
+    """Write a full new version of a rebuilt table, numbered after all others; returns its folder."""
+    numbers = [int(found.group(1)) for name in child_names(df.sparkSession, table)
+               if (found := re.match(rf"{SNAPSHOT_PREFIX}(\d+)", name))]
+    path = f"{table}/{SNAPSHOT_PREFIX}{max(numbers, default=-1) + 1:010d}-{label}"
     df.write.mode("errorifexists").parquet(path)
     return path
 

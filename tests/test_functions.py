@@ -102,3 +102,13 @@ def test_non_objects_are_not_documents(spark):
     df = spark.createDataFrame([("[1]",), ("null",), ("",), ("{bad",), ('"s"',), ('{"a": 1, "a": 2}',)], "d STRING")
     got = [r.o is not None for r in df.select(parse_object(F.col("d")).alias("o")).collect()]
     assert got == [False, False, False, False, False, True]
+
+
+def test_only_one_whole_object_is_a_document(spark):
+    from chanlake.functions.json import parse_object
+
+    # Made-up texts; only the first two are one JSON object.
+    texts = ['{"id": 1}', ' \n{"id": {"a": [1]}} ', '{"id": 1} trailing', '{"id": 2}{"id": 3}', '{"id": 2},{"id": 3}',
+             '{"id": 2},', '[{"id": 2}]', "null", "", None]
+    rows = spark.createDataFrame(list(enumerate(texts)), "n int, t string")
+    assert [row.n for row in rows.where(parse_object("t").isNotNull()).orderBy("n").collect()] == [0, 1]

@@ -3,7 +3,7 @@
 import tempfile
 
 from chanlake import DEFAULT_RUN_TS
-from chanlake.plans.loads import Warehouse, backfill, load_images, load_messages, refresh
+from chanlake.plans.loads import Warehouse, backfill, build_all, load_images, load_messages, refresh
 from chanlake.sources.tables import read_table
 
 
@@ -17,7 +17,7 @@ def test_rerun_of_a_load_appends_nothing(spark, sf0001):
     first = load_messages(wh, files, DEFAULT_RUN_TS, "first").appended.count()
     assert first > 0
     assert load_messages(wh, files, DEFAULT_RUN_TS, "second").appended.count() == 0
-    assert load_messages(wh, files, DEFAULT_RUN_TS, "first").appended.count() == first
+    assert load_messages(wh, files, DEFAULT_RUN_TS, "first").appended.count() == 0
     images = load_images(wh, read_table(spark, sf0001, "image_files"), "first").appended.count()
     assert load_images(wh, read_table(spark, sf0001, "image_files"), "second").appended.count() == 0
     assert images > 0
@@ -75,3 +75,77 @@ def test_incremental_fact_equals_full_rebuild(spark, sf0001):
     assert changed > 0
     assert current_facts(storage.read_loads(spark, wh.path("fct_messages_versions"), schemas.FCT_MESSAGES,
                                             with_load_id=True)).count() == len(full)
+
+
+# Made-up lake files for the tests below.
+def _files(spark, *numbers, day="2024-01-01"):
+    return spark.createDataFrame(
+        [(f"{day}/shop/{n}.json", DEFAULT_RUN_TS, f'{{"id": {n}, "date": "2024-01-01T00:00:00", "message": "m{n}"}}')
+         for n in numbers], "path string, modified timestamp, content string")
+
+
+def _ids(df):
+    return sorted(row.message_id for row in df.collect())
+
+
+def test_a_repeated_load_adds_exactly_the_new_file(spark):
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="chanlake-again-"))
+    assert _ids(load_messages(wh, _files(spark, 1, 2)).appended) == [1, 2]
+    again = load_messages(wh, _files(spark, 1, 2, 3))
+    assert _ids(again.appended) == [3]
+    assert {row.status: row.files for row in again.audit.collect()}["inserted"] == 1
+    assert _ids(wh.read("raw_messages")) == [1, 2, 3]
+
+
+def test_an_unfinished_write_is_neither_read_nor_in_the_way(spark):
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="chanlake-cut-"))
+    lost = _files(spark, 7).selectExpr("7L AS message_id", "'shop' AS channel_username", "modified AS message_timestamp",
+                                       "content AS raw_json")
+    folder = f"{wh.path('raw_messages')}/load_id=run.cut"
+    lost.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(folder)
+    assert _ids(load_messages(wh, _files(spark, 7, 8)).appended) == [7, 8]
+    assert _ids(wh.read("raw_messages")) == [7, 8]
+
+
+def test_backfill_loads_late_files_of_finished_folders(spark):
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="chanlake-late-"))
+    early, later = _files(spark, 1, 2), _files(spark, 5, day="2024-01-02")
+    assert _ids(backfill(wh, early.union(later))) == [1, 2, 5]
+    assert _ids(backfill(wh, _files(spark, 1, 2, 3).union(later))) == [1, 2, 3, 5]
+
+
+def test_builds_read_back_what_they_wrote(spark):
+    from datetime import timedelta
+
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="chanlake-marts-"))
+    load_messages(wh, _files(spark, 1, 2))
+    assert build_all(wh, DEFAULT_RUN_TS, snapshot_id="run-z")["fct_messages"].count() == 2
+    load_messages(wh, _files(spark, 3))
+    assert build_all(wh, DEFAULT_RUN_TS - timedelta(days=9), snapshot_id="a")["fct_messages"].count() == 3
+    assert wh.mart("fct_messages").count() == 3
+
+
+class OneBox:
+    """A made-up detector that sees class 3 in every photo."""
+
+    def __init__(self, conf):
+        self.conf = conf
+
+    def detect(self, contents):
+        return [[(3, 0.75)] for _ in contents]
+
+
+def test_a_callers_detector_and_calendar_reach_the_tables(spark):
+    from datetime import date
+
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="chanlake-detector-"))
+    photos = spark.createDataFrame([("2024-01-01/shop/message_1_9.jpg", DEFAULT_RUN_TS, bytearray(b"photo"))],
+                                   "path string, modified timestamp, content binary")
+    classes = spark.createDataFrame([(3, "bottle")], "class_id int, class_name string")
+    refresh(wh, _files(spark, 1), photos, classes, detector=OneBox, calendar=(date(2024, 1, 2), date(2024, 1, 3)))
+    found = wh.read("detections").first()
+    assert (found.detected_object_class, found.confidence_score) == ("bottle", 0.75)
+    assert wh.mart("fct_messages").first().date_fk is None and wh.mart("dim_dates").count() == 2
+    refresh(wh, _files(spark, 1), photos, classes, detector=OneBox, calendar=(date(2024, 1, 1), date(2024, 1, 3)))
+    assert wh.mart("fct_messages").first().date_fk == date(2024, 1, 1)
+    assert wh.read("detections").count() == 1
