@@ -34,6 +34,11 @@ def parse_object(text) -> Column:
                   F.try_variant_get(only, "$[0]", "variant"))
 
 
+def compact_json(text) -> Column:
+    """A JSON object's text with sorted keys and no spaces, null when it is not one object."""
+    return F.to_json(parse_object(text))
+
+
 def field(doc, key: str) -> Column:
     """The variant value of a top-level key (null when missing)."""
     return F.try_variant_get(_col(doc), f"$.{key}", "variant")

@@ -13,7 +13,7 @@ STRICT = "strict"
 LENIENT = "lenient"
 
 
-def _views(views, mode: str):
+def view_count(views, mode: str):
     """message_views from the ``views`` value.
 
     strict: a JSON integer or integer string, 0 when missing or null, and
@@ -32,34 +32,38 @@ def _views(views, mode: str):
             .otherwise(bad.cast("int")))
 
 
-def stg_messages(raw_messages: DataFrame, key_aliases: bool = True, views: str = STRICT) -> DataFrame:
-    """Stage raw messages: fields from the stored JSON, derived length and media flags.
-
-    ``key_aliases`` reads ``text`` and ``file_path`` when ``message`` and
-    ``media_path`` are missing or null (the landing job writes those names).
-    A message is kept when its text has a character other than U+0020 or its
-    media type is not null (even empty).  ``views`` is ``"strict"`` or
-    ``"lenient"`` (see ``_views``).
-    """
+def message_fields(raw_messages: DataFrame, carried: tuple[str, ...], key_aliases: bool = True) -> DataFrame:
+    """The ``carried`` columns and the fields of ``raw_json``; ``_views`` is still a JSON value."""
     doc = F.try_parse_json(F.col("raw_json"))
     text = field_text("_doc", "message")
     media_path = field_text("_doc", "media_path")
     if key_aliases:
         text = F.coalesce(text, field_text("_doc", "text"))
         media_path = F.coalesce(media_path, field_text("_doc", "file_path"))
-    fields = raw_messages.select(
-        "message_id", "message_timestamp", "channel_username", doc.alias("_doc")).select(
-        "message_id", "message_timestamp", "channel_username",
+    return raw_messages.select(*carried, doc.alias("_doc")).select(
+        *carried,
         field_text("_doc", "sender_id").alias("sender_id"),
         text.alias("message_text"),
         field("_doc", "views").alias("_views"),
         field_text("_doc", "media_type").alias("attached_media_type"),
         media_path.alias("attached_media_path"))
+
+
+def stg_messages(raw_messages: DataFrame, key_aliases: bool = True, views: str = STRICT) -> DataFrame:
+    """Stage raw messages: fields from the stored JSON, derived length and media flags.
+
+    ``key_aliases`` reads ``text`` and ``file_path`` when ``message`` and
+    ``media_path`` are missing or null (the landing job writes those names).
+    A message is kept when its text has a character other than U+0020 or its
+    media type is not null (even empty).  ``views`` is ``"strict"`` or
+    ``"lenient"`` (see ``view_count``).
+    """
+    fields = message_fields(raw_messages, ("message_id", "message_timestamp", "channel_username"), key_aliases)
     kept = keep_where(fields, F.coalesce(F.col("message_text").rlike("[^ ]"), F.lit(False))
                       | F.col("attached_media_type").isNotNull())
     return kept.select(
         "message_id", "message_timestamp", "channel_username", "sender_id", "message_text",
-        _views(F.col("_views"), views).alias("message_views"),
+        view_count(F.col("_views"), views).alias("message_views"),
         "attached_media_type", "attached_media_path",
         F.length("message_text").cast("int").alias("message_length"),
         F.col("attached_media_type").isNotNull().alias("has_media_attachment"),
