@@ -217,11 +217,10 @@ def parse_image_paths(scanned: DataFrame) -> DataFrame:
     return parsed.withColumn("accepted", F.col("image_date").isNotNull() & F.col("message_id").isNotNull())
 
 
-def images_with_parent(parsed: DataFrame, raw_messages: DataFrame) -> DataFrame:
-    """Accepted images whose message id is a raw message id, whatever its channel."""
+def images_with_parent(parsed: DataFrame, raw_messages: DataFrame, key=MESSAGE_KEY) -> DataFrame:
+    """Accepted images whose ``key`` is that of a raw message; by default its id, whatever the channel."""
     accepted = parsed.where("accepted")
-    ids = raw_messages.select("message_id")
-    return (accepted.join(ids, "message_id", "left_semi")
+    return (accepted.join(raw_messages.select(*key), list(key), "left_semi")
             .select("message_id", "channel_username", "image_path", "image_date"))
 
 
@@ -231,22 +230,22 @@ def orphan_images(parsed: DataFrame, raw_messages: DataFrame) -> DataFrame:
             .select("image_path", "message_id", "image_date"))
 
 
-def new_images(parsed: DataFrame, raw_messages: DataFrame, target: DataFrame) -> DataFrame:
+def new_images(parsed: DataFrame, raw_messages: DataFrame, target: DataFrame, key=MESSAGE_KEY) -> DataFrame:
     """Rows to append to the raw image table: images with a parent, not yet in the target."""
-    with_parent = images_with_parent(parsed, raw_messages)
+    with_parent = images_with_parent(parsed, raw_messages, key)
     return with_parent.join(target.select("image_path"), "image_path", "left_anti").select(
         "message_id", "channel_username", "image_path", "image_date")
 
 
 def load_audit_images(listing: DataFrame, parsed: DataFrame, raw_messages: DataFrame,
-                      target: DataFrame) -> DataFrame:
+                      target: DataFrame, key=MESSAGE_KEY) -> DataFrame:
     """Image file counts per status; each file takes the first status that applies.
 
     ``parsed`` must come from ``scan_image_lake(..., keep_path=True)``.
     """
-    ids = raw_messages.select("message_id").distinct().select("message_id", F.lit(True).alias("_parent"))
+    ids = raw_messages.select(*key).distinct().select(*key, F.lit(True).alias("_parent"))
     paths = target.select("image_path").distinct().select("image_path", F.lit(True).alias("_stored"))
-    labelled = (parsed.join(ids, "message_id", "left").join(paths, "image_path", "left")
+    labelled = (parsed.join(ids, list(key), "left").join(paths, "image_path", "left")
                 .select(F.when(F.col("image_date").isNull(), F.lit("bad_folder"))
                         .when(F.col("message_id").isNull(), F.lit("bad_name"))
                         .when(F.col("_parent").isNull(), F.lit("orphan"))

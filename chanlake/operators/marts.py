@@ -12,6 +12,7 @@ from chanlake import DEFAULT_RUN_TS
 from chanlake.functions.dates import utc_date
 from chanlake.functions.keys import surrogate_key
 from chanlake.functions.sql import with_views
+from chanlake.operators.ingest import MESSAGE_KEY
 from chanlake.operators.staging import STG_IMAGES_SQL, STG_MESSAGES_SQL, STRICT, stg_images, stg_messages
 
 CALENDAR_START = date(2021, 10, 1)
@@ -54,22 +55,22 @@ def dim_dates(spark: SparkSession, start: date = CALENDAR_START, end: date = CAL
         F.date_format("d", "yyyy-MM").alias("year_month"))
 
 
-def image_counts(stg_imgs: DataFrame) -> DataFrame:
-    """Number of staged image paths per message id, across channels."""
-    return stg_imgs.groupBy("message_id").agg(F.count("image_path").alias("num_images_attached"))
+def image_counts(stg_imgs: DataFrame, key=MESSAGE_KEY) -> DataFrame:
+    """Number of staged image paths per ``key``; by default per message id, across channels."""
+    return stg_imgs.groupBy(*key).agg(F.count("image_path").alias("num_images_attached"))
 
 
 def fct_messages(stg: DataFrame, stg_imgs: DataFrame, run_ts: datetime = DEFAULT_RUN_TS,
                  start: date = CALENDAR_START, end: date = CALENDAR_END,
-                 channels: DataFrame | None = None) -> DataFrame:
+                 channels: DataFrame | None = None, key=MESSAGE_KEY) -> DataFrame:
     """One row per staged message with channel and calendar keys and its image count.
 
     When ``channels`` is None the channel dimension is the one built from
     the same staging rows, whose key is the MD5 of every non-null name, so
     the key is computed in place instead of joined; likewise the calendar is
     the contiguous ``start``..``end`` range, so the date key is a range test.
-    Only the image counts need a join: a shuffle on message_id of the fact
-    against the already-aggregated counts.
+    Only the image counts need a join: a shuffle on the message's ``key`` of the
+    fact against the already-aggregated counts.
     """
     day = utc_date(F.col("message_timestamp"))
     facts = stg
@@ -79,8 +80,8 @@ def fct_messages(stg: DataFrame, stg_imgs: DataFrame, run_ts: datetime = DEFAULT
         keys = channels.select(F.col("channel_username").alias("_name"), F.col("channel_sk").alias("_sk"))
         facts = stg.join(keys, stg["channel_username"] == keys["_name"], "left")
         channel_fk = F.col("_sk")
-    counts = image_counts(stg_imgs)
-    joined = facts.join(counts, "message_id", "left")
+    counts = image_counts(stg_imgs, key)
+    joined = facts.join(counts, list(key), "left")
     return joined.select(
         "message_id",
         F.coalesce(channel_fk, F.lit(UNKNOWN_CHANNEL)).alias("channel_fk"),
@@ -113,17 +114,47 @@ def latest_detections(detections: DataFrame) -> DataFrame:
         F.col("_b.detection_timestamp").alias("detection_timestamp"))
 
 
-def fct_image_detections(detections: DataFrame, fct: DataFrame,
-                         run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
-    """Latest detections of messages present in the message fact, with its keys."""
+def with_channel(detections: DataFrame, images: DataFrame) -> DataFrame:
+    """Detections with ``channel_fk``, the channel key of the raw image they were made on."""
+    channel = F.coalesce(F.when(F.col("channel_username").isNotNull(), surrogate_key("channel_username")),
+                         F.lit(UNKNOWN_CHANNEL))
+    return detections.join(images.select("image_path", channel.alias("channel_fk")).distinct(), "image_path")
+
+
+def fct_image_detections(detections: DataFrame, fct: DataFrame, run_ts: datetime = DEFAULT_RUN_TS,
+                         images: DataFrame | None = None) -> DataFrame:
+    """Latest detections of messages present in the message fact, with its keys.
+
+    With ``images`` (the raw images) a detection belongs to the message that has
+    its id and the channel of its image, otherwise to any message with its id.
+    """
     keys = fct.select("message_id", "channel_fk", "date_fk")
     latest = latest_detections(detections)
-    return latest.join(keys, "message_id", "inner").select(
+    on = ["message_id"]
+    if images is not None:
+        latest = with_channel(latest, images)
+        on = ["channel_fk", "message_id"]
+    return latest.join(keys, on, "inner").select(
         "message_id", "channel_fk", "date_fk", "image_path", "detected_object_class",
         "confidence_score", "detection_timestamp",
         F.lit(run_ts).cast("timestamp").alias("dbt_loaded_at"))
 
 
+def calendar_of(stg: DataFrame) -> tuple[date, date]:
+    """The first and last day of staged messages; the default calendar when there are none."""
+    days = stg.select(utc_date(F.col("message_timestamp")).alias("day")).agg(F.min("day"), F.max("day")).first()
+    return tuple(days) if days[0] else (CALENDAR_START, CALENDAR_END)
+
+
+def messages_with_classes(fct: DataFrame, channels: DataFrame, detections: DataFrame, images: DataFrame) -> DataFrame:
+    """Message facts with their channel name and the object classes that any run detected in their images."""
+    key = ["channel_fk", "message_id"]
+    classes = with_channel(detections, images).groupBy(*key).agg(F.array_sort(F.collect_set("detected_object_class")).alias("_classes"))
+    return (fct.join(classes, key, "left").join(channels.withColumnRenamed("channel_sk", "channel_fk"), "channel_fk", "left")
+            .select("channel_username", "message_id", "date_fk", "message_views", "num_images_attached",
+                    F.coalesce("_classes", F.expr("cast(array() as array<string>)")).alias("detected_classes")))
+
+
 def message_star(fct: DataFrame, channels: DataFrame, dates: DataFrame) -> DataFrame:
     """Facts joined to both dimensions (inner), with channel name and calendar attributes.
 

@@ -126,9 +126,9 @@ def summarise_files(images: DataFrame, image_files: DataFrame, threshold: float
     return wanted.join(files, "_lake_path").select("message_id", "image_path", "readable", "boxes")
 
 
-def summary_of(results: DataFrame) -> DataFrame:
+def summary_of(results: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """The output of ``detect_with_status`` as one row per image, like ``standin_summary``."""
-    box = F.when(F.col("status") == "detected", F.struct("class_id", "confidence_score"))
+    box = F.when((F.col("status") == "detected") & (F.col("confidence_score") >= threshold), F.struct("class_id", "confidence_score"))
     return results.groupBy("message_id", "image_path").agg(
         (~F.bool_or(F.col("status") == "failed")).alias("readable"), F.collect_list(box).alias("boxes"))
 

@@ -105,13 +105,13 @@ def load_messages(wh: Warehouse, listing: DataFrame, run_ts: datetime = DEFAULT_
     return LoadResult(appended, audit, quarantined)
 
 
-def load_images(wh: Warehouse, listing: DataFrame, load_id: str) -> LoadResult:
-    """Register new image files (with a raw parent message) in ``raw_images``, with audit."""
+def load_images(wh: Warehouse, listing: DataFrame, load_id: str, key=ingest.MESSAGE_KEY) -> LoadResult:
+    """Register new image files (with a raw parent message by ``key``) in ``raw_images``, with audit."""
     target = wh.read("raw_images")
     raw = wh.read("raw_messages")
     parsed = _checkpointed(ingest.parse_image_paths(ingest.scan_image_lake(listing, keep_path=True)))
-    new = _checkpointed(ingest.new_images(parsed, raw, target))
-    audit = _checkpointed(ingest.load_audit_images(listing, parsed, raw, target))
+    new = _checkpointed(ingest.new_images(parsed, raw, target, key))
+    audit = _checkpointed(ingest.load_audit_images(listing, parsed, raw, target, key))
     wh.append("image_load_audit", audit, load_id)
     return LoadResult(wh.append("raw_images", new, load_id), audit)
 
@@ -132,7 +132,8 @@ def detect_pending(wh: Warehouse, image_files: DataFrame, classes: DataFrame,
     # One pass over the photo bytes; the batch and the audit both read the summary.
     summary = _checkpointed(
         vision.summarise_files(pending, image_files, threshold) if detector is None else
-        vision.summary_of(vision.detect_with_status(vision.attach_image_bytes(pending, image_files), detector, threshold)))
+        vision.summary_of(vision.detect_with_status(vision.attach_image_bytes(pending, image_files), detector, threshold),
+                          threshold))
     batch = _checkpointed(vision.detection_batch(vision.boxes_of(summary, classes), dets, run_ts))
     audit = _checkpointed(vision.audit_from_summary(pending, summary))
     wh.append("detection_audit", audit, load_id)
@@ -141,21 +142,21 @@ def detect_pending(wh: Warehouse, image_files: DataFrame, classes: DataFrame,
 
 # ---------------------------------------------------------------- marts
 
-def publish_marts(wh: Warehouse, built: marts.Marts, snapshot_id: str,
-                  run_ts: datetime = DEFAULT_RUN_TS) -> dict[str, DataFrame]:
+def publish_marts(wh: Warehouse, built: marts.Marts, snapshot_id: str, run_ts: datetime = DEFAULT_RUN_TS,
+                  images: DataFrame | None = None) -> dict[str, DataFrame]:
     """Write the four marts as new snapshots and expose every model by name.
 
     The message fact is written first and read back, so the detection fact
     joins the stored fact instead of recomputing staging.  Staging models
     are registered as temporary views; marts are registered from the
-    written snapshots.
+    written snapshots.  ``images`` is as in ``marts.fct_image_detections``.
     """
     spark = wh.spark
     out = {}
     for name in ("dim_channels", "dim_dates", "fct_messages"):
         out[name] = spark.read.parquet(storage.write_snapshot(getattr(built, name), wh.path(name), snapshot_id))
     detections = wh.read("detections")
-    fct_det = marts.fct_image_detections(detections, out["fct_messages"], run_ts)
+    fct_det = marts.fct_image_detections(detections, out["fct_messages"], run_ts, images)
     out["fct_image_detections"] = spark.read.parquet(
         storage.write_snapshot(fct_det, wh.path("fct_image_detections"), snapshot_id))
     built.stg_messages.createOrReplaceTempView("stg_messages")
@@ -168,11 +169,13 @@ def publish_marts(wh: Warehouse, built: marts.Marts, snapshot_id: str,
 
 
 def build_all(wh: Warehouse, run_ts: datetime = DEFAULT_RUN_TS, views: str = staging.STRICT,
-              snapshot_id: str | None = None, calendar: tuple[date, date] = CALENDAR) -> dict[str, DataFrame]:
+              snapshot_id: str | None = None, calendar: tuple[date, date] | None = CALENDAR,
+              key=ingest.MESSAGE_KEY) -> dict[str, DataFrame]:
     """Rebuild staging and marts from the warehouse's raw tables.
 
     ``calendar`` is the first and last day of the date dimension; posts outside
-    it have no date key.
+    it have no date key.  None covers every post.  ``key`` identifies a message:
+    its id, or its channel and id.
 
     Staging is checkpointed once, so the JSON documents are parsed once per
     build; the dimension, the fact and the counts all read the checkpoint.
@@ -181,10 +184,12 @@ def build_all(wh: Warehouse, run_ts: datetime = DEFAULT_RUN_TS, views: str = sta
     """
     stg = _checkpointed(staging.stg_messages(wh.read("raw_messages"), views=views))
     imgs = staging.stg_images(wh.read("raw_images"))
-    fct = marts.fct_messages(stg, imgs, run_ts, *calendar)
+    calendar = calendar or marts.calendar_of(stg)
+    fct = marts.fct_messages(stg, imgs, run_ts, *calendar, key=key)
+    images = imgs if "channel_username" in key else None
     built = marts.Marts(stg, imgs, marts.dim_channels(stg), marts.dim_dates(wh.spark, *calendar), fct,
-                        marts.fct_image_detections(wh.read("detections"), fct, run_ts))
-    return publish_marts(wh, built, snapshot_id or new_run_id("marts"), run_ts)
+                        marts.fct_image_detections(wh.read("detections"), fct, run_ts, images))
+    return publish_marts(wh, built, snapshot_id or new_run_id("marts"), run_ts, images)
 
 
 def table_sizes(spark: SparkSession, tables: dict[str, DataFrame], label: str = "model") -> DataFrame:
@@ -249,15 +254,51 @@ def daily_refresh(spark: SparkSession, folder: str, run_ts: datetime = DEFAULT_R
                    read_table(spark, folder, "detector_classes"), run_ts)
 
 
+def update_all(wh: Warehouse, message_files: DataFrame, image_files: DataFrame, classes: DataFrame,
+               run_ts: datetime = DEFAULT_RUN_TS, detector: vision.DetectorFactory | None = None,
+               calendar: tuple[date, date] | None = CALENDAR, key=ingest.MESSAGE_KEY,
+               threshold: float = vision.DEFAULT_THRESHOLD) -> dict[str, DataFrame]:
+    """Load messages and images, detect, rebuild the marts; running it again appends only what has arrived since."""
+    load_id = load_id_for(run_ts)
+    load_messages(wh, message_files, run_ts, load_id, key)
+    load_images(wh, image_files, load_id, key)
+    detect_pending(wh, image_files, classes, run_ts, threshold, load_id, detector)
+    return build_all(wh, run_ts, staging.LENIENT, load_id, calendar, key)
+
+
+def update_by_channel(wh: Warehouse, message_files: DataFrame, image_files: DataFrame, classes: DataFrame,
+                      run_ts: datetime = DEFAULT_RUN_TS, detector: vision.DetectorFactory | None = None,
+                      threshold: float = vision.DEFAULT_THRESHOLD) -> dict[str, DataFrame]:
+    """``update_all`` with messages identified by channel and id and a calendar that covers them all.
+
+    Appends to ``key_checks`` how many keys of the message fact repeat and how
+    many detection facts lack their message; both should be 0.
+    """
+    out = update_all(wh, message_files, image_files, classes, run_ts, detector, None, ingest.CHANNEL_MESSAGE_KEY, threshold)
+    key = ["channel_fk", "message_id"]
+    facts = out["fct_messages"]
+    repeated = facts.groupBy(*key).count().where("count > 1")
+    orphans = out["fct_image_detections"].join(facts, key, "left_anti")
+    checks = [found.agg(F.lit(name).alias("check"), F.count("*").alias("failures"))
+              for name, found in (("repeated_message_keys", repeated), ("detections_without_message", orphans))]
+    wh.append("key_checks", checks[0].unionByName(checks[1]), load_id_for(run_ts))
+    return out
+
+
+def refresh_channel_keyed_warehouse(spark: SparkSession, folder: str, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """The daily refresh by channel and id; every message with its images and the classes detected in them."""
+    wh = open_warehouse(spark, folder, "channel-refresh")
+    out = update_by_channel(wh, *(read_table(spark, folder, name) for name in
+                                  ("message_files", "image_files", "detector_classes")), run_ts)
+    return marts.messages_with_classes(out["fct_messages"], out["dim_channels"], wh.read("detections"),
+                                       wh.read("raw_images"))
+
+
 def refresh(wh: Warehouse, message_files: DataFrame, image_files: DataFrame, classes: DataFrame,
             run_ts: datetime = DEFAULT_RUN_TS, detector: vision.DetectorFactory | None = None,
-            calendar: tuple[date, date] = CALENDAR) -> DataFrame:
-    """One daily pass over a warehouse; running it again appends only what has arrived since."""
-    load_id = load_id_for(run_ts)
-    load_messages(wh, message_files, run_ts, load_id)
-    load_images(wh, image_files, load_id)
-    detect_pending(wh, image_files, classes, run_ts, load_id=load_id, detector=detector)
-    out = build_all(wh, run_ts, views=staging.LENIENT, snapshot_id=load_id, calendar=calendar)
+            calendar: tuple[date, date] | None = CALENDAR) -> DataFrame:
+    """One daily pass over a warehouse, and the sizes of its tables after it."""
+    out = update_all(wh, message_files, image_files, classes, run_ts, detector, calendar)
     sizes = {"raw_messages": wh.read("raw_messages"), "raw_images": wh.read("raw_images"),
              "detection_log": wh.read("detections")}
     sizes.update({n: out[n] for n in ("stg_messages", "stg_images", *MART_TABLES)})
@@ -391,7 +432,7 @@ def land_feed(spark: SparkSession, feed: DataFrame, tracked: DataFrame, lake_roo
     docs = _checkpointed(feed_source.landed_documents(versions))
     message_lake.convert_layout(
         docs.select(F.col("path").alias("source_path"), "lake_date", "channel", "document"), lake_root)
-    feed_source.write_image_lake(docs.where(F.col("content").isNotNull()), image_root)
+    feed_source.write_image_lake(docs.where(F.col("image_lake_path").isNotNull()), image_root)
     manifest = feed_source.landing_manifest(feed, tracked, run_ts)
     storage.write_once(manifest, f"{manifest_root}/scrape={run_ts.strftime('%Y%m%dT%H%M%S')}",
                        fmt="json", partition_by=("channel",))
@@ -418,3 +459,17 @@ def land_media(spark: SparkSession, folder: str) -> DataFrame:
         photos.where(F.col("content").isNotNull()).withColumnRenamed("image_path", "image_lake_path"), root)
     return photos.select("channel", "message_id", "photo_id", "image_path", "media_type", "byte_count")
 
+
+def feed_to_report(spark: SparkSession, folder: str, detector: vision.DetectorFactory,
+                   threshold: float = vision.DEFAULT_THRESHOLD, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """From feed to report: land posts and photos, load them, detect objects, count photos per channel and class."""
+    wh = open_warehouse(spark, folder, "feed-to-report", ())
+    messages, images = wh.path("lake/messages"), wh.path("lake/images")
+    land_feed(spark, read_table(spark, folder, "channel_feed"), read_table(spark, folder, "tracked_channels"),
+              messages, images, wh.path("lake/manifests"), run_ts)
+    out = update_by_channel(wh, message_lake.read_converted(spark, messages), feed_source.read_image_lake(spark, images),
+                            read_table(spark, folder, "detector_classes"), run_ts, detector, threshold)
+    counts = out["fct_image_detections"].groupBy("channel_fk", "detected_object_class").agg(
+        F.count("*").alias("detection_count"))
+    return (counts.join(out["dim_channels"].withColumnRenamed("channel_sk", "channel_fk"), "channel_fk")
+            .select("channel_username", "detected_object_class", "detection_count"))

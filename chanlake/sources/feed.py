@@ -71,13 +71,18 @@ def tracked_feed(feed: DataFrame, tracked: DataFrame) -> DataFrame:
     return _join_identities(feed, ids, "left_semi").withColumn("channel", channel_name())
 
 
+def _has_photo() -> F.Column:
+    """True when a post has a photo whose bytes arrived; bytes without a photo id name no file."""
+    return F.col("photo_id").isNotNull() & F.col("content").isNotNull()
+
+
 def latest_versions(rows: DataFrame) -> DataFrame:
     """One version per (channel, id); a version with photo bytes is preferred.
 
     The feed may return a post twice with different text; which version is
     landed is not significant, so the choice is a max over a fixed ordering.
     """
-    version = F.struct(F.col("content").isNotNull().alias("_has_photo"), "date", "photo_id", "text",
+    version = F.struct(_has_photo().alias("_has_photo"), "date", "photo_id", "text",
                        "sender_id", "content")
     return rows.groupBy("channel", "id").agg(F.max(version).alias("_v")).select(
         "channel", "id", F.col("_v.date").alias("date"), F.col("_v.text").alias("text"),
@@ -92,7 +97,7 @@ def _photo_name() -> F.Column:
 
 def landed_documents(versions: DataFrame) -> DataFrame:
     """path, channel, message_id, document for each landed post, plus photo columns."""
-    has_photo = F.col("content").isNotNull()
+    has_photo = _has_photo()
     doc = F.struct(
         F.col("id").alias("id"), utc_iso_seconds(F.col("date")).alias("date"), F.col("text").alias("text"),
         F.col("sender_id").alias("sender_id"),

@@ -1,9 +1,17 @@
 """Warehouse loads: idempotent reruns, backfill chains equal one load, stopped or not."""
 
+import os
 import tempfile
+from collections import defaultdict
+from datetime import timezone
+
+import pytest
+from pyspark.sql.types import StructType
 
 from chanlake import DEFAULT_RUN_TS
-from chanlake.plans.loads import Warehouse, backfill, build_all, load_images, load_messages, refresh
+from chanlake.operators import marts
+from chanlake.operators.staging import LENIENT, stg_messages
+from chanlake.plans.loads import Warehouse, backfill, build_all, load_images, load_messages, refresh, update_by_channel
 from chanlake.sources.tables import read_table
 
 
@@ -149,3 +157,34 @@ def test_a_callers_detector_and_calendar_reach_the_tables(spark):
     refresh(wh, _files(spark, 1), photos, classes, detector=OneBox, calendar=(date(2024, 1, 1), date(2024, 1, 3)))
     assert wh.mart("fct_messages").first().date_fk == date(2024, 1, 1)
     assert wh.read("detections").count() == 1
+
+
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_channels_that_share_an_id_stay_apart_from_load_to_report(spark, data_root, name):
+    """The report recomputed in plain Python from the raw tables that the refresh leaves."""
+    folder = os.path.join(data_root, name)
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="chanlake-keyed-")).seed(folder)
+    files = [read_table(spark, folder, t) for t in ("message_files", "image_files", "detector_classes")]
+    out = update_by_channel(wh, *files)
+    rows = marts.messages_with_classes(out["fct_messages"], out["dim_channels"], wh.read("detections"),
+                                       wh.read("raw_images")).collect()
+    images, owners = defaultdict(set), defaultdict(set)
+    for image in wh.read("raw_images").collect():
+        images[image.channel_username, image.message_id].add(image.image_path)
+        owners[image.image_path].add(image.channel_username)
+    classes = defaultdict(set)
+    for box in wh.read("detections").collect():
+        for channel in owners[box.image_path] if box.detected_object_class is not None else ():
+            classes[channel, box.message_id].add(box.detected_object_class)
+    staged = stg_messages(wh.read("raw_messages"), views=LENIENT).collect()
+    want = sorted((m.channel_username, m.message_id, m.message_timestamp.astimezone(timezone.utc).date(), m.message_views,
+                   len(images[m.channel_username, m.message_id]), sorted(classes[m.channel_username, m.message_id]))
+                  for m in staged)
+    assert sorted(tuple(row) for row in rows) == want
+    assert len({row[1] for row in want}) < len(want)
+    if name != "odd":
+        assert {r.failures for r in wh.read("key_checks", StructType.fromDDL("check string, failures bigint")).collect()} == {0}
+    before = {table: wh.read(table).count() for table in ("raw_messages", "raw_images", "detections")}
+    again = update_by_channel(wh, *files)
+    assert before == {table: wh.read(table).count() for table in before}
+    assert again["fct_messages"].exceptAll(out["fct_messages"]).count() == 0
