@@ -145,12 +145,17 @@ def keep_one(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", words:
              distance: int = 3) -> DataFrame:
     """The document with the smallest id of each group of near-duplicates, with all its columns.
 
-    Of repeated rows one stays; of a group without ids any one document.
+    Of repeated rows one stays; of a group without ids any one document.  Rows
+    are found again by id and a hash of the text, so each text is fingerprinted
+    once and copies spread over the tasks of the join.
     """
     checkpoint_root(docs.sparkSession)
-    prints = fingerprints(docs.select(F.col(doc_id).alias("_id"), F.col(text).alias("_text")), "_text", words)
+    place = (F.coalesce(F.col(doc_id).cast("string"), F.lit("")).alias("_place"), F.xxhash64(text).alias("_hash"))
+    prints = fingerprints(docs.select(*place, F.col(doc_id).alias("_id"), F.col(text).alias("_text")), "_text", words)
     prints = prints.drop("_text").checkpoint()
-    groups = group_fingerprints(prints, "_id", distance).select(
-        F.col("fingerprint").alias("_print"), F.col("root").alias("_root"), F.col("component_id").alias("_first"))
-    marked = fingerprints(docs, text, words, "_print").join(groups, "_print")
-    return marked.where(F.col(doc_id).eqNullSafe(F.col("_first"))).dropDuplicates(["_root"]).select(*docs.columns)
+    groups = group_fingerprints(prints.select("fingerprint", "_id"), "_id", distance)
+    chosen = (prints.join(groups, "fingerprint").where(F.col("_id").eqNullSafe(F.col("component_id")))
+              .groupBy(F.col("root").alias("_root")).agg(F.min(F.struct("_place", "_hash")).alias("_row"))
+              .select("_root", "_row.*"))
+    rows = docs.select(*place, F.struct("*").alias("_kept"))
+    return rows.join(chosen, ["_place", "_hash"]).dropDuplicates(["_root"]).select("_kept.*")

@@ -118,7 +118,7 @@ def test_near_duplicates_and_the_one_that_stays(make_docs):
     text = " ".join(words(3, 400, 10_000))
     rows = [(30, text), (20, text + " x"), (20, text + " x"), (40, " ".join(words(4, 400, 10_000))), (50, None), (51, ""),
             (None, text), (None, "alone without id")]
-    docs = make_docs(rows, ["7 AS fingerprint", "8 AS component_id"])
+    docs = make_docs(rows, ["7 AS fingerprint", "8 AS component_id", "9 AS _hash"])
     assert (simhash(text) ^ simhash(text + " x")).bit_count() <= 3
     groups = sorted((row.doc_id or 0, row.component_id or 0) for row in near_duplicates(docs).collect())
     assert groups == [(0, 0), (0, 20), (20, 20), (20, 20), (30, 20), (40, 40), (50, 50), (51, 50)]
