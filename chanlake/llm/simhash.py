@@ -154,8 +154,9 @@ def keep_one(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", words:
     prints = fingerprints(docs.select(*place, F.col(doc_id).alias("_id"), F.col(text).alias("_text")), "_text", words)
     prints = prints.drop("_text").checkpoint()
     groups = group_fingerprints(prints.select("fingerprint", "_id"), "_id", distance)
-    chosen = (prints.join(groups, "fingerprint").where(F.col("_id").eqNullSafe(F.col("component_id")))
-              .groupBy(F.col("root").alias("_root")).agg(F.min(F.struct("_place", "_hash")).alias("_row"))
-              .select("_root", "_row.*"))
+    first = F.struct(F.col("_id").isNull().alias("none"), "_id", "_place", "_hash")
+    firsts = prints.groupBy("fingerprint").agg(F.min(first).alias("_row"))  # copies meet before the join, not in it
+    chosen = (firsts.join(groups, "fingerprint").groupBy(F.col("root").alias("_root")).agg(F.min("_row").alias("_row"))
+              .select("_root", "_row._place", "_row._hash"))
     rows = docs.select(*place, F.struct("*").alias("_kept"))
     return rows.join(chosen, ["_place", "_hash"]).dropDuplicates(["_root"]).select("_kept.*")
