@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chanlake import DEFAULT_RUN_TS
+from chanlake.functions.patterns import matches
 from chanlake.operators import documents, ingest, marts, quality, reports, sketches, staging, vision
 from chanlake.session import prepare
 from chanlake.sources.message_lake import scan
@@ -160,7 +161,11 @@ def top_products(spark: SparkSession, folder: str, limit: int | None = 10) -> Da
 
 def channel_activity(spark: SparkSession, folder: str,
                      channel_name: str = DEFAULT_CHANNEL_PATTERN) -> DataFrame:
-    m = build(spark, folder)
+    """Daily activity of matching channels; documents of other channels are not parsed."""
+    msgs, imgs, dets = raw_tables(spark, folder)
+    if channel_name is not None:  # the report itself rejects a missing name
+        msgs = msgs.where(matches(F.col("channel_username"), channel_name))
+    m = marts.model(msgs, imgs, dets)
     return reports.channel_activity(m.fct_messages, m.dim_channels, m.dim_dates, channel_name)
 
 
