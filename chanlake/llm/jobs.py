@@ -102,8 +102,8 @@ def chat_digests(conversations: DataFrame) -> DataFrame:
                     F.length("formatted").cast("bigint").alias("formatted_chars")))
 
 
-def benchmark_search(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
-    """The documents most like each benchmark item whose id is divisible by 20, by BM25 over all documents."""
-    asked = read_table(spark, folder, "benchmark").where(F.col("item_id") % 20 == 0)
-    hits = search.search(read_table(spark, folder, "documents"), asked, k, query_id="item_id")
-    return hits.withColumn("item_id", F.col("item_id").cast("bigint"))
+def similar_documents(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The documents most like each document whose id is divisible by 20, by BM25 over all documents."""
+    docs = read_table(spark, folder, "documents")
+    asked = docs.where(F.col("doc_id") % 20 == 0).select(F.col("doc_id").alias("query_id"), "text")
+    return search.search(docs, asked, k).withColumn("query_id", F.col("query_id").cast("bigint"))
