@@ -82,18 +82,24 @@ RULED_OUT = -1e4
 
 
 def fit(docs: DataFrame, text: str = "text", lang: str = "lang", rows_per_language: int = 1000) -> LanguageModel:
-    """A model from a random sample of about ``rows_per_language`` whole texts of each label in ``lang``.
+    """A model from a random sample of about ``rows_per_language`` distinct whole texts of each label in ``lang``.
 
-    Rows without a text or label are left out.  The sample is chosen by hash of
-    the text, so the same rows give the same model.
+    Rows without a text or label are left out, and copies of a text count once.
+    The sample is chosen by hash of the text, so the same texts give the same
+    model; the text with the smallest hash is always in it, so no label is missed.
     """
-    labelled = docs.select(F.col(text).alias("text"), F.col(lang).cast("string").alias("lang")).dropna()
-    counts = {row["lang"]: row["count"] for row in labelled.groupBy("lang").count().collect()}
+    labelled = (docs.select(F.col(text).alias("text"), F.col(lang).cast("string").alias("lang")).dropna()
+                .withColumn("hash", F.xxhash64("text")))
+    found = (labelled.select("lang", "hash").distinct().groupBy("lang")
+             .agg(F.count("*").alias("count"), F.min("hash").alias("least")).collect())
+    counts = {row["lang"]: row["count"] for row in found}
     if not counts:
         return LanguageModel([], np.zeros((TRIGRAMS, 0), np.float32), {})
     share = F.create_map(*(F.lit(part) for name, count in counts.items()
                            for part in (name, min(1.0, rows_per_language / count))))
-    sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000)
+    first = F.create_map(*(F.lit(part) for row in found for part in (row["lang"], row["least"])))
+    chosen = (F.pmod("hash", F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000) | (F.col("hash") == first[F.col("lang")])
+    sample = labelled.where(chosen).groupBy("lang", "hash").agg(F.min("text").alias("text"))
 
     def count(key: tuple, table: pa.Table) -> pa.Table:
         totals, scripts = np.zeros(TRIGRAMS, np.int64), {}

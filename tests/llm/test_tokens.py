@@ -78,3 +78,12 @@ def test_held_out_accuracy(spark, sf001):
     model = language.fit(docs.where("doc_id % 3 > 0"))
     held_out = language.identify(docs.where("doc_id % 3 = 0"), model)
     assert held_out.where("lang_pred = lang").count() > 0.97 * held_out.count()
+
+
+def test_copies_of_a_text_are_learned_once(make_docs):
+    texts = [(EN, "en"), (EN[:40], "en"), (DE, "de")]
+    model = language.fit(make_docs([(number, *row) for number, row in enumerate(texts)]))
+    copied = make_docs([(number, *row) for number, row in enumerate(texts + texts[:1] * 50)])
+    assert (language.fit(copied).weights == model.weights).all()
+    assert language.fit(copied, rows_per_language=1).languages == ["de", "en"]
+    assert language.fit(make_docs([(number, EN, "en") for number in range(60)]), rows_per_language=1).languages == ["en"]
