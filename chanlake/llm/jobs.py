@@ -10,7 +10,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chanlake.llm import chat, decontamination, language, licenses, packing, search, secrets, simhash, substring_dedup, tokens
+from chanlake.llm import (alignment, chat, decontamination, language, licenses, packing, search, secrets, simhash,
+                          substring_dedup, tokens, url_rules)
+from chanlake.session import new_work_dir
+
+# Crawled sites that are known to be wanted or not; the longest rule that fits decides.
+SITE_RULES = [url_rules.Rule("||net/"), url_rules.Rule("||example.net/en/", "allow"),
+              url_rules.Rule("||example.com/de/"), url_rules.Rule("||org/fr/", "allow")]
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -107,3 +113,31 @@ def similar_documents(spark: SparkSession, folder: str, k: int = 10) -> DataFram
     docs = read_table(spark, folder, "documents")
     asked = docs.where(F.col("doc_id") % 20 == 0).select(F.col("doc_id").alias("query_id"), "text")
     return search.search(docs, asked, k).withColumn("query_id", F.col("query_id").cast("bigint"))
+
+
+def alignment_report(spark: SparkSession, folder: str, first: str | None = None,
+                     second: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers cover each document, and how usual its pairs of linked tokens are.
+
+    The aligned tokens are written once to the work folder: all of them are
+    counted before any document can be weighed.
+    """
+    aligned = alignment.align_tokens(read_table(spark, folder, "documents").select("doc_id", "text"),
+                                     first or tokens.tokenizer_path("byte_bpe_50k.json"),
+                                     second or tokens.tokenizer_path("piece_bpe_32k.model"))
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    path = new_work_dir(spark, "alignment")
+    (aligned.select("doc_id", "n_a", "n_b", F.size("links").cast("bigint").alias("n_groups"),
+                    digest.alias("groups_sha256"), "links")
+     .write.option("compression", "zstd").parquet(path))
+    stored = spark.read.parquet(path)
+    weighed = alignment.weigh_links(stored, alignment.count_links(stored))
+    return weighed.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def url_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Host, path and verdict of each page's URL by the rules for known sites, then by those for pages without prose."""
+    judged = url_rules.judge_urls(read_table(spark, folder, "pages").select("page_id", "url"),
+                                  SITE_RULES + url_rules.COMMON_RULES)
+    site = F.when(F.col("rule").isin([rule.pattern for rule in SITE_RULES]), F.ltrim("rule", F.lit("|")))
+    return judged.select("page_id", "host", "path", site.alias("rule"), "verdict")
