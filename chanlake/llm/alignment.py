@@ -26,8 +26,8 @@ from chanlake.llm.tokens import _SPACE, load_tokenizer, packed_ids
 # Text from a space or line feed that follows a visible character to the next one: neither tokenizer joins tokens across.
 _INNER = _SPACE.replace("\t-\r ", "\t\v-\r")
 _PIECES = re.compile(f"[{_SPACE}]+[^{_SPACE}]*(?:[{_INNER}][{_SPACE}]*[^{_SPACE}]*)*")
-CACHED_CHARACTERS = 50_000_000
-BYTES_AT_ONCE = 2_000_000
+CACHED_CHARACTERS = 5_000_000
+BYTES_AT_ONCE = 250_000
 ALIGNED = "n_a bigint, n_b bigint, n_overlaps bigint, groups string, links array<bigint>"
 
 
@@ -173,19 +173,11 @@ def align_tokens(docs: DataFrame, first: str, second: str, text: str = "text") -
         sides = _sides(first, second)
 
         def compute(texts: list[bytes]) -> list[list]:
-            found, part, size = [], [], 0
-            for value in texts:
-                part.append(value)
-                size += len(value)
-                if size > BYTES_AT_ONCE:
-                    found += _align(sides, part)
-                    part, size = [], 0
-            found += _align(sides, part) if part else []
-            return [list(values) for values in zip(*found)] or [[] for _ in range(5)]
+            return [list(values) for values in zip(*_align(sides, texts))] or [[] for _ in range(5)]
 
         return compute
 
-    return add_columns(docs, text, ALIGNED, work)
+    return add_columns(docs, text, ALIGNED, work, BYTES_AT_ONCE)
 
 
 def count_links(aligned: DataFrame) -> pd.DataFrame:

@@ -6,6 +6,7 @@ import math
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -26,13 +27,25 @@ def plain_words(text: bytes) -> list[bytes]:
     return text.lower().translate(_PLAIN_WORDS).split()
 
 
+def cut_batch(batch: pa.RecordBatch, text: str, most_bytes: int) -> Iterator[pa.RecordBatch]:
+    """A batch in slices of about ``most_bytes`` of text; a longer text is a slice of its own."""
+    start = size = 0
+    for end, length in enumerate(pc.binary_length(batch.column(text)).to_pylist()):
+        if size and size + (length or 0) > most_bytes:
+            yield batch.slice(start, end - start)
+            start, size = end, 0
+        size += length or 0
+    yield batch.slice(start)
+
+
 def add_columns(docs: DataFrame, text: str, added: str,
-                work: Callable[[], Callable[[list[bytes]], Iterable[list]]]) -> DataFrame:
+                work: Callable[[], Callable[[list[bytes]], Iterable[list]]], most_bytes: int | None = None) -> DataFrame:
     """``docs`` with new columns computed from the whole of each text.
 
     ``added`` is the DDL of the new columns; a column of the input with one of
     these names is replaced.  ``work()`` runs once per task and returns the
     function from a batch of texts to one list of values per new column.
+    ``most_bytes`` bounds the text of a batch where the values take much memory.
     """
     fields = StructType.fromDDL(added)
     kept = [name for name in docs.columns if name == text or name not in fields.names]
@@ -43,6 +56,8 @@ def add_columns(docs: DataFrame, text: str, added: str,
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         types = to_arrow_schema(fields).types
         compute = work()
+        if most_bytes:
+            batches = (part for batch in batches for part in cut_batch(batch, text, most_bytes))
         for batch in batches:
             columns = [batch.column(batch.schema.get_field_index(name)) for name in out_names]
             values = compute(text_bytes(batch.column(batch.schema.get_field_index(text))))
