@@ -26,8 +26,9 @@ from chanlake.llm.tokens import _SPACE, load_tokenizer, packed_ids
 # Text from a space or line feed that follows a visible character to the next one: neither tokenizer joins tokens across.
 _INNER = _SPACE.replace("\t-\r ", "\t\v-\r")
 _PIECES = re.compile(f"[{_SPACE}]+[^{_SPACE}]*(?:[{_INNER}][{_SPACE}]*[^{_SPACE}]*)*")
-CACHED_CHARACTERS = 5_000_000
+CACHED_CHARACTERS = 2_500_000
 BYTES_AT_ONCE = 250_000
+ROWS_AT_ONCE = 500
 ALIGNED = "n_a bigint, n_b bigint, n_overlaps bigint, groups string, links array<bigint>"
 
 
@@ -203,7 +204,7 @@ def weigh_links(aligned: DataFrame, counts: pd.DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         link, times, best = known.value
-        for batch in batches:
+        for batch in (batch.slice(start, ROWS_AT_ONCE) for batch in batches for start in range(0, len(batch), ROWS_AT_ONCE)):
             links = batch.column("links")
             ends = np.concatenate([[0], np.cumsum(links.value_lengths().to_numpy(zero_copy_only=False))])
             at = np.searchsorted(link, links.flatten().to_numpy(zero_copy_only=False))
