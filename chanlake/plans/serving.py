@@ -11,9 +11,9 @@ answer:
   activity table on the channel name.  Ranks come from per-day counts
   (cumulative over a pattern's days) plus the rank among one day's
   channels, so no task ever sorts a whole pattern's rows.
-* search: distinct queries are matched against the message facts with the
-  queries broadcast (``contains`` for plain text, ``ILIKE`` for wildcards);
-  a ``row_number() <= 500`` window keeps each query's newest hits with a
+* search: distinct queries are looked up in a trigram index of the message
+  facts, and only the posts found there are compared with the query; a
+  ``row_number() <= 500`` window keeps each query's newest hits with a
   partial per-partition limit before the shuffle.
 
 Expanding answers back to requests is an equi-join on the signature, salted
@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from chanlake import DEFAULT_RUN_TS
 from chanlake.functions.patterns import normalize_pattern_col
 from chanlake.operators import marts as marts_ops
-from chanlake.operators import reports
+from chanlake.operators import reports, trigram_index
 from chanlake.operators.joins import broadcast_if_small
 from chanlake.plans import jobs
 from chanlake.sources.tables import read_table
@@ -45,8 +45,6 @@ RESULT_COLUMNS = [
     ("full_message_timestamp", "timestamp"),
 ]
 
-# Distinct search queries matched in one broadcast; more are matched in chunks.
-MAX_QUERIES_PER_PASS = 20_000
 # Requests of one signature expanded by one task, and the most salts per signature.
 REQUESTS_PER_SALT, MAX_SALTS = 50_000, 1024
 
@@ -129,36 +127,21 @@ def _activity_answers(checked: DataFrame, fct: DataFrame, channels: DataFrame, d
                                    .withColumn("rank", F.lit(None))))
 
 
-def _match_queries(facts: DataFrame, queries: DataFrame) -> DataFrame:
-    plain = ~F.col("key").substr(F.lit(2), F.length("key") - 2).rlike(r"[%_\\]")
-    q = queries.select("key", F.when(plain, F.lower(F.col("key").substr(F.lit(2), F.length("key") - 2)))
-                       .alias("_needle"), F.lower("key").alias("_lower_key"))
-    cond = F.when(F.col("_needle").isNotNull(), F.contains(F.col("_lower_text"), F.col("_needle"))) \
-        .otherwise(F.expr("_lower_text like _lower_key"))
-    return facts.join(F.broadcast(q), cond, "inner")
-
-
 def _search_answers(checked: DataFrame, fct: DataFrame, channels: DataFrame) -> DataFrame:
     asks = checked.where((F.col("endpoint") == "search") & (F.col("status") == "valid"))
-    queries = asks.select("key").distinct()
-    n_queries = queries.count()
+    queries = asks.select("key", F.lower("key").alias("pattern")).distinct()
     names = reports.channel_names(channels)
     facts = (fct.where(F.col("message_text").isNotNull())
-             .select("message_id", "channel_fk", "message_text", "message_views", "full_message_timestamp",
-                     F.lower("message_text").alias("_lower_text"))
+             .select("message_id", "channel_fk", "message_text", "message_views", "full_message_timestamp")
              .join(names, "channel_fk", "inner"))
-    if n_queries <= MAX_QUERIES_PER_PASS:
-        hits = _match_queries(facts, queries)
-    else:
-        chunked = queries.withColumn("_chunk", F.pmod(F.xxhash64("key"), F.lit(
-            -(-n_queries // MAX_QUERIES_PER_PASS))))
-        parts = [_match_queries(facts, chunked.where(F.col("_chunk") == i).drop("_chunk"))
-                 for i in range(-(-n_queries // MAX_QUERIES_PER_PASS))]
-        hits = parts[0]
-        for p in parts[1:]:
-            hits = hits.unionByName(p)
+    texts = facts.select(F.col("message_id").alias("id"), F.lower("message_text").alias("lower_text"))
+    found = trigram_index.find_patterns(texts, queries.select("pattern").distinct())
+    hits = (found.withColumnRenamed("id", "message_id").join(queries, "pattern")
+            .join(facts.select("message_id", "full_message_timestamp"), "message_id"))
     w = Window.partitionBy("key").orderBy(F.desc_nulls_first("full_message_timestamp"), F.desc("message_id"))
-    top = hits.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= reports.SEARCH_MAX)
+    newest = (hits.select("key", "message_id", F.row_number().over(w).alias("rank"))
+              .where(F.col("rank") <= reports.SEARCH_MAX))
+    top = newest.join(facts, "message_id")
     found = (expand(asks.select("request_id", "key", "row_limit"), top)
              .where(F.col("rank") <= F.col("row_limit")))
     out = _result(found.withColumn("status", F.lit("ok")), message_id=F.col("message_id"),

@@ -2,7 +2,7 @@
 
 import pytest
 
-from chanlake.operators import reports
+from chanlake.operators import reports, trigram_index
 from chanlake.plans import jobs, serving
 from chanlake.sources.tables import read_table
 
@@ -73,6 +73,6 @@ def test_chunked_query_matching_gives_the_same_answers(spark, data_root, monkeyp
     built = jobs.build(spark, folder)
     requests = read_table(spark, folder, "report_requests").where("endpoint = 'search'")
     whole = sorted(tuple(r) for r in serving.answer(requests, built).collect())
-    monkeypatch.setattr(serving, "MAX_QUERIES_PER_PASS", 7)
+    monkeypatch.setattr(trigram_index, "MAX_PATTERNS_PER_PASS", 1)
     chunked = sorted(tuple(r) for r in serving.answer(requests, built).collect())
     assert chunked == whole and len(whole) > 50
