@@ -10,6 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+# The next number of a JSON text, after whole strings and anything else that is no number.
+NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+
 LAST_KEY_WINS_CONF = "spark.sql.variant.allowDuplicateKeys"
 
 
@@ -53,6 +56,18 @@ def field_text(doc, key: str) -> Column:
     return F.try_variant_get(_col(doc), f"$.{key}", "string")
 
 
+def field_as_spelled(text, doc, key: str) -> Column:
+    """``field_text`` with numbers as the document's ``text`` spells them, such as 1.50 or 1e3.
+
+    A parsed number only keeps its value.  Where one has a fraction or an
+    exponent, the text is parsed once more with its numbers in quotes; whole
+    numbers have one spelling.
+    """
+    spelled = field_text(F.try_parse_json(F.regexp_replace(_col(text), NUMBER, '$1"$2"')), key)
+    return (F.when(type_name(field(doc, key)).rlike("^(DECIMAL|DOUBLE|FLOAT)"), spelled)
+            .otherwise(field_text(doc, key)))
+
+
 def type_name(value) -> Column:
     """Spark's name for the variant's type (``STRING``, ``BIGINT``, ``OBJECT<...>``...)."""
     return F.schema_of_variant(_col(value))

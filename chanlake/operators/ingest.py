@@ -181,12 +181,13 @@ def message_id_collisions(listing: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- images
 
-def scan_image_lake(listing: DataFrame, prefix: str = IMAGE_PREFIX, keep_path: bool = False) -> DataFrame:
+def scan_image_lake(listing: DataFrame, prefix: str = IMAGE_PREFIX, keep_path: bool = False,
+                    carried: tuple[str, ...] = ()) -> DataFrame:
     """Image files exactly two folders deep ending in '.jpg' or '.png' (case-sensitive).
 
     Columns: image_path (``prefix`` + lake path), date_folder,
     channel_username, file_name; ``keep_path`` adds the lake path.  Bytes
-    are never read: only ``path`` is selected from the listing.
+    are never read: only ``path`` and the ``carried`` columns are selected.
     """
     parts = F.split(F.col("path"), "/")
     name = F.get(parts, 2)
@@ -197,7 +198,7 @@ def scan_image_lake(listing: DataFrame, prefix: str = IMAGE_PREFIX, keep_path: b
             name.alias("file_name")]
     if keep_path:
         cols.append("path")
-    return listing.select("path").where(keep).select(*cols)
+    return listing.select("path", *carried).where(keep).select(*cols, *carried)
 
 
 DATE_FOLDER = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"

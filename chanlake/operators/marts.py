@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chanlake import DEFAULT_RUN_TS
@@ -55,6 +55,12 @@ def dim_dates(spark: SparkSession, start: date = CALENDAR_START, end: date = CAL
         F.date_format("d", "yyyy-MM").alias("year_month"))
 
 
+def date_key(instant: Column, start: date = CALENDAR_START, end: date = CALENDAR_END) -> Column:
+    """The day of the calendar that an instant falls on, null outside it."""
+    day = utc_date(instant)
+    return F.when(day.between(F.lit(start), F.lit(end)), day)
+
+
 def image_counts(stg_imgs: DataFrame, key=MESSAGE_KEY) -> DataFrame:
     """Number of staged image paths per ``key``; by default per message id, across channels."""
     return stg_imgs.groupBy(*key).agg(F.count("image_path").alias("num_images_attached"))
@@ -72,7 +78,6 @@ def fct_messages(stg: DataFrame, stg_imgs: DataFrame, run_ts: datetime = DEFAULT
     Only the image counts need a join: a shuffle on the message's ``key`` of the
     fact against the already-aggregated counts.
     """
-    day = utc_date(F.col("message_timestamp"))
     facts = stg
     if channels is None:
         channel_fk = F.when(F.col("channel_username").isNotNull(), surrogate_key("channel_username"))
@@ -85,7 +90,7 @@ def fct_messages(stg: DataFrame, stg_imgs: DataFrame, run_ts: datetime = DEFAULT
     return joined.select(
         "message_id",
         F.coalesce(channel_fk, F.lit(UNKNOWN_CHANNEL)).alias("channel_fk"),
-        F.when(day.between(F.lit(start), F.lit(end)), day).alias("date_fk"),
+        date_key(F.col("message_timestamp"), start, end).alias("date_fk"),
         "sender_id", "message_text", "message_views", "attached_media_type",
         "attached_media_path", "message_length", "has_media_attachment", "has_image_attachment",
         F.col("message_timestamp").alias("full_message_timestamp"),

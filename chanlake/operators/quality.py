@@ -9,7 +9,7 @@ cannot gather its rows in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from chanlake.functions.sql import with_views
@@ -150,8 +150,42 @@ def expression_violations(fct: DataFrame) -> DataFrame:
     return _union(parts)
 
 
-def run_suite(tables: dict[str, DataFrame]) -> DataFrame:
-    """test, model, column_name, failures for all 29 declared checks."""
+def row_checks(model: str) -> dict[tuple[str, str], Column]:
+    """By test and column, the condition under which a row of ``model`` fails a check that needs no other row."""
+    failing = {("not_null", column): F.col(column).isNull() for name, column in NOT_NULL_RULES if name == model}
+    failing |= {("expression", column): ~F.coalesce(F.expr(rule), F.lit(True))
+                for name, column, rule in EXPRESSION_RULES if name == model}
+    if model == IMAGE_CONSISTENCY[0]:
+        failing["image_consistency", IMAGE_CONSISTENCY[1]] = F.col("has_image_attachment") & (F.col("num_images_attached") == 0)
+    return failing
+
+
+def failed_checks(model: str) -> Column:
+    """The row checks that a row of ``model`` fails, as sorted 'test.column' names."""
+    names = [F.when(failing, F.lit(".".join(check))) for check, failing in row_checks(model).items()]
+    return F.array_sort(F.array_compact(F.array(*names)))
+
+
+class RowFailures:
+    """Counts the failures of row checks while tables are computed for another purpose, without a pass of their own."""
+
+    def __init__(self):
+        self.counts: dict[str, Observation] = {}
+
+    def watch(self, df: DataFrame, model: str) -> DataFrame:
+        """``df`` unchanged; whoever runs it first also counts the failures of ``model``'s row checks."""
+        self.counts[model] = Observation()
+        return df.observe(self.counts[model], *(F.count_if(failing).alias(".".join(check))
+                                                for check, failing in row_checks(model).items()))
+
+    def rows(self) -> list[tuple[str, str, str, int]]:
+        """(test, model, column_name, failures) of all watched tables, once they have been computed."""
+        return [(check.split(".")[0], model, check.split(".")[1], failures)
+                for model, counts in self.counts.items() for check, failures in counts.get.items()]
+
+
+def key_checks(tables: dict[str, DataFrame]) -> list[DataFrame]:
+    """test, model, column_name, failures of the checks that compare rows: uniqueness and relationships."""
     rules = tables["raw_messages"].sparkSession.createDataFrame(
         [(m, c) for m, c in UNIQUE_RULES], "model STRING, column_name STRING")
     duplicated = unique_violations(tables).groupBy("model", "column_name").agg(
@@ -159,13 +193,17 @@ def run_suite(tables: dict[str, DataFrame]) -> DataFrame:
     unique = [rules.join(F.broadcast(duplicated), ["model", "column_name"], "left").select(
         F.lit("unique").alias("test"), "model", "column_name",
         F.coalesce("failures", F.lit(0)).alias("failures"))]
-    not_null = not_null_counts(tables).select(F.lit("not_null").alias("test"), "model", "column_name",
-                                              F.col("null_rows").alias("failures"))
-    relationships = [orphan_keys(tables[ch].select(c), c, tables[p], f)
+    return unique + [orphan_keys(tables[ch].select(c), c, tables[p], f)
                      .agg(F.coalesce(F.sum("child_rows"), F.lit(0)).alias("failures"))
                      .select(F.lit("relationships").alias("test"), F.lit(ch).alias("model"),
                              F.lit(c).alias("column_name"), "failures")
                      for ch, c, p, f in RELATIONSHIP_RULES]
+
+
+def run_suite(tables: dict[str, DataFrame]) -> DataFrame:
+    """test, model, column_name, failures for all 29 declared checks."""
+    not_null = not_null_counts(tables).select(F.lit("not_null").alias("test"), "model", "column_name",
+                                              F.col("null_rows").alias("failures"))
     fct = tables["fct_messages"]
     row_rules = fct.agg(
         *[F.count_if(~F.coalesce(F.expr(e), F.lit(True))).alias(c) for _, c, e in EXPRESSION_RULES],
@@ -177,7 +215,7 @@ def run_suite(tables: dict[str, DataFrame]) -> DataFrame:
         F.struct(F.lit("image_consistency").alias("test"), F.lit(IMAGE_CONSISTENCY[0]).alias("model"),
                  F.lit(IMAGE_CONSISTENCY[1]).alias("column_name"),
                  F.col("_consistency").cast("bigint").alias("failures")))).alias("_r")).select("_r.*")
-    return _union(unique + [not_null] + relationships + [expressions]).select(
+    return _union([*key_checks(tables), not_null, expressions]).select(
         "test", "model", "column_name", F.col("failures").cast("bigint"))
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chanlake.functions.json import field, field_text, is_json_integer, type_name
+from chanlake.functions.json import field, field_as_spelled, is_json_integer, type_name
 from chanlake.functions.numbers import integer_from_json, integer_from_text
 from chanlake.operators.rows import keep_where
 
@@ -34,18 +34,20 @@ def view_count(views, mode: str):
 
 def message_fields(raw_messages: DataFrame, carried: tuple[str, ...], key_aliases: bool = True) -> DataFrame:
     """The ``carried`` columns and the fields of ``raw_json``; ``_views`` is still a JSON value."""
-    doc = F.try_parse_json(F.col("raw_json"))
-    text = field_text("_doc", "message")
-    media_path = field_text("_doc", "media_path")
+    def text_of(key: str):
+        return field_as_spelled("_json", "_doc", key)
+
+    text, media_path = text_of("message"), text_of("media_path")
     if key_aliases:
-        text = F.coalesce(text, field_text("_doc", "text"))
-        media_path = F.coalesce(media_path, field_text("_doc", "file_path"))
-    return raw_messages.select(*carried, doc.alias("_doc")).select(
+        text = F.coalesce(text, text_of("text"))
+        media_path = F.coalesce(media_path, text_of("file_path"))
+    documents = raw_messages.select(*carried, F.col("raw_json").alias("_json"), F.try_parse_json("raw_json").alias("_doc"))
+    return documents.select(
         *carried,
-        field_text("_doc", "sender_id").alias("sender_id"),
+        text_of("sender_id").alias("sender_id"),
         text.alias("message_text"),
         field("_doc", "views").alias("_views"),
-        field_text("_doc", "media_type").alias("attached_media_type"),
+        text_of("media_type").alias("attached_media_type"),
         media_path.alias("attached_media_path"))
 
 

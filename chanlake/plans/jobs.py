@@ -10,15 +10,16 @@ Catalyst plans each report from the raw tables down.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chanlake import DEFAULT_RUN_TS
 from chanlake.functions.patterns import matches
-from chanlake.operators import documents, ingest, marts, quality, reports, sketches, staging, vision
-from chanlake.session import prepare
+from chanlake.operators import (as_of, bursts, documents, history, ingest, lake_health, marts, prices, quality, reports,
+                                sketches, staging, vision)
+from chanlake.session import checkpoint_root, prepare
 from chanlake.sources.message_lake import scan
 from chanlake.sources.tables import read_table
 
@@ -332,3 +333,31 @@ def detector_drift(spark: SparkSession, folder: str) -> DataFrame:
 
 def channel_posting_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return reports.channel_posting_gaps(message_star(spark, folder))
+
+
+def audit_landing_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Every run manifest of the landing job with the posts known by then; missing ones show a run cut short."""
+    checkpoint_root(spark)
+    return lake_health.audit_runs(ingest.classify_documents(_files(spark, folder)))
+
+
+def posting_bursts(spark: SparkSession, folder: str, gap: timedelta = bursts.DEFAULT_GAP) -> DataFrame:
+    """Each channel's bursts of posts at most ``gap`` apart, with their views."""
+    raw, _, _ = raw_tables(spark, folder)
+    return bursts.posting_bursts(staging.stg_messages(raw, views=staging.LENIENT), gap)
+
+
+def product_prices(spark: SparkSession, folder: str, currency: str = "ETB") -> DataFrame:
+    """Median price quoted in posts, per class detected in their photos and month."""
+    built = build(spark, folder, views=staging.LENIENT)
+    return prices.product_prices(built.fct_messages, built.fct_image_detections, currency)
+
+
+def detections_at_post_version(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct detection with the version of its post that held when the photo was examined."""
+    _, images, detections = raw_tables(spark, folder)
+    channels = images.groupBy("image_path").agg(F.min("channel_username").alias("channel_username"))
+    examined = detections.distinct().join(channels, "image_path", "left")
+    versions = history.message_versions(ingest.classify_documents(_files(spark, folder)))
+    found = as_of.as_of_join(examined, versions, ingest.CHANNEL_MESSAGE_KEY, "detection_timestamp", "valid_from", ("version",))
+    return found.select(*detections.columns, "channel_username", "state.version", "state.message_text", "state.message_views")

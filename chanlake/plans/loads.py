@@ -88,6 +88,7 @@ class LoadResult:
     appended: DataFrame
     audit: DataFrame
     quarantined: DataFrame | None = None
+    classified: DataFrame | None = None
 
 
 def load_messages(wh: Warehouse, listing: DataFrame, run_ts: datetime = DEFAULT_RUN_TS,
@@ -102,7 +103,7 @@ def load_messages(wh: Warehouse, listing: DataFrame, run_ts: datetime = DEFAULT_
     wh.append("message_load_audit", audit, load_id)
     quarantined = wh.append("quarantine", rejected, load_id, schemas.QUARANTINE)
     appended = wh.append("raw_messages", new_docs.select(*schemas.columns(schemas.RAW_MESSAGES)), load_id)
-    return LoadResult(appended, audit, quarantined)
+    return LoadResult(appended, audit, quarantined, classified)
 
 
 def load_images(wh: Warehouse, listing: DataFrame, load_id: str, key=ingest.MESSAGE_KEY) -> LoadResult:

@@ -39,6 +39,10 @@ DETECTIONS = _struct(
     "confidence_score DOUBLE, detection_timestamp TIMESTAMP")
 QUARANTINE = _struct("path STRING, reason STRING, content STRING")
 LOAD_AUDIT = _struct("status STRING, files BIGINT")
+LANDED_FILES = _struct(
+    "channel_username STRING, message_id BIGINT, at TIMESTAMP, is_photo BOOLEAN, image_path STRING")
+PHOTO_MATCHES = _struct(
+    "channel_username STRING, message_id BIGINT, image_path STRING, matched_at TIMESTAMP")
 DETECTION_AUDIT = _struct(
     "message_id BIGINT, image_path STRING, status STRING, boxes INT")
 
@@ -71,6 +75,9 @@ TOP_PRODUCTS = _struct("detected_object_class STRING, detection_count BIGINT")
 CHANNEL_ACTIVITY = _struct(
     "channel_username STRING, date_fk DATE, total_messages BIGINT, total_views BIGINT, "
     "messages_with_images BIGINT, avg_message_length DOUBLE")
+ACTIVITY_PARTS = _struct(
+    "channel_username STRING, date_fk DATE, total_messages BIGINT, total_views BIGINT, "
+    "messages_with_images BIGINT, length_sum BIGINT, length_count BIGINT")
 SEARCH_MESSAGES = _struct(
     "message_id BIGINT, channel_username STRING, message_text STRING, message_views INT, "
     "full_message_timestamp TIMESTAMP")

@@ -121,10 +121,14 @@ def write_snapshot(df: DataFrame, table: str, label: str) -> str:
     return path
 
 
+def snapshots(spark: SparkSession, table: str) -> list[str]:
+    """Folders of all committed snapshots of a rebuilt table, oldest first."""
+    return [f"{table}/{name}" for name in child_names(spark, table) if name.startswith(SNAPSHOT_PREFIX)
+            and exists(spark, f"{table}/{name}/_SUCCESS")]
+
+
 def latest_snapshot(spark: SparkSession, table: str) -> str | None:
-    names = [n for n in child_names(spark, table) if n.startswith(SNAPSHOT_PREFIX)
-             and exists(spark, f"{table}/{n}/_SUCCESS")]
-    return f"{table}/{names[-1]}" if names else None
+    return next(reversed(snapshots(spark, table)), None)
 
 
 def read_snapshot(spark: SparkSession, table: str, schema: StructType | None = None) -> DataFrame:
