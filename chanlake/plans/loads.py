@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chanlake import DEFAULT_RUN_TS, schemas, storage
+from chanlake.key_tables import KeyTable
 from chanlake.operators import ingest, marts, staging, vision
 from chanlake.session import new_run_id, new_work_dir, prepare
 from chanlake.sources import feed as feed_source
@@ -43,11 +44,18 @@ def load_id_for(run_ts: datetime, label: str = "run") -> str:
 
 
 class Warehouse:
-    """The table folders under one root."""
+    """The table folders under one root.
 
-    def __init__(self, spark: SparkSession, root: str):
+    With ``key_buckets``, loads find the keys that a raw table holds in a
+    bucketed copy of them (see ``chanlake.key_tables``) instead of the table.
+    That pays off for warehouses that are loaded many times; give the same
+    number each time.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, key_buckets: int | None = None):
         self.spark = prepare(spark)
         self.root = root.rstrip("/")
+        self.key_buckets = key_buckets
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -55,6 +63,12 @@ class Warehouse:
     def read(self, name: str, schema=None, only: list[str] | None = None) -> DataFrame:
         return storage.read_loads(self.spark, self.path(name), schema or RAW_TABLES[name], only=only)
 
+    def keys(self, name: str, key: tuple[str, ...]) -> DataFrame:
+        """At least the ``key`` columns of a raw table's rows."""
+        if not self.key_buckets:
+            return self.read(name)
+        return KeyTable(self.spark, self.path(name), RAW_TABLES[name], key, self.key_buckets).read()
+
     def append(self, name: str, df: DataFrame, load_id: str, schema=None) -> DataFrame:
         """Append ``df`` (materialised) and return exactly the rows written."""
         attempt = storage.append_load(df, self.path(name), load_id)
@@ -72,9 +86,10 @@ class Warehouse:
         return storage.read_snapshot(self.spark, self.path(name))
 
 
-def open_warehouse(spark: SparkSession, folder: str, label: str, tables=tuple(SEED_FROM)) -> Warehouse:
+def open_warehouse(spark: SparkSession, folder: str, label: str, tables=tuple(SEED_FROM),
+                   key_buckets: int | None = None) -> Warehouse:
     """A new warehouse under the checkpoint root, its raw ``tables`` seeded from ``folder``."""
-    return Warehouse(spark, new_work_dir(spark, label)).seed(folder, tables)
+    return Warehouse(spark, new_work_dir(spark, label), key_buckets).seed(folder, tables)
 
 
 def _checkpointed(df: DataFrame) -> DataFrame:
@@ -95,7 +110,7 @@ def load_messages(wh: Warehouse, listing: DataFrame, run_ts: datetime = DEFAULT_
                   load_id: str | None = None, key=ingest.MESSAGE_KEY, order=("path",)) -> LoadResult:
     """Insert-if-absent of lake documents into ``raw_messages``, with quarantine and audit."""
     load_id = load_id or load_id_for(run_ts)
-    target = wh.read("raw_messages")
+    target = wh.keys("raw_messages", key)
     classified = _checkpointed(ingest.classify_documents(listing, run_ts))
     new_docs = _checkpointed(ingest.new_message_documents(classified, target, key, order))
     audit = _checkpointed(ingest.load_audit_messages(listing, classified, new_docs))
@@ -108,8 +123,8 @@ def load_messages(wh: Warehouse, listing: DataFrame, run_ts: datetime = DEFAULT_
 
 def load_images(wh: Warehouse, listing: DataFrame, load_id: str, key=ingest.MESSAGE_KEY) -> LoadResult:
     """Register new image files (with a raw parent message by ``key``) in ``raw_images``, with audit."""
-    target = wh.read("raw_images")
-    raw = wh.read("raw_messages")
+    target = wh.keys("raw_images", ("image_path",))
+    raw = wh.keys("raw_messages", key)
     parsed = _checkpointed(ingest.parse_image_paths(ingest.scan_image_lake(listing, keep_path=True)))
     new = _checkpointed(ingest.new_images(parsed, raw, target, key))
     audit = _checkpointed(ingest.load_audit_images(listing, parsed, raw, target, key))
@@ -331,7 +346,8 @@ def backfill(wh: Warehouse, listing: DataFrame, run_ts: datetime = DEFAULT_RUN_T
     for start in range(0, len(folders), size)[:max_loads]:
         chunk = folders[start:start + size]
         part = classified.where(F.col("lake_date").between(chunk[0], chunk[-1]))
-        new = _checkpointed(ingest.new_message_documents(part, wh.read("raw_messages"), order=("lake_date", "path")))
+        new = _checkpointed(ingest.new_message_documents(part, wh.keys("raw_messages", ingest.MESSAGE_KEY),
+                                                          order=("lake_date", "path")))
         wh.append("raw_messages", new.select(*schemas.columns(schemas.RAW_MESSAGES)), f"{BACKFILL_PREFIX}{start:06d}")
     attempts = [load for load in storage.committed(spark, wh.path("raw_messages")) if load.startswith(BACKFILL_PREFIX)]
     return wh.read("raw_messages", only=attempts)

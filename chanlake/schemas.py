@@ -38,6 +38,7 @@ DETECTIONS = _struct(
     "message_id BIGINT, image_path STRING, detected_object_class STRING, "
     "confidence_score DOUBLE, detection_timestamp TIMESTAMP")
 QUARANTINE = _struct("path STRING, reason STRING, content STRING")
+INDEXED_LOADS = _struct("load STRING")
 LOAD_AUDIT = _struct("status STRING, files BIGINT")
 LANDED_FILES = _struct(
     "channel_username STRING, message_id BIGINT, at TIMESTAMP, is_photo BOOLEAN, image_path STRING")
