@@ -2,7 +2,7 @@
 
 A message is a list of parts: text, or an attachment (image, audio, document)
 that stands as a placeholder in the formatted text and counts for the tokens
-it will expand to.  Marks separate turns; any control string inside a text is
+it will expand to; other kinds share the placeholder ``<|attachment|>``.  Marks separate turns; any control string inside a text is
 escaped so that it cannot pass for a mark, and can be read back.  Everything
 runs as Spark expressions.
 """
@@ -38,8 +38,22 @@ def text_parts(text: Column) -> Column:
 
 def _visit(part: Column) -> Column:
     """What a part contributes to the text: its escaped text, or the placeholder of its kind."""
-    return F.when(part["kind"] == "text", escape(F.coalesce(part["text"], F.lit("")))).otherwise(
-        F.concat(F.lit("<|"), F.coalesce(part["kind"], F.lit("unknown")), F.lit("|>")))
+    kind = F.when(part["kind"].isin(*PART_TOKENS), part["kind"]).otherwise("attachment")
+    return F.when(part["kind"] == "text", escape(part["text"])).otherwise(F.concat(F.lit("<|"), kind, F.lit("|>")))
+
+
+def _join_texts(parts: Column) -> Column:
+    """Parts with neighbouring texts as one, so that a control string cannot be put together from several."""
+    empty = F.array().cast("array<struct<kind: string, text: string>>")
+
+    def add(joined: Column, part: Column) -> Column:
+        last, text = F.get(joined, F.size(joined) - 1), F.coalesce(part["text"], F.lit(""))
+        continues = (part["kind"] == "text") & (last["kind"] == "text")
+        longer = F.struct(part["kind"].alias("kind"), F.concat(last["text"], text).alias("text"))
+        return (F.when(continues, F.concat(F.slice(joined, F.lit(1), F.greatest(F.size(joined) - 1, F.lit(0))), F.array(longer)))
+                .otherwise(F.concat(joined, F.array(F.struct(part["kind"].alias("kind"), text.alias("text"))))))
+
+    return F.aggregate(parts, empty, add)
 
 
 def format_chats(messages: DataFrame, conversation: str = "conv_id", turn: str = "turn", role: str = "role",
@@ -63,7 +77,7 @@ def format_chats(messages: DataFrame, conversation: str = "conv_id", turn: str =
 
     def lay_out(item: Column) -> Column:
         return F.struct(F.concat(F.lit(TURN), escape(item["role"]), F.lit(BODY)).alias("head"),
-                        F.array_join(F.transform(item["parts"], _visit), "").alias("body"),
+                        F.array_join(F.transform(_join_texts(item["parts"]), _visit), "").alias("body"),
                         (item["role"] == "assistant").alias("learned"))
 
     def place(state: Column, item: Column) -> Column:

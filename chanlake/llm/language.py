@@ -9,13 +9,13 @@ another language are found.
 
 from __future__ import annotations
 
-import re
 from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +25,7 @@ UNKNOWN = "und"
 TRIGRAMS = 1 << 16
 CACHED_WORDS = 400_000
 WORDS_AT_ONCE = 400_000
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = regex.compile(r"\p{L}")
 _SPACES = bytes.maketrans(bytes(b for b in range(128) if not chr(b).isalpha()),
                           b" " * sum(not chr(b).isalpha() for b in range(128)))
 # First code point of each script's main ranges, in order.
@@ -131,13 +131,13 @@ def viterbi(scores: np.ndarray, counts: np.ndarray, penalty: float) -> np.ndarra
     firsts = (np.cumsum(counts) - counts)[order]
     active = np.searchsorted(-counts[order], -np.arange(counts.max(initial=0)), side="left")
     best = np.zeros((len(order), scores.shape[1]), np.float32)
-    came_from, labels = [], np.zeros(len(scores), np.int8)
+    came_from, labels = [], np.zeros(len(scores), np.int16)
     for step, texts in enumerate(active):
         best = best[:texts]
         top = best.argmax(axis=1)
         switched = best[np.arange(texts), top][:, None] - penalty
         stay = best >= switched
-        came_from.append(np.where(stay, np.arange(scores.shape[1]), top[:, None]).astype(np.int8))
+        came_from.append(np.where(stay, np.arange(scores.shape[1]), top[:, None]).astype(np.int16))
         best = np.where(stay, best, switched) + scores[firsts[:texts] + step]
         if step + 1 == len(active) or active[step + 1] < texts:
             done = slice(active[step + 1] if step + 1 < len(active) else 0, texts)
@@ -160,32 +160,35 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text", penalty:
 
     def work():
         known: dict[bytes, int] = {}
-        table = [np.zeros((0, len(model.languages)), np.float32)]
+        # Scores by language and number of letters of each known word.
+        table = [np.zeros((0, len(model.languages)), np.float32), np.zeros(0, np.int64)]
 
-        def score_words(words: list[list[bytes]]) -> np.ndarray:
+        def look_up(words: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
             new = list(set().union(*words).difference(known))
             if len(known) + len(new) > CACHED_WORDS:
                 known.clear()
-                table[:] = [table[0][:0]]
+                table[:] = [part[:0] for part in table]
                 new = list(set().union(*words))
             if new:
                 known.update(zip(new, range(len(known), len(known) + len(new))))
-                table[:] = [np.concatenate([table[0], model.word_scores(new)])]
+                letters = np.fromiter((len(_LETTER.findall(word.decode())) for word in new), np.int64, len(new))
+                table[:] = [np.concatenate(pair) for pair in zip(table, (model.word_scores(new), letters))]
             total = sum(map(len, words))
-            return table[0][np.fromiter((known[word] for found in words for word in found), np.int64, total)]
+            places = np.fromiter((known[word] for found in words for word in found), np.int64, total)
+            return table[0][places], table[1][places]
 
         def label(words: list[list[bytes]]) -> Iterator[tuple]:
             counts = np.array([len(found) for found in words], np.int64)
-            labels = viterbi(score_words(words), counts, penalty)
+            scores, sizes = look_up(words)
+            labels = viterbi(scores, counts, penalty)
             first = 0
-            for found, count in zip(words, counts):
-                own = labels[first:first + count]
+            for count in counts:
+                own, weights = labels[first:first + count], sizes[first:first + count]
                 first += count
                 if not count:
                     yield UNKNOWN, 0.0, []
                     continue
-                letters = np.bincount(own, weights=np.fromiter(map(len, found), np.int64, count),
-                                      minlength=len(model.languages))
+                letters = np.bincount(own, weights=weights, minlength=len(model.languages))
                 cuts = np.concatenate([[0], np.flatnonzero(own[1:] != own[:-1]) + 1, [count]])
                 yield (model.languages[letters.argmax()], float(letters.max() / letters.sum()),
                        [{"lang": model.languages[own[start]], "start": int(start), "end": int(end)}
