@@ -101,7 +101,7 @@ def landed_documents(versions: DataFrame) -> DataFrame:
     doc = F.struct(
         F.col("id").alias("id"), utc_iso_seconds(F.col("date")).alias("date"), F.col("text").alias("text"),
         F.col("sender_id").alias("sender_id"),
-        F.when(has_photo, F.lit("photo")).alias("media_type"),
+        F.when(F.col("content").isNotNull(), F.lit("photo")).alias("media_type"),
         F.when(has_photo, F.concat(F.lit(DOCUMENT_IMAGE_ROOT), _photo_name())).alias("file_path"))
     return versions.select(
         F.format_string("%s/%s/%d.json", utc_date(F.col("date")).cast("string"), F.col("channel"),
@@ -161,10 +161,9 @@ def write_image_lake(photos: DataFrame, root: str, landing_id: str | None = None
     from chanlake.session import new_run_id
     landing_id = landing_id or new_run_id("landing")
     rows = (photos.select(F.col("image_lake_path").alias("path"), "content",
-                          F.col("lake_date").alias("date_folder"), "channel")
-            .repartition("date_folder", "channel"))
-    storage.write_once(rows, f"{root.rstrip('/')}/{storage.LANDING_COLUMN}={landing_id}",
-                       partition_by=("date_folder", "channel"))
+                          F.col("lake_date").alias("date_folder"), "channel"))
+    storage.write_once(storage.deal_for_writing(rows, ("date_folder", "channel"), "path", "content"),
+                       f"{root.rstrip('/')}/{storage.LANDING_COLUMN}={landing_id}", partition_by=("date_folder", "channel"))
     return landing_id
 
 

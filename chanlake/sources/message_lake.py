@@ -81,14 +81,14 @@ def convert_layout(records: DataFrame, root: str, landing_id: str | None = None)
     """Write records as JSON Lines partitioned by lake_date and channel, as one landing.
 
     Each call writes a new ``landing=<id>`` folder under ``root`` (one file
-    per date and channel); readers take each date-and-channel partition from
+    per date and channel, several for a very large one); readers take each date-and-channel partition from
     the newest landing that holds it, so the partitions present in
     ``records`` replace earlier versions while other partitions stay as
     they are, and nothing is deleted.  Returns the landing id.
     """
     from chanlake.session import new_run_id
     landing_id = landing_id or new_run_id("landing")
-    storage.write_once(records.repartition("lake_date", "channel"),
+    storage.write_once(storage.deal_for_writing(records, ("lake_date", "channel"), "source_path", "document"),
                        f"{root.rstrip('/')}/{storage.LANDING_COLUMN}={landing_id}",
                        fmt="json", partition_by=("lake_date", "channel"))
     return landing_id

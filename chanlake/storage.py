@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from chanlake.operators.joins import broadcast_if_small
+
 LOAD_COLUMN = "load_id"
 SNAPSHOT_PREFIX = "snapshot="
 
@@ -98,6 +100,23 @@ def read_loads(spark: SparkSession, table: str, schema: StructType, only: list[s
 
 
 LANDING_COLUMN = "landing"
+# Bytes of one partition folder that one task writes.
+BYTES_PER_TASK = 256 * 1024 * 1024
+
+
+def deal_for_writing(df: DataFrame, partition: tuple[str, ...], name: str, content: str,
+                     most_bytes: int = BYTES_PER_TASK) -> DataFrame:
+    """``df`` dealt by its ``partition`` columns, so each folder gets few files and no task a very large folder.
+
+    The rows of a folder with more than ``most_bytes`` of ``content`` are dealt
+    to several tasks by their ``name``.  Sizes are summed up first, so pass
+    materialised rows.
+    """
+    size = F.sum(F.octet_length(content))
+    large = (df.groupBy(*partition).agg(F.ceil(size / most_bytes).alias("_tasks")).where("_tasks > 1"))
+    task = F.pmod(F.xxhash64(name), F.coalesce("_tasks", F.lit(1)))
+    return (df.join(broadcast_if_small(large), list(partition), "left").withColumn("_task", task)
+            .repartition(*partition, "_task").select(*df.columns))
 
 
 def newest_landing(df: DataFrame, root: str, partition: tuple[str, ...]) -> DataFrame:

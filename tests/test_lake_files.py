@@ -1,11 +1,12 @@
 """Reading lakes of real files, and the converted layout, give the same documents."""
 
+import json
 import os
 import tempfile
 
 from pyspark.sql import functions as F
 
-from chanlake import schemas
+from chanlake import schemas, storage
 from chanlake.operators import ingest
 from chanlake.sources import feed, message_lake
 from tests import golden
@@ -96,3 +97,30 @@ def test_lake_paths_with_spaces_and_plus_signs(spark):
     _write_lake(root, files)
     got = sorted(r.path for r in message_lake.read_listing(spark, root).collect())
     assert got == sorted(p for p, _ in files)
+
+
+def test_a_very_large_channel_day_is_written_by_several_tasks(spark, tmp_path):
+    sizes = {("2024-01-01", "hot"): 400, ("2024-01-01", "small"): 3, ("2024-01-02", "hot"): 2}
+    rows = [(f"{day}/{channel}/{number}.json", day, channel, "x" * 100) for (day, channel), count in sizes.items() for number in range(count)]
+    records = spark.createDataFrame(rows, "source_path string, lake_date string, channel string, document string").checkpoint()
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(coalesce, "false")  # partitions of this size would be joined again
+    try:
+        dealt = storage.deal_for_writing(records, ("lake_date", "channel"), "source_path", "document", most_bytes=2000)
+        assert dealt.columns == records.columns and sorted(dealt.collect()) == sorted(records.collect())
+        tasks = dealt.select("lake_date", "channel", F.spark_partition_id().alias("task")).groupBy("lake_date", "channel").agg(
+            F.countDistinct("task").alias("tasks")).collect()
+    finally:
+        spark.conf.set(coalesce, "true")
+    found = {(row.lake_date, row.channel): row.tasks for row in tasks}
+    assert found[("2024-01-01", "hot")] > 3
+    assert found[("2024-01-01", "small")] == found[("2024-01-02", "hot")] == 1
+
+
+def test_photo_bytes_without_an_id_are_still_a_photo_post(spark):
+    posts = spark.createDataFrame([("shop", 1, None, bytearray(b"x")), ("shop", 2, 7, bytearray(b"x")), ("shop", 3, 7, None)],
+                                  "channel string, id bigint, photo_id bigint, content binary")
+    posts = posts.selectExpr("*", "timestamp'2024-01-01' AS date", "'t' AS text", "1L AS sender_id")
+    found = {row.message_id: json.loads(row.document) for row in feed.landed_documents(posts).collect()}
+    assert [(found[number]["media_type"], found[number]["file_path"]) for number in (1, 2, 3)] == [
+        ("photo", None), ("photo", "data/images/2024-01-01/shop/message_2_7.jpg"), (None, None)]
