@@ -47,8 +47,7 @@ def sort_spans(spans: Column) -> Column:
 
 def transitions(value: Column) -> Column:
     """Each character of a string with the one before it; the first follows a blank."""
-    led = F.concat(F.lit(" "), value)
-    return F.transform(F.sequence(F.lit(1), F.length(value)), lambda place: F.substr(led, place, F.lit(2)))
+    return F.regexp_extract_all(F.concat(F.lit(" "), value), F.lit("(?s)(?=(..))"), F.lit(1))
 
 
 def train(samples: DataFrame, value: str = "value", random: str = "is_random") -> dict[str, float]:
@@ -72,22 +71,51 @@ def train(samples: DataFrame, value: str = "value", random: str = "is_random") -
     return {**ratios, "": 0.0}
 
 
+def random_strings(text: Column) -> Column:
+    """Strings as random as a hash of the text, in the alphabets that keys and tokens are written in."""
+    digest = F.sha2(text, 256)
+    mixed = F.rtrim(F.base64(F.unhex(digest)), F.lit("="))
+    return F.array(mixed, F.translate(mixed, "+/", "-_"), F.translate(mixed, "+/", "09"),
+                   F.translate(F.upper(mixed), "+/", "27"), F.translate(F.lower(mixed), "+/", "27"), digest, F.upper(digest))
+
+
+def identifiers(text: Column) -> Column:
+    """Names put together from words of the text, numbers and dates, as in code, paths and links."""
+    words = F.regexp_extract_all(text, F.lit("[A-Za-z]{2,12}"), F.lit(0))
+    code = F.pmod(F.xxhash64(text), F.lit(1_000_000_007))
+
+    def word(place: int) -> Column:
+        return F.lower(F.get(words, ((code + 7 * place) % F.size(words)).cast("int")))
+
+    number, day = (code % 10_000).cast("string"), F.date_add(F.lit("2000-01-01").cast("date"), (code % 12_000).cast("int"))
+    one, two, three = word(0), word(1), word(2)
+    names = F.array(
+        F.concat_ws("_", one, two, three, number), F.concat_ws("-", one, two, day), F.concat_ws("/", one, two, day, three),
+        F.concat(one, F.initcap(two), F.initcap(three), number), F.upper(F.concat_ws("_", two, one, number)),
+        F.concat_ws("/", one, F.date_format(day, "yyyy/MM/dd"), F.concat_ws("-", two, three)),
+        F.concat(one, F.date_format(day, "yyyyMMdd"), F.lit("-"), F.lpad(number, 6, "0")), F.concat_ws("=", one, two, number),
+        F.concat(*(F.repeat(F.lit(line), F.lit(10)) for line in "-=_+/"), number))
+    return F.when(F.size(words) > 0, F.concat(names, F.regexp_extract_all(text, F.lit("[A-Za-z_]{8,}"), F.lit(0))))
+
+
 def training_samples(docs: DataFrame, text: str = "text", share: float = 0.05) -> DataFrame:
-    """Labelled strings of the corpus itself, for ``train``.
+    """Labelled strings for ``train``, from a ``share`` of the texts that is chosen by hash.
 
-    Values found by the known formats are random strings; words of 8 letters
-    or more are ordinary identifiers.  The latter come from a ``share`` of the
-    texts, chosen by hash; all texts give the former.
+    Random strings come from hashes of these texts, ordinary identifiers from
+    their words (see ``random_strings`` and ``identifiers``).
     """
-    whole = docs.select(F.coalesce(F.col(text), F.lit("")).alias("text"))
-    secrets = whole.where(F.col("text").rlike("|".join(pattern for _, pattern, *_ in FORMATS))).select(
-        F.explode(F.concat(*(
-            F.filter(F.regexp_extract_all("text", F.lit(pattern), F.lit(group)), lambda value: F.length(value) >= 16)
-            for _, pattern, _, group in FORMATS))).alias("value"), F.lit(True).alias("is_random"))
-    words = whole.where(F.pmod(F.xxhash64("text"), F.lit(10_000)) < share * 10_000).select(
-        F.explode(F.regexp_extract_all("text", F.lit("[A-Za-z_]{8,}"), F.lit(0))).alias("value"),
-        F.lit(False).alias("is_random"))
-    return secrets.union(words)
+    chosen = docs.select(F.col(text).alias("text")).where(F.pmod(F.xxhash64("text"), F.lit(10_000)) < share * 10_000)
+    labelled = F.array(F.struct(random_strings(F.col("text")).alias("values"), F.lit(True).alias("is_random")),
+                       F.struct(identifiers(F.col("text")).alias("values"), F.lit(False).alias("is_random")))
+    return (chosen.where("text IS NOT NULL").select(F.inline(labelled))
+            .select(F.explode("values").alias("value"), "is_random"))
+
+
+def _pair_table(ratios: dict[str, float]) -> Column:
+    """The ratios as an array over the codes of both characters (7 bits each), folded to one constant by Spark."""
+    unseen = ratios.get("", 0.0)
+    values = [f"{ratios.get(chr(code >> 7) + chr(code & 127), unseen):.4f}" for code in range(1 << 14)]
+    return F.split(F.lit(" ".join(values)), " ").cast("array<double>")
 
 
 def find_secrets(docs: DataFrame, ratios: dict[str, float], text: str = "text", threshold: float = 1.0) -> DataFrame:
@@ -100,14 +128,14 @@ def find_secrets(docs: DataFrame, ratios: dict[str, float], text: str = "text",
     exclusive) and ``kind``.  A null or empty text has none.
     """
     whole = F.coalesce(F.col(text), F.lit(""))
-    table = F.create_map(*(F.lit(part) for item in ratios.items() for part in item))
+    table = _pair_table(ratios)
     found = (docs.drop("known_secrets", "secrets", "_candidates")
              .withColumn("known_secrets", known_spans(whole))
              .withColumn("_candidates", matches(whole, F.lit(CANDIDATE))))
 
     def looks_random(value: Column) -> Column:
-        total = F.aggregate(transitions(value), F.lit(0.0),
-                            lambda total, pair: total + F.coalesce(table[pair], F.lit(ratios.get("", 0.0))))
+        total = F.aggregate(transitions(value), F.lit(0.0), lambda total, pair: total + F.get(
+            table, F.ascii(pair) * 128 + F.ascii(F.substr(pair, F.lit(2)))))
         return value.rlike("[0-9]") & (total > threshold * F.length(value))
 
     fresh = F.filter("_candidates", lambda item: ~F.exists(
