@@ -60,10 +60,19 @@ def stg_messages(raw_messages: DataFrame, key_aliases: bool = True, views: str =
     media type is not null (even empty).  ``views`` is ``"strict"`` or
     ``"lenient"`` (see ``view_count``).
     """
+    return stage_fields(staged_fields(raw_messages, key_aliases), views)
+
+
+def staged_fields(raw_messages: DataFrame, key_aliases: bool = True) -> DataFrame:
+    """The parsed fields of the messages that staging keeps; ``stage_fields`` makes the model of them."""
     fields = message_fields(raw_messages, ("message_id", "message_timestamp", "channel_username"), key_aliases)
-    kept = keep_where(fields, F.coalesce(F.col("message_text").rlike("[^ ]"), F.lit(False))
+    return keep_where(fields, F.coalesce(F.col("message_text").rlike("[^ ]"), F.lit(False))
                       | F.col("attached_media_type").isNotNull())
-    return kept.select(
+
+
+def stage_fields(fields: DataFrame, views: str = STRICT) -> DataFrame:
+    """The staging model of ``staged_fields``, just parsed or stored."""
+    return fields.select(
         "message_id", "message_timestamp", "channel_username", "sender_id", "message_text",
         view_count(F.col("_views"), views).alias("message_views"),
         "attached_media_type", "attached_media_path",

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import date, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -158,6 +159,21 @@ def detect_pending(wh: Warehouse, image_files: DataFrame, classes: DataFrame,
 
 # ---------------------------------------------------------------- marts
 
+def parsed_messages(wh: Warehouse) -> DataFrame:
+    """Fields of all raw messages that staging keeps, each document parsed once in the warehouse's life.
+
+    ``parsed_messages`` holds one folder per committed load of ``raw_messages``;
+    loads without one are parsed and added, so a build after a small load reads
+    the text of that load only.
+    """
+    path = wh.path("parsed_messages")
+    done = storage.committed(wh.spark, path)
+    for load in storage.committed(wh.spark, wh.path("raw_messages")):
+        if load not in done:
+            storage.write_once(staging.staged_fields(wh.read("raw_messages", only=[load])), f"{path}/{storage.LOAD_COLUMN}={load}")
+    return storage.read_loads(wh.spark, path, schemas.PARSED_MESSAGES)
+
+
 def publish_marts(wh: Warehouse, built: marts.Marts, snapshot_id: str, run_ts: datetime = DEFAULT_RUN_TS,
                   images: DataFrame | None = None) -> dict[str, DataFrame]:
     """Write the four marts as new snapshots and expose every model by name.
@@ -169,7 +185,7 @@ def publish_marts(wh: Warehouse, built: marts.Marts, snapshot_id: str, run_ts: d
     """
     spark = wh.spark
     out = {}
-    for name in ("dim_channels", "dim_dates", "fct_messages"):
+    for name in ("fct_messages", "dim_channels", "dim_dates"):
         out[name] = spark.read.parquet(storage.write_snapshot(getattr(built, name), wh.path(name), snapshot_id))
     detections = wh.read("detections")
     fct_det = marts.fct_image_detections(detections, out["fct_messages"], run_ts, images)
@@ -193,12 +209,11 @@ def build_all(wh: Warehouse, run_ts: datetime = DEFAULT_RUN_TS, views: str = sta
     it have no date key.  None covers every post.  ``key`` identifies a message:
     its id, or its channel and id.
 
-    Staging is checkpointed once, so the JSON documents are parsed once per
-    build; the dimension, the fact and the counts all read the checkpoint.
-    A malformed view count under strict staging fails here, before any mart
-    is written.
+    Staging reads the stored fields of each document (see ``parsed_messages``).
+    A malformed view count under strict staging fails the message fact, which
+    is written before any other mart.
     """
-    stg = _checkpointed(staging.stg_messages(wh.read("raw_messages"), views=views))
+    stg = staging.stage_fields(parsed_messages(wh), views)
     imgs = staging.stg_images(wh.read("raw_images"))
     calendar = calendar or marts.calendar_of(stg)
     fct = marts.fct_messages(stg, imgs, run_ts, *calendar, key=key)
@@ -208,9 +223,10 @@ def build_all(wh: Warehouse, run_ts: datetime = DEFAULT_RUN_TS, views: str = sta
     return publish_marts(wh, built, snapshot_id or new_run_id("marts"), run_ts, images)
 
 
-def table_sizes(spark: SparkSession, tables: dict[str, DataFrame], label: str = "model") -> DataFrame:
-    rows = [(name, df.count()) for name, df in tables.items()]
-    return spark.createDataFrame(rows, f"{label} STRING, row_count BIGINT")
+def table_sizes(tables: dict[str, DataFrame], label: str = "model") -> DataFrame:
+    """Rows of each table, all counted by one job."""
+    counts = [df.agg(F.lit(name).alias(label), F.count("*").alias("row_count")) for name, df in tables.items()]
+    return reduce(DataFrame.unionByName, counts)
 
 
 # ---------------------------------------------------------------- (spark, folder) jobs
@@ -260,7 +276,7 @@ def build_marts(spark: SparkSession, folder: str, run_ts: datetime = DEFAULT_RUN
     wh = open_warehouse(spark, folder, "build-marts")
     out = build_all(wh, run_ts)
     names = ("stg_messages", "stg_images", *MART_TABLES)
-    return table_sizes(spark, {n: out[n] for n in names})
+    return table_sizes({n: out[n] for n in names})
 
 
 def daily_refresh(spark: SparkSession, folder: str, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
@@ -318,7 +334,7 @@ def refresh(wh: Warehouse, message_files: DataFrame, image_files: DataFrame, cla
     sizes = {"raw_messages": wh.read("raw_messages"), "raw_images": wh.read("raw_images"),
              "detection_log": wh.read("detections")}
     sizes.update({n: out[n] for n in ("stg_messages", "stg_images", *MART_TABLES)})
-    return table_sizes(wh.spark, sizes, "table_name")
+    return table_sizes(sizes, "table_name")
 
 
 # ---------------------------------------------------------------- backfill

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql.types import (BinaryType, BooleanType, DateType, DoubleType, IntegerType,
-                               LongType, StringType, StructField, StructType, TimestampType)
+                               LongType, StringType, StructField, StructType, TimestampType,
+                               VariantType)
 
 _TYPES = {"STRING": StringType(), "BIGINT": LongType(), "INT": IntegerType(),
           "DOUBLE": DoubleType(), "BOOLEAN": BooleanType(), "DATE": DateType(),
-          "TIMESTAMP": TimestampType(), "BINARY": BinaryType()}
+          "TIMESTAMP": TimestampType(), "BINARY": BinaryType(), "VARIANT": VariantType()}
 
 
 def _struct(spec: str) -> StructType:
@@ -47,6 +48,10 @@ PHOTO_MATCHES = _struct(
 DETECTION_AUDIT = _struct(
     "message_id BIGINT, image_path STRING, status STRING, boxes INT")
 
+PARSED_MESSAGES = _struct(
+    "message_id BIGINT, message_timestamp TIMESTAMP, channel_username STRING, sender_id STRING, "
+    "message_text STRING, _views VARIANT, attached_media_type STRING, attached_media_path STRING")
+
 # Models
 STG_MESSAGES = _struct(
     "message_id BIGINT, message_timestamp TIMESTAMP, channel_username STRING, sender_id STRING, "

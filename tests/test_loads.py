@@ -8,10 +8,10 @@ from datetime import timezone
 import pytest
 from pyspark.sql.types import StructType
 
-from chanlake import DEFAULT_RUN_TS
+from chanlake import DEFAULT_RUN_TS, schemas, storage
 from chanlake.operators import marts
 from chanlake.operators.staging import LENIENT, stg_messages
-from chanlake.plans.loads import Warehouse, backfill, build_all, load_images, load_messages, refresh, update_by_channel
+from chanlake.plans.loads import MART_TABLES, Warehouse, backfill, build_all, load_images, load_messages, refresh, update_by_channel
 from chanlake.sources.tables import read_table
 
 
@@ -54,7 +54,6 @@ def test_daily_refresh_rerun_changes_no_count(spark, sf0001):
 def test_incremental_fact_equals_full_rebuild(spark, sf0001):
     from datetime import datetime, timezone
 
-    from chanlake import storage, schemas
     from chanlake.operators import marts, staging
     from chanlake.plans.loads import current_facts, merge_fct_messages
 
@@ -188,3 +187,28 @@ def test_channels_that_share_an_id_stay_apart_from_load_to_report(spark, data_ro
     again = update_by_channel(wh, *files)
     assert before == {table: wh.read(table).count() for table in before}
     assert again["fct_messages"].exceptAll(out["fct_messages"]).count() == 0
+
+
+def test_documents_of_earlier_loads_are_not_parsed_again(spark, sf0001, tmp_path):
+    wh = Warehouse(spark, str(tmp_path)).seed(sf0001)
+    build_all(wh, views=LENIENT)
+    first = storage.committed(spark, wh.path("parsed_messages"))
+    spelled = [(-1, "shop", DEFAULT_RUN_TS, '{"message": "x", "sender_id": 1.50, "views": "12"}'),
+               (-2, "shop", DEFAULT_RUN_TS, '{"message": " ", "views": "1.2K"}')]
+    wh.append("raw_messages", spark.createDataFrame(spelled, schemas.RAW_MESSAGES), "later")
+    before = {load: sorted(os.listdir(f"{tmp_path}/parsed_messages/load_id={load}")) for load in first}
+    out = build_all(wh, views=LENIENT)
+    assert len(storage.committed(spark, wh.path("parsed_messages"))) == len(first) + 1
+    assert before == {load: sorted(os.listdir(f"{tmp_path}/parsed_messages/load_id={load}")) for load in first}
+    want = stg_messages(wh.read("raw_messages"), views=LENIENT).collect()
+    assert sorted(out["stg_messages"].collect(), key=str) == sorted(want, key=str)
+    assert out["fct_messages"].where("message_id = -1").first().sender_id == "1.50"
+
+
+def test_a_malformed_view_count_stops_a_strict_build_before_any_mart(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path))
+    wh.append("raw_messages", spark.createDataFrame([(1, "shop", DEFAULT_RUN_TS, '{"message": "x", "views": "1.2K"}')],
+                                                    schemas.RAW_MESSAGES), "seed")
+    with pytest.raises(Exception, match="malformed views value"):
+        build_all(wh)
+    assert not any(storage.snapshots(spark, wh.path(name)) for name in MART_TABLES)
