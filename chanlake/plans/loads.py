@@ -28,7 +28,7 @@ from chanlake.key_tables import KeyTable
 from chanlake.operators import ingest, marts, staging, vision
 from chanlake.session import new_run_id, new_work_dir, prepare
 from chanlake.sources import feed as feed_source
-from chanlake.sources import message_lake
+from chanlake.sources import lake_files, message_lake
 from chanlake.sources.tables import read_table
 
 RAW_TABLES = {"raw_messages": schemas.RAW_MESSAGES, "raw_images": schemas.RAW_IMAGES,
@@ -122,6 +122,15 @@ def load_messages(wh: Warehouse, listing: DataFrame, run_ts: datetime = DEFAULT_
     return LoadResult(appended, audit, quarantined, classified)
 
 
+def load_days(wh: Warehouse, root: str, first_day: str, last_day: str, run_ts: datetime = DEFAULT_RUN_TS) -> LoadResult:
+    """Load the date folders from ``first_day`` to ``last_day`` of a lake of files; others are not opened.
+
+    The documents are fetched once and kept in the checkpoint folder for the load.
+    """
+    listing = _checkpointed(lake_files.read_documents(wh.spark, root, first_day, last_day))
+    return load_messages(wh, listing, run_ts, f"days-{first_day}-{last_day}")
+
+
 def load_images(wh: Warehouse, listing: DataFrame, load_id: str, key=ingest.MESSAGE_KEY) -> LoadResult:
     """Register new image files (with a raw parent message by ``key``) in ``raw_images``, with audit."""
     target = wh.keys("raw_images", ("image_path",))
