@@ -8,8 +8,8 @@ occurrence stays and later ones are cut out.
    window; any repeat of a full window holds one such block whole.  The blocks
    are indexed by hash and probed with the rolling half-window at every
    position of every document.
-2. Extension.  Around each hit the full windows are compared by a 64-bit hash
-   over their words, and the earliest occurrence of each is found.  Windows of
+2. Extension.  Around each hit the full windows are compared by two 64-bit
+   hashes over their words, and the earliest occurrence of each is found.  Windows of
    a document that have an earlier occurrence join up to maximal repeats.
 
 Documents are dealt into groups of bounded size.  A group sends each distinct
@@ -30,11 +30,12 @@ from pyspark.sql import functions as F
 from chanlake.llm.texts import deal, text_bytes
 
 GROUP_BYTES = 16_000_000
-_STEP = np.uint64(0x9E3779B97F4A7C15)  # odd multiplier of the rolling hash
+_STEP = 0x9E3779B97F4A7C15  # odd multiplier of the rolling hash
+_CHECK_STEP = 0xC2B2AE3D27D4EB4F  # and of a second one, which settles whether windows are equal
 _BLOCK_START, _REPEATED = np.uint32(1), np.uint32(2)
 
 
-def rolling(words: np.ndarray, size: int) -> np.ndarray:
+def rolling(words: np.ndarray, size: int, step: int = _STEP) -> np.ndarray:
     """Hash of each run of ``size`` word hashes, by doubling."""
     done, length = None, 0
     part, span = words, 1
@@ -44,21 +45,21 @@ def rolling(words: np.ndarray, size: int) -> np.ndarray:
                 done, length = part, span
             else:
                 count = max(0, len(done) - span)
-                scale = _power(span)
+                scale = _power(step, span)
                 done = done[:count] * scale + part[length:length + count]
                 length += span
         size >>= 1
         if size:
             count = max(0, len(part) - span)
-            part = part[:count] * _power(span) + part[span:span + count]
+            part = part[:count] * _power(step, span) + part[span:span + count]
             span *= 2
     mixed = done ^ (done >> np.uint64(32))
     mixed = mixed * np.uint64(0xD6E8FEB86659FD93)
     return mixed ^ (mixed >> np.uint64(32))
 
 
-def _power(exponent: int) -> np.uint64:
-    return np.uint64(pow(int(_STEP), exponent, 1 << 64))
+def _power(step: int, exponent: int) -> np.uint64:
+    return np.uint64(pow(step, exponent, 1 << 64))
 
 
 class Group:
@@ -90,10 +91,11 @@ class Group:
         hashes = rolling(self.hashes, self.window // 2)[starts]
         return starts, (hashes >> np.uint64(32)) % np.uint64(buckets), (hashes << np.uint64(2)).astype(np.uint32)
 
-    def windows(self) -> tuple[np.ndarray, np.ndarray]:
-        """Flat position and hash of every full window."""
+    def windows(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Flat position and both hashes of every full window."""
         starts = self.starts(self.window)
-        return starts, rolling(self.hashes, self.window)[starts]
+        mixed = self.hashes ^ (self.hashes >> np.uint64(29))
+        return starts, rolling(self.hashes, self.window)[starts], rolling(mixed, self.window, _CHECK_STEP)[starts]
 
 
 def _firsts(values: np.ndarray) -> np.ndarray:
@@ -101,6 +103,11 @@ def _firsts(values: np.ndarray) -> np.ndarray:
     return np.concatenate([[True], values[1:] != values[:-1]]) if len(values) else np.zeros(0, bool)
 
 
+def _new_pairs(hashes: np.ndarray, checks: np.ndarray) -> np.ndarray:
+    """True where a sorted array of pairs has a new one."""
+    return _firsts(hashes) | _firsts(checks)
+
+
 def _packed(part: int, bucket: np.ndarray, columns: dict[str, np.ndarray]) -> pa.Table:
     """One row per bucket with each column's values as bytes; ``bucket`` is sorted."""
     at = np.flatnonzero(_firsts(bucket))
@@ -110,6 +117,18 @@ def _packed(part: int, bucket: np.ndarray, columns: dict[str, np.ndarray]) -> pa
                         for name, values in columns.items()}})
 
 
+def among(hashes: np.ndarray, checks: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """True for each window that is one of the given pairs of hashes."""
+    found = np.isin(hashes, pairs[:, 0])
+    able = np.flatnonzero(found)
+    both = np.concatenate([pairs, np.stack([hashes[able], checks[able]], axis=1)])
+    order = np.lexsort((both[:, 1], both[:, 0]))
+    number = np.empty(len(both), np.int64)
+    number[order] = np.cumsum(_new_pairs(both[order, 0], both[order, 1]))
+    found[able] = np.isin(number[len(pairs):], number[:len(pairs)])
+    return found
+
+
 def _unpacked(table: pa.Table, column: str, kind: type) -> tuple[np.ndarray, np.ndarray]:
     """All values of a packed column, and the row each comes from."""
     pieces = [np.frombuffer(piece, kind) for piece in table[column].to_pylist()]
@@ -143,6 +162,8 @@ def remove_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     The rows exchanged grow with the square of the number of groups, so raise
     ``group_bytes`` with the memory of the executors on large inputs.
     """
+    if window < 2 or window % 2:
+        raise ValueError(f"window must be a positive even number of words, not {window}")
     source = docs.select(F.coalesce(F.col(doc_id).cast("bigint"), F.lit(-2 ** 63)).alias("doc"),
                          F.col(text).alias("text"))
     dealt, buckets = deal(source, "text", ["doc", "text"], group_bytes)
@@ -185,34 +206,36 @@ def remove_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
         marked = np.zeros(len(group.hashes) + 1, np.int64)
         marked[starts[np.isin((bucket << np.uint64(32)) | key32, hit_codes)] + 1] = 1
         before = np.cumsum(marked)
-        places, hashes = group.windows()
+        places, hashes, checks = group.windows()
         near = before[places + window // 2 + 1] > before[places]
-        places, hashes = places[near], hashes[near]
-        order = np.argsort(hashes, kind="stable")  # places ascend: the first of equal hashes is the earliest
-        chosen = np.sort(order[_firsts(hashes[order])])
-        places, hashes = places[chosen], hashes[chosen]
+        places, hashes, checks = places[near], hashes[near], checks[near]
+        order = np.lexsort((checks, hashes))  # places ascend: the first of equal windows is the earliest
+        chosen = np.sort(order[_new_pairs(hashes[order], checks[order])])
+        places, hashes, checks = places[chosen], hashes[chosen], checks[chosen]
         bucket = (hashes >> np.uint64(32)) % np.uint64(buckets)
         order = np.argsort(bucket, kind="stable")
         doc, offset = group.offsets(places[order])
         return _packed(key[0].as_py() if table.num_rows else 0, bucket[order], {
-            "windows": hashes[order], "docs": group.ids[doc] if len(doc) else np.zeros(0, np.int64),
+            "windows": hashes[order], "checks": checks[order], "docs": group.ids[doc] if len(doc) else np.zeros(0, np.int64),
             "offsets": offset.astype(np.int32)})
 
     def settle(key: tuple, table: pa.Table) -> pa.Table:
         hashes, rows = _unpacked(table, "windows", np.uint64)
+        checks = _unpacked(table, "checks", np.uint64)[0]
         ids, offsets = _unpacked(table, "docs", np.int64)[0], _unpacked(table, "offsets", np.int32)[0]
-        order = np.lexsort((offsets, ids, hashes))
-        first = _firsts(hashes[order])
+        order = np.lexsort((offsets, ids, checks, hashes))
+        first = _new_pairs(hashes[order], checks[order])
         lead = order[np.flatnonzero(first)[np.cumsum(first) - 1]] if len(order) else order
         later = order[(ids[order] != ids[lead]) | (offsets[order] != offsets[lead])]
-        return _replies(table, rows[later], hashes[later], "repeats").drop(["bucket"])
+        return _replies(table, rows[later], np.stack([hashes[later], checks[later]], axis=1), "repeats").drop(["bucket"])
 
     def cut(key: tuple, table: pa.Table, repeats: pa.Table) -> pa.Table:
         group = Group(table, window)
-        places, hashes = group.windows()
-        gone = np.isin(hashes, _unpacked(repeats, "repeats", np.uint64)[0])
-        order = np.argsort(hashes, kind="stable")
-        first = _firsts(hashes[order])
+        places, hashes, checks = group.windows()
+        repeated = _unpacked(repeats, "repeats", np.uint64)[0].reshape(-1, 2)
+        gone = among(hashes, checks, repeated)
+        order = np.lexsort((checks, hashes))
+        first = _new_pairs(hashes[order], checks[order])
         doc, offset = group.offsets(places)
         doc, offset = group.ids[doc][order] if len(doc) else doc, offset[order]
         lead = np.flatnonzero(first)[np.cumsum(first) - 1] if len(first) else np.zeros(0, int)
@@ -233,7 +256,7 @@ def remove_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     anchors = groups.applyInArrow(probe, "part int, bucket int, anchors binary")
     hits = anchors.groupBy("bucket").applyInArrow(match, "part int, bucket int, hits binary")
     windows = groups.cogroup(hits.groupBy("part")).applyInArrow(
-        extend, "part int, bucket int, windows binary, docs binary, offsets binary")
+        extend, "part int, bucket int, windows binary, checks binary, docs binary, offsets binary")
     repeats = windows.groupBy("bucket").applyInArrow(settle, "part int, repeats binary")
     kept = groups.cogroup(repeats.groupBy("part")).applyInArrow(
         cut, "doc bigint, n_words bigint, n_removed bigint, kept_text string")

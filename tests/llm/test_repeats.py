@@ -10,7 +10,7 @@ from chanlake.llm.components import smallest_members
 from chanlake.llm.decontamination import find_benchmark_passages, hit_words
 from chanlake.llm.gray_index import GrayIndex, gray_rank
 from chanlake.llm.simhash import fingerprints, keep_one, near_duplicates
-from chanlake.llm.substring_dedup import remove_repeats
+from chanlake.llm.substring_dedup import among, remove_repeats
 
 
 def words(seed, count, vocabulary=50):
@@ -47,6 +47,14 @@ def test_repeats_are_cut_as_stated(make_docs, group_bytes):
     assert sorted(map(tuple, found), key=str) == sorted(without_repeats(ODD_ROWS, 20), key=str)
 
 
+def test_windows_with_one_equal_hash_are_different(make_docs):
+    hashes, checks = np.array([5, 5, 6, 7], np.uint64), np.array([1, 2, 1, 9], np.uint64)
+    assert among(hashes, checks, np.array([[5, 2], [6, 2], [7, 9], [8, 1]], np.uint64)).tolist() == [False, True, False, True]
+    assert among(hashes, checks, np.zeros((0, 2), np.uint64)).tolist() == [False] * 4
+    with pytest.raises(ValueError):
+        remove_repeats(make_docs(ODD_ROWS), window=5)
+
+
 def test_no_documents(make_docs, spark):
     none = make_docs(ODD_ROWS).where("false")
     benchmark = spark.createDataFrame([(1, PASSAGE)], "item_id bigint, text string")
