@@ -9,13 +9,14 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chanlake.llm import decontamination, language, packing, secrets, simhash, tokens
 from chanlake.llm.jobs import read_table
 from chanlake.session import new_work_dir
 
+MAIN_LANGUAGE = 0.5  # least share of letters in a document's main language
 PACKING_TOKENIZER, END_ID = "word_bpe_49k.json", 2
 
 
@@ -24,14 +25,21 @@ def _carry(docs: DataFrame) -> DataFrame:
     return docs.select("text", F.struct(*(name for name in docs.columns if name != "text")).alias("_row"))
 
 
-def _unpack(rows: DataFrame, columns: list[str]) -> DataFrame:
-    return rows.select(*(F.col(name) if name == "text" else F.col("_row")[name].alias(name) for name in columns))
+def _unpack(rows: DataFrame, columns: list[str], changed: dict[str, Column] | None = None) -> DataFrame:
+    own = {name: F.col(name) if name == "text" else F.col("_row")[name] for name in columns}
+    return rows.select(*((changed or {}).get(name, column).alias(name) for name, column in own.items()))
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents in a language that can be told; those without any letter go."""
-    found = language.identify(_carry(docs), language.fit(docs))
-    return _unpack(found.where(F.col("lang_pred") != language.UNKNOWN), docs.columns)
+    """Documents with one main language, which is written to ``lang`` where that is missing.
+
+    Documents without letters go, and so do those in which no language has
+    ``MAIN_LANGUAGE`` of the letters: text that can't be given to one language.
+    """
+    found = language.identify(_carry(docs), language.fit(docs)).where(
+        (F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= MAIN_LANGUAGE))
+    named = {"lang": F.coalesce(F.col("_row")["lang"], F.col("lang_pred"))} if "lang" in docs.columns else {}
+    return _unpack(found, docs.columns, named)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
