@@ -117,6 +117,25 @@ def test_a_very_large_channel_day_is_written_by_several_tasks(spark, tmp_path):
     assert found[("2024-01-01", "small")] == found[("2024-01-02", "hot")] == 1
 
 
+def test_many_small_channel_days_are_written_by_several_tasks(spark, monkeypatch):
+    rows = [(f"{day}/{channel}/1.json", f"day {day}", f"channel {channel}", "x") for day in range(40) for channel in range(6)]
+    records = spark.createDataFrame(rows, "source_path string, lake_date string, channel string, document string").checkpoint()
+
+    def tasks_of(*folder):
+        dealt = storage.deal_for_writing(records, ("lake_date", "channel"), "source_path", "document")
+        assert sorted(dealt.collect()) == sorted(records.collect())
+        found = dealt.withColumn("task", F.spark_partition_id())
+        return (found.select("task").distinct().count(),
+                found.groupBy(*folder).agg(F.countDistinct("task").alias("tasks")).agg(F.max("tasks")).first()[0])
+
+    cores = spark.sparkContext.defaultParallelism
+    tasks, most = tasks_of("lake_date")
+    assert tasks > cores // 2 and most == 1
+    monkeypatch.setattr(storage, "FOLDERS_PER_TASK", 2)
+    tasks, most = tasks_of("lake_date")
+    assert tasks > 40 and most > 1 and tasks_of("lake_date", "channel")[1] == 1
+
+
 def test_photo_bytes_without_an_id_are_still_a_photo_post(spark):
     posts = spark.createDataFrame([("shop", 1, None, bytearray(b"x")), ("shop", 2, 7, bytearray(b"x")), ("shop", 3, 7, None)],
                                   "channel string, id bigint, photo_id bigint, content binary")
