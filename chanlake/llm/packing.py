@@ -10,6 +10,9 @@ from chanlake.llm.texts import deal, text_bytes
 from chanlake.llm.tokens import TEXTS_AT_ONCE, packed_ids, piece_cache
 
 GROUP_BYTES = 8_000_000
+# Special tokens, and accents on their own: some join a small letter but not its capital.  Other texts are put in
+# lower case first, which leaves fewer different words to keep.
+CASED = b"<|", b"\xcc", b"\xcd"
 Piece = tuple[int, int, int]  # document, start, length
 
 
@@ -110,7 +113,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, text: str = "te
     def encode(texts: list[bytes]) -> list[bytes]:
         cache, end, encoded = piece_cache(tokenizer, packed_ids, fold=True), packed_ids([end_id]), []
         for first in range(0, len(texts), TEXTS_AT_ONCE):
-            words = [text.split() for text in texts[first:first + TEXTS_AT_ONCE]]
+            words = [(text if any(mark in text for mark in CASED) else text.lower()).split()
+                     for text in texts[first:first + TEXTS_AT_ONCE]]
             ids = cache.learn(words)
             encoded += [b"".join(map(ids, found)) + end for found in words]
         return encoded

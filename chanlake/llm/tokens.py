@@ -25,6 +25,7 @@ _SPACE = "\t-\r \u0085\u00a0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _PIECES = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 # Punctuation after a letter always starts a pre-token of its own (an apostrophe may not).
 _ENDING = re.compile(r"(.*[A-Za-z])([.,;:!?*%$&#)\"]+)", re.DOTALL)
+_ENDING_BYTES = re.compile(_ENDING.pattern.encode(), re.DOTALL)
 Value = int | bytes
 CACHED_PIECES = 1_000_000
 TEXTS_AT_ONCE = 256
@@ -52,28 +53,28 @@ class PieceCache:
 
     def __init__(self, tokenizer: Tokenizer, value: Callable[[list[int]], Value], fold: bool = False):
         self.tokenizer, self.value, self.fold = tokenizer, value, fold
-        self.known: dict[bytes | str, Value] = {}
-        self.parts: dict[str, Value] = {}
+        self.known: dict[bytes | str, Value] = {}  # pieces and the parts they are split into
 
     def learn(self, texts: Iterable[list]) -> Callable[[bytes | str], Value]:
         """Encode the pieces of some texts that are not known yet; returns the lookup."""
         if len(self.known) > CACHED_PIECES:
-            self.known, self.parts = {}, {}
-        new = list(set().union(*texts).difference(self.known))
-        split = [self._split(piece if isinstance(piece, str) else piece.decode()) for piece in new]
-        missing = list({part for parts in split for part in parts}.difference(self.parts))
-        encoded = self.tokenizer.encode_batch_fast(missing, add_special_tokens=False)
-        self.parts.update(zip(missing, (self.value(item.ids) for item in encoded)))
-        values = self.parts
-        self.known.update((piece, values[parts[0]] if len(parts) == 1 else values[parts[0]] + values[parts[1]])
-                          for piece, parts in zip(new, split))
-        return self.known.__getitem__
-
-    def _split(self, piece: str) -> tuple[str, ...]:
+            self.known = {}
+        known = self.known
+        split = [(piece, self._split(piece)) for piece in set().union(*texts).difference(known)]
+        missing = list({part for _, parts in split for part in parts}.difference(known))
+        encoded = self.tokenizer.encode_batch_fast(
+            [part if isinstance(part, str) else part.decode() for part in missing], add_special_tokens=False)
+        known.update(zip(missing, (self.value(item.ids) for item in encoded)))
+        known.update((piece, known[parts[0]] if len(parts) == 1 else known[parts[0]] + known[parts[1]])
+                     for piece, parts in split if parts[0] != piece)
+        return known.__getitem__
+
+    def _split(self, piece: bytes | str) -> tuple[bytes | str, ...]:
         """A piece without the punctuation that ends it, and that; one holding a special token stays whole."""
-        if "<|" in piece:
+        text = isinstance(piece, str)
+        if ("<|" if text else b"<|") in piece:
             return (piece,)
-        found = _ENDING.fullmatch(piece)
+        found = (_ENDING if text else _ENDING_BYTES).fullmatch(piece)
         parts = found.groups() if found else (piece,)
         return tuple(part.lower() if part.isascii() else part for part in parts) if self.fold else parts
 

@@ -8,7 +8,8 @@ from chanlake.llm import language, packing, tokens
 from chanlake.llm.tokens import ChunkedEncoder, count_tokens, load_tokenizer, tokenizer_path
 
 TEXTS = [None, "", " ", "Hello,  world!\n\n\tit's  <|endoftext|> done... ", "é   ß  x\x1cy !\x1cz", "word" * 900,
-         "don't'll 12 345\r\n" * 400, " " * 3000, "日本語のテキスト。" * 200, "Mixed CASE, words; and (more) 'quotes'. " * 200]
+         "don't'll 12 345\r\n" * 400, " " * 3000, "日本語のテキスト。" * 200, "Mixed CASE, words; and (more) 'quotes'. " * 200,
+         "H\u0331 J\u030c T\u0308. I\u0307 E\u0301 <|ENDOFTEXT|>"]
 
 
 def test_counts_equal_the_librarys(make_docs):
@@ -27,6 +28,12 @@ def test_overlaps_widen_until_they_align():
     assert ChunkedEncoder(encoder, 40, 6).count(text) == len(encoder.encode(text))
 
 
+def test_a_word_is_kept_once():
+    cache = tokens.PieceCache(load_tokenizer(tokenizer_path("word_bpe_49k.json")), tokens.packed_ids, fold=True)
+    cache.learn([[b"some", b"plain"], [b"plain", b"words"]])
+    assert sum(len(kept) for kept in vars(cache).values() if isinstance(kept, dict)) == 3
+
+
 def test_packed_pieces_hold_every_token_once(make_docs):
     path = tokenizer_path("word_bpe_49k.json")
     library = load_tokenizer(path)
