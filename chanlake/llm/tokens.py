@@ -16,7 +16,7 @@ from collections.abc import Callable, Iterable
 from functools import cache
 
 from pyspark.sql import DataFrame
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from chanlake.llm.texts import add_columns
 
@@ -24,8 +24,9 @@ from chanlake.llm.texts import add_columns
 _SPACE = "\t-\r \u0085\u00a0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _PIECES = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 # Punctuation after a letter always starts a pre-token of its own (an apostrophe may not).
-_ENDING = re.compile(r"(.*[A-Za-z])([.,;:!?*%$&#)\"]+)", re.DOTALL)
-_ENDING_BYTES = re.compile(_ENDING.pattern.encode(), re.DOTALL)
+_ENDINGS = '.,;:!?*%$&#)"'
+_ENDING_BYTES = _ENDINGS.encode()
+_LETTERS = "abcdefghijklmnopqrstuvwxyz"
 Value = int | bytes
 CACHED_PIECES = 1_000_000
 TEXTS_AT_ONCE = 256
@@ -44,6 +45,20 @@ def load_tokenizer(path: str) -> Tokenizer:
     return tokenizer
 
 
+def letters_tokenizer(tokenizer: Tokenizer) -> Tokenizer:
+    """A tokenizer for words of the letters a to z, which ``tokenizer`` mostly takes as they are.
+
+    Then only its model has work to do.  A tokenizer that changes or cuts them is returned itself.
+    """
+    normal = tokenizer.normalizer.normalize_str(_LETTERS) if tokenizer.normalizer else _LETTERS
+    cut = tokenizer.pre_tokenizer.pre_tokenize_str(normal) if tokenizer.pre_tokenizer else [(normal, None)]
+    if [part for part, _ in cut] != [_LETTERS]:
+        return tokenizer
+    plain = Tokenizer(tokenizer.model)
+    plain.normalizer, plain.pre_tokenizer = normalizers.Sequence([]), pre_tokenizers.Sequence([])
+    return plain
+
+
 class PieceCache:
     """What the tokenizer gives for pieces of text that it never joins, each encoded once while it is kept.
 
@@ -53,6 +68,7 @@ class PieceCache:
 
     def __init__(self, tokenizer: Tokenizer, value: Callable[[list[int]], Value], fold: bool = False):
         self.tokenizer, self.value, self.fold = tokenizer, value, fold
+        self.letters = letters_tokenizer(tokenizer)
         self.known: dict[bytes | str, Value] = {}  # pieces and the parts they are split into
 
     def learn(self, texts: Iterable[list]) -> Callable[[bytes | str], Value]:
@@ -60,23 +76,31 @@ class PieceCache:
         if len(self.known) > CACHED_PIECES:
             self.known = {}
         known = self.known
-        split = [(piece, self._split(piece)) for piece in set().union(*texts).difference(known)]
-        missing = list({part for _, parts in split for part in parts}.difference(known))
-        encoded = self.tokenizer.encode_batch_fast(
-            [part if isinstance(part, str) else part.decode() for part in missing], add_special_tokens=False)
-        known.update(zip(missing, (self.value(item.ids) for item in encoded)))
+        fresh = set().union(*texts).difference(known)
+        words = {piece for piece in fresh if piece.isalpha() and piece.islower() and piece.isascii()}
+        split = [(piece, self._split(piece)) for piece in fresh.difference(words)]
+        parts = {part for _, parts in split for part in parts}.difference(known, words)
+        stems = {part for part in parts if part.isalpha() and part.islower() and part.isascii()}
+        self._encode(self.letters, [*words, *stems])
+        self._encode(self.tokenizer, list(parts.difference(stems)))
         known.update((piece, known[parts[0]] if len(parts) == 1 else known[parts[0]] + known[parts[1]])
                      for piece, parts in split if parts[0] != piece)
         return known.__getitem__
 
+    def _encode(self, tokenizer: Tokenizer, parts: list[bytes | str]) -> None:
+        encoded = tokenizer.encode_batch_fast([part if isinstance(part, str) else part.decode() for part in parts],
+                                              add_special_tokens=False)
+        self.known.update(zip(parts, [self.value(item.ids) for item in encoded]))
+
     def _split(self, piece: bytes | str) -> tuple[bytes | str, ...]:
         """A piece without the punctuation that ends it, and that; one holding a special token stays whole."""
-        text = isinstance(piece, str)
-        if ("<|" if text else b"<|") in piece:
+        endings, special = (_ENDINGS, "<|") if isinstance(piece, str) else (_ENDING_BYTES, b"<|")
+        if special in piece:
             return (piece,)
-        found = (_ENDING if text else _ENDING_BYTES).fullmatch(piece)
-        parts = found.groups() if found else (piece,)
-        return tuple(part.lower() if part.isascii() else part for part in parts) if self.fold else parts
+        stem = piece.rstrip(endings)
+        last = stem[-1:]
+        parts = (stem, piece[len(stem):]) if len(stem) < len(piece) and last.isascii() and last.isalpha() else (piece,)
+        return tuple([part.lower() if part.isascii() else part for part in parts]) if self.fold else parts
 
 
 @cache

@@ -3,6 +3,7 @@
 from collections import defaultdict
 
 import pytest
+from tokenizers import normalizers
 
 from chanlake.llm import language, packing, tokens
 from chanlake.llm.tokens import ChunkedEncoder, count_tokens, load_tokenizer, tokenizer_path
@@ -34,6 +35,18 @@ def test_a_word_is_kept_once():
     assert sum(len(kept) for kept in vars(cache).values() if isinstance(kept, dict)) == 3
 
 
+def test_plain_words_are_left_to_the_model():
+    for file in ("word_bpe_49k.json", "byte_bpe_50k.json"):
+        library = load_tokenizer(tokenizer_path(file))
+        cache = tokens.PieceCache(library, tokens.packed_ids)
+        words = ["some", "plain", "words", "internationalization", "zzzqqq", "Capital", "naïve", " spaced"]
+        ids = cache.learn([words])
+        assert cache.letters is not library
+        assert [ids(word) for word in words] == [tokens.packed_ids(library.encode(word, add_special_tokens=False).ids) for word in words]
+    library.normalizer = normalizers.Replace("a", "b")
+    assert tokens.letters_tokenizer(library) is library
+
+
 def test_packed_pieces_hold_every_token_once(make_docs):
     path = tokenizer_path("word_bpe_49k.json")
     library = load_tokenizer(path)
