@@ -80,3 +80,21 @@ def test_links_are_weighed_over_all_documents(make_docs):
 def test_no_documents(make_docs):
     aligned = alignment.align_tokens(make_docs([(1, "x")]).where("false"), FIRST, SECOND)
     assert alignment.weigh_links(aligned, alignment.count_links(aligned)).collect() == []
+
+
+def test_a_piece_that_repeats_is_aligned_once(monkeypatch):
+    compared, overlaps = [], alignment.overlaps
+    monkeypatch.setattr(alignment, "overlaps", lambda a, b: compared.extend(a["id"]) or overlaps(a, b))
+    aligner = alignment.Aligner(alignment.Side(alignment.ByteLevelSide(FIRST)), alignment.Side(alignment.PieceSide(SECOND)))
+    once, often = aligner.align([b"the cat", b"the cat" + b" the cat" * 50])
+    assert len(compared) == once[0] == 2 and often[0] == 2 * 51
+    assert [row[0] for row in aligner.align([b"the cat the cat"])] == [4] and len(compared) == 2
+
+
+def test_a_changed_piece_leaves_its_neighbours_aligned(plain, monkeypatch):
+    monkeypatch.setattr(alignment, "PIECES_AT_ONCE", 3)
+    aligner = alignment.Aligner(alignment.Side(alignment.ByteLevelSide(FIRST)), alignment.Side(alignment.PieceSide(SECOND)))
+    texts = ["▁", "some words stand ▁ beside\nothers ", "beside some", "words\nothers stand ", "words ▁"]
+    for text, row in zip(texts, aligner.align([text.encode() for text in texts]), strict=True):
+        assert (*row[:4], row[4].tolist()) == expected(*plain(text)), repr(text)
+    assert [row[0] for row in aligner.align(["▁".encode()])] == [0]
